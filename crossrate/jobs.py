@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossrate.operators import aggregates as agg
 from crossrate.operators import countries as ctry
+from crossrate.operators import pages
 from crossrate.plans import profiles as prof
 from crossrate.session import checkpointed
 from crossrate.sources import tables
@@ -108,3 +109,31 @@ def approx_films_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_country_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship: one profile per country code."""
     return _stats(spark, data_dir).profiles()
+
+
+# --- crawl pages -------------------------------------------------------------
+
+def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing and review attempts tagged with kind, key and page number."""
+    return pages.classify_pages(tables.crawl_pages(spark, data_dir))
+
+
+def successful_page_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages a sequential crawler would have used, per letter or film."""
+    return pages.successful_page_runs(pages.classify_pages(tables.crawl_pages(spark, data_dir)))
+
+
+def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per letter or film: attempts, kept pages and the stopping status."""
+    return pages.crawl_run_summary(pages.classify_pages(tables.crawl_pages(spark, data_dir)))
+
+
+def unanswered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing and review urls that never got a response."""
+    return pages.unanswered_urls(pages.classify_pages(tables.crawl_pages(spark, data_dir)))
+
+
+def catalog_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept review pages of catalogued films, once per catalogue listing."""
+    runs = pages.successful_page_runs(pages.classify_pages(tables.crawl_pages(spark, data_dir)))
+    return pages.catalog_review_pages(runs, tables.film_catalog(spark, data_dir))
