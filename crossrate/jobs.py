@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossrate import schemas
 from crossrate.operators import aggregates as agg
+from crossrate.operators import cleaning, extract, pages
 from crossrate.operators import countries as ctry
-from crossrate.operators import pages
+from crossrate.plans import crawl as crawl_plan
 from crossrate.plans import profiles as prof
-from crossrate.session import checkpointed
-from crossrate.sources import tables
+from crossrate.plans import review_store
+from crossrate.session import checkpointed, scratch_dir
+from crossrate.sources import profiles_json, tables
 
 
 def _stats(spark: SparkSession, data_dir: str) -> prof.CountryStatistics:
@@ -137,3 +140,117 @@ def catalog_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept review pages of catalogued films, once per catalogue listing."""
     runs = pages.successful_page_runs(pages.classify_pages(tables.crawl_pages(spark, data_dir)))
     return pages.catalog_review_pages(runs, tables.film_catalog(spark, data_dir))
+
+
+# --- page extraction and cleaning ---------------------------------------------
+
+def _crawl(spark: SparkSession, data_dir: str):
+    crawl = tables.crawl_pages(spark, data_dir)
+    return crawl, crawl_plan.kept_runs(crawl)
+
+
+def extract_movie_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fields of every film card on the kept listing pages."""
+    crawl, runs = _crawl(spark, data_dir)
+    return extract.extract_movie_cards(crawl, runs)
+
+
+def _parsed_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    crawl, runs = _crawl(spark, data_dir)
+    return extract.parse_review_pages(crawl, runs)
+
+
+def extract_page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film country, average and vote-count texts of every kept review page."""
+    return extract.page_headers(_parsed_review_pages(spark, data_dir))
+
+
+def extract_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fields of every review item on the kept review pages."""
+    return extract.review_items(_parsed_review_pages(spark, data_dir))
+
+
+def parse_card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.parse_card_numbers(extract_movie_cards(spark, data_dir))
+
+
+def parse_header_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.parse_header_numbers(extract_page_headers(spark, data_dir))
+
+
+def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_titles(extract_movie_cards(spark, data_dir))
+
+
+def split_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.split_locations(extract_review_items(spark, data_dir))
+
+
+def parse_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.parse_review_dates(extract_review_items(spark, data_dir))
+
+
+def score_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.score_helpfulness(extract_review_items(spark, data_dir))
+
+
+def scrub_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.scrub_review_text(extract_review_items(spark, data_dir))
+
+
+def filter_valid_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film cards accepted as catalogue rows, with their page keys."""
+    return cleaning.filter_valid_movies(extract_movie_cards(spark, data_dir))[0]
+
+
+def movie_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film cards not accepted, with the first failed check."""
+    return cleaning.filter_valid_movies(extract_movie_cards(spark, data_dir))[1]
+
+
+def filter_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review items accepted as fact rows, with their page keys."""
+    return cleaning.filter_valid_reviews(extract_review_items(spark, data_dir))[0]
+
+
+def review_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review items not accepted, with the first failed check."""
+    return cleaning.filter_valid_reviews(extract_review_items(spark, data_dir))[1]
+
+
+# --- end-to-end crawl jobs ---------------------------------------------------------
+
+def build_catalog_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue from the stored listing pages; CSV and rejects written to a new scratch folder."""
+    return crawl_plan.build_catalog(tables.crawl_pages(spark, data_dir), scratch_dir(spark, "catalog")).accepted
+
+
+def build_reviews_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review facts from the stored review pages of catalogued films; export and rejects written."""
+    return crawl_plan.build_reviews(tables.crawl_pages(spark, data_dir), tables.film_catalog(spark, data_dir),
+                                    scratch_dir(spark, "reviews")).accepted
+
+
+def load_or_build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalogue (``film_catalog``) when present, else one built from the pages."""
+    return crawl_plan.load_or_build_catalog(
+        spark, tables.table_path(data_dir, "film_catalog"), tables.crawl_pages(spark, data_dir),
+        reader=lambda s, p: s.read.parquet(p).select(*schemas.CATALOG_COLUMNS),
+        writer=lambda df, p: df.write.parquet(p))
+
+
+def pages_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl pages and stored catalogue to country profiles; reviews stored first, JSON written."""
+    out = scratch_dir(spark, "pages-to-profiles")
+    reviews = crawl_plan.build_reviews(tables.crawl_pages(spark, data_dir), tables.film_catalog(spark, data_dir)).accepted
+    reviews.write.parquet(f"{out}/reviews")
+    profiles = prof.build_country_profiles(spark.read.parquet(f"{out}/reviews"), tables.country_names(spark, data_dir))
+    profiles_json.write_profiles_json(profiles, f"{out}/profiles_json")
+    return profiles
+
+
+def refresh_reviews_from_recrawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reviews with every recrawled film's reviews replaced, as a new committed version."""
+    recrawled = crawl_plan.build_reviews(tables.crawl_pages(spark, data_dir), tables.film_catalog(spark, data_dir)).accepted
+    return review_store.refresh(spark, scratch_dir(spark, "review-store"), recrawled,
+                                initial=tables.table_path(data_dir, "film_reviews"))

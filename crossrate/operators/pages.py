@@ -22,11 +22,12 @@ KEYS = ("kind", "page_key")
 PAGE_KEYS = ("kind", "page_key", "page_no")
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
+def classify_pages(pages: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Tag listing and review pages with kind, key and page number; drop the rest.
 
-    Keeps every attempt (failed ones and repeats).  The HTML column is not
-    carried, so a plan built on this never reads page bodies.
+    Keeps every attempt (failed ones and repeats).  The HTML column is only
+    carried when listed in ``extra_columns``, so plans that do not parse
+    never read page bodies.
     """
     listing = F.col("url").rlike(LISTING_URL)
     review = F.col("url").rlike(REVIEW_URL)
@@ -37,7 +38,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
                     .when(review, F.regexp_extract("url", REVIEW_URL, 1)))
     return (pages.select("page_id", "url", "status", "fetched_at",
                          kind.alias("kind"), page_key.alias("page_key"),
-                         page_no_text.try_cast("int").alias("page_no"))
+                         page_no_text.try_cast("int").alias("page_no"), *extra_columns)
             .filter(F.col("kind").isNotNull() & F.col("page_no").isNotNull()))
 
 
