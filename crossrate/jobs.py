@@ -9,16 +9,17 @@ are thin: the work is done by the operators and plans they call.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crossrate import schemas
 from crossrate.operators import aggregates as agg
-from crossrate.operators import cleaning, extract, pages
+from crossrate.operators import cleaning, extract, pages, quality, views
 from crossrate.operators import countries as ctry
 from crossrate.plans import crawl as crawl_plan
 from crossrate.plans import profiles as prof
 from crossrate.plans import review_store
 from crossrate.session import checkpointed, scratch_dir
-from crossrate.sources import profiles_json, tables
+from crossrate.sources import csv_files, profiles_json, tables
 
 
 def _stats(spark: SparkSession, data_dir: str) -> prof.CountryStatistics:
@@ -254,3 +255,89 @@ def refresh_reviews_from_recrawl(spark: SparkSession, data_dir: str) -> DataFram
     recrawled = crawl_plan.build_reviews(tables.crawl_pages(spark, data_dir), tables.film_catalog(spark, data_dir)).accepted
     return review_store.refresh(spark, scratch_dir(spark, "review-store"), recrawled,
                                 initial=tables.table_path(data_dir, "film_reviews"))
+
+
+# --- publishing: JSON object and map views --------------------------------------
+
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpointed(_stats(spark, data_dir).profiles())
+
+
+def export_profiles_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles as one JSON object (one row, column ``json``), also written as a file."""
+    profiles = _profiles(spark, data_dir)
+    out = scratch_dir(spark, "profiles-json")
+    profiles_json.write_profiles_json(profiles, out)
+    return spark.read.text(out, wholetext=True).select(F.col("value").alias("json"))
+
+
+def profiles_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the profiles object and read it back as one row per country."""
+    out = scratch_dir(spark, "profiles-json")
+    profiles_json.write_profiles_json(_profiles(spark, data_dir), out)
+    return profiles_json.read_profiles_json(spark, out)
+
+
+def country_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profile and direction, the counterpart means and votes the map shows."""
+    return views.country_slice(_profiles(spark, data_dir))
+
+
+def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every view of the profiles joined to the map regions."""
+    return views.map_layer(_profiles(spark, data_dir), tables.map_regions(spark, data_dir))
+
+
+def color_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map layer rows coloured with the fixed and the country-average midpoint."""
+    layer = views.map_layer(_profiles(spark, data_dir), tables.map_regions(spark, data_dir), with_country_avg=True)
+    return views.color_layer(layer)
+
+
+def label_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map layer rows with hover labels."""
+    return views.label_layer(views.map_layer(_profiles(spark, data_dir), tables.map_regions(spark, data_dir)))
+
+
+def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side-panel text per profiled country with a map region."""
+    return views.country_summary(_profiles(spark, data_dir), tables.map_regions(spark, data_dir))
+
+
+def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile codes without a region and regions without a profile."""
+    return views.map_coverage(_profiles(spark, data_dir), tables.map_regions(spark, data_dir))
+
+
+def publish_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every map view precomputed and written as a Parquet table for the front end."""
+    layers = views.map_layers(_profiles(spark, data_dir), tables.map_regions(spark, data_dir))
+    out = scratch_dir(spark, "map-layers")
+    layers.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# --- round trips of the exchanged files ------------------------------------------
+
+def catalog_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalogue as quoted CSV and read it back by position."""
+    out = scratch_dir(spark, "catalog-csv")
+    csv_files.write_catalog_csv(tables.film_catalog(spark, data_dir), out)
+    return csv_files.read_catalog_csv(spark, out)
+
+
+# --- data quality ----------------------------------------------------------------
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films listed without reviews and reviewed films missing from the catalogue."""
+    return quality.catalog_coverage(tables.film_catalog(spark, data_dir), tables.film_reviews(spark, data_dir))
+
+
+def duplicate_catalog_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films listed more than once in the stored catalogue."""
+    return quality.duplicate_catalog_films(tables.film_catalog(spark, data_dir))
+
+
+def repeated_review_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films whose review rows were exported more than once."""
+    return quality.repeated_review_blocks(tables.film_reviews(spark, data_dir))

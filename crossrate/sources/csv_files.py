@@ -87,7 +87,7 @@ def read_countries_csv(spark: SparkSession, path: str) -> DataFrame:
     (one row per file) to number its lines in order; fields are trimmed of
     leading and trailing spaces.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     lines = files.select(F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
     data = lines.filter((F.col("pos") > 0) & (F.trim("line") != ""))
     fields = F.split(F.col("line"), ",")

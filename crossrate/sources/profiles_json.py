@@ -56,6 +56,6 @@ def write_profiles_json(profiles: DataFrame, path: str, mode: str = "overwrite")
 
 def read_profiles_json(spark: SparkSession, path: str) -> DataFrame:
     """Load a profiles object back as one row per country with typed columns."""
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     parsed = text.select(F.explode(F.from_json("value", PROFILE_JSON_TYPE)).alias("country", "p"))
     return parsed.select("country", *[F.col(f"p.{name}").alias(c) for c, name in JSON_FIELDS])
