@@ -20,6 +20,8 @@ from crossrate.plans import profiles as prof
 from crossrate.plans import review_store
 from crossrate.session import checkpointed, scratch_dir
 from crossrate.sources import csv_files, profiles_json, tables
+from crossrate.streaming import profiles as stream_profiles
+from crossrate.streaming import reviews as stream_reviews
 
 
 def _stats(spark: SparkSession, data_dir: str) -> prof.CountryStatistics:
@@ -341,3 +343,24 @@ def duplicate_catalog_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_review_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films whose review rows were exported more than once."""
     return quality.repeated_review_blocks(tables.film_reviews(spark, data_dir))
+
+
+# --- streaming ---------------------------------------------------------------------
+
+def streaming_country_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles kept current by a stream over the review rows; the state after all rows arrived."""
+    root = scratch_dir(spark, "profile-stream")
+    query = stream_profiles.start_profile_stream(
+        stream_profiles.review_stream(spark, data_dir, "film_reviews.parquet"), root)
+    query.awaitTermination()
+    return stream_profiles.current_profiles(spark, root, tables.country_names(spark, data_dir))
+
+
+def streaming_review_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review facts extracted by a stream over the crawl pages; all emitted rows after the last page."""
+    root = scratch_dir(spark, "review-stream")
+    query = stream_reviews.start_review_extraction_stream(
+        stream_reviews.page_stream(spark, data_dir, "crawl_pages.parquet"),
+        tables.film_catalog(spark, data_dir), root)
+    query.awaitTermination()
+    return stream_reviews.extracted_reviews(spark, root)

@@ -57,10 +57,14 @@ def extract_movie_cards(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return parsed.join(_kept_ids(runs, "catalog"), "page_id", "left_semi")
 
 
+def parse_answered_review_pages(pages: DataFrame) -> DataFrame:
+    """Every 200-answered review page parsed: header fields and its items nested."""
+    return _answered_bodies(pages, "reviews").mapInArrow(html_extract.review_page_batches, REVIEW_PAGE_SCHEMA)
+
+
 def parse_review_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per kept review page: header fields and its review items nested."""
-    parsed = _answered_bodies(pages, "reviews").mapInArrow(html_extract.review_page_batches, REVIEW_PAGE_SCHEMA)
-    return parsed.join(_kept_ids(runs, "reviews"), "page_id", "left_semi")
+    return parse_answered_review_pages(pages).join(_kept_ids(runs, "reviews"), "page_id", "left_semi")
 
 
 def page_headers(parsed_pages: DataFrame) -> DataFrame:

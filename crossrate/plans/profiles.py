@@ -66,6 +66,16 @@ def country_statistics(reviews: DataFrame, countries: DataFrame, missing: tuple[
     rollup = review_rollup(reviews)
     if checkpoint:
         rollup = checkpointed(rollup)
+    return statistics_from_rollup(rollup, countries, missing, checkpoint)
+
+
+def statistics_from_rollup(rollup: DataFrame, countries: DataFrame, missing: tuple[str, ...] = (),
+                           checkpoint: bool = True) -> CountryStatistics:
+    """Encode roll-up rows (of one or many ``review_rollup`` results) with country codes.
+
+    Roll-ups of disjoint parts of the facts may simply be unioned: pair
+    partials are summed and film keys de-duplicated downstream.
+    """
     raw_pairs = (rollup.filter(F.col("grouping") == PAIR_SET)
                  .select("user_country", "movie_country", "reviews", "votes", "rating_sum"))
     raw_films = rollup.filter(F.col("grouping") == FILM_SET).select("movie_country", "movie_id")
