@@ -129,9 +129,20 @@ def nest_by_country(df: DataFrame, key: str, counterpart: str, *values: tuple[st
     sorted by counterpart so that the map is the same whatever the order of
     the input rows.  A map holds at most one entry per country code.
     """
-    return df.groupBy(F.col(key).alias("country")).agg(*[
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.col(counterpart), F.col(value))))).alias(name)
-        for value, name in values])
+    return df.groupBy(F.col(key).alias("country")).agg(*_nested(counterpart, values))
+
+
+def _nested(counterpart: str, values) -> list:
+    return [F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.col(counterpart), F.col(value))))).alias(name)
+            for value, name in values]
+
+
+def _direction(stats: DataFrame, direction: str) -> DataFrame:
+    """Both maps and the weighted overall mean of one direction, in one aggregate."""
+    key, counterpart = PAIR_KEYS if direction == "given" else PAIR_KEYS[::-1]
+    return stats.groupBy(F.col(key).alias("country")).agg(
+        *_nested(counterpart, [("avg_rating", f"rating_{direction}"), ("votes", f"votes_{direction}")]),
+        F.try_divide(F.sum("rating_sum"), F.sum("votes")).alias(f"avg_rating_{direction}"))
 
 
 def assemble_profiles(codes: DataFrame, stats: DataFrame, films: DataFrame) -> DataFrame:
@@ -139,15 +150,9 @@ def assemble_profiles(codes: DataFrame, stats: DataFrame, films: DataFrame) -> D
 
     Scalars take their defaults (0.0 and 0) when absent; maps stay null.
     """
-    given = nest_by_country(stats, "user_country", "movie_country",
-                            ("avg_rating", "rating_given"), ("votes", "votes_given"))
-    received = nest_by_country(stats, "movie_country", "user_country",
-                               ("avg_rating", "rating_received"), ("votes", "votes_received"))
     return (codes.select("country")
-            .join(given, "country", "left")
-            .join(received, "country", "left")
-            .join(avg_rating_given(stats), "country", "left")
-            .join(avg_rating_received(stats), "country", "left")
+            .join(_direction(stats, "given"), "country", "left")
+            .join(_direction(stats, "received"), "country", "left")
             .join(films, "country", "left")
             .select("country", "rating_given", "rating_received", "votes_given", "votes_received",
                     F.coalesce("avg_rating_given", F.lit(0.0)).alias("avg_rating_given"),

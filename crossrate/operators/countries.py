@@ -53,22 +53,24 @@ def _substrings(col: Column) -> Column:
             lambda size: F.substring(col, start, size))))
 
 
-def country_name_matches(names: DataFrame, countries: DataFrame,
+def country_name_matches(names: DataFrame, countries: DataFrame, how: str = "inner",
                          max_nested_loop_rows: int = MAX_NESTED_LOOP_DIMENSION_ROWS) -> DataFrame:
     """Every (observed name, dimension row) pair where the row's name contains it.
 
-    Returns ``name, ord, iso3``.  A small dimension is broadcast and matched
-    with ``contains``; a large one is expanded into its substrings and matched
-    by an equi-join, which is exact and shuffles like any hash join.
+    Returns ``name, ord, iso3``; with ``how="left"`` names without any
+    containing row are kept once with null ``ord`` and ``iso3``.  A small
+    dimension is broadcast and matched with ``contains``; a large one is
+    expanded into its substrings and matched by an equi-join, which is exact
+    and shuffles like any hash join.
     """
     dim = trimmed_dimension(countries).filter(F.col("name").isNotNull() & (F.length("name") > 0))
     names = names.select("name")
     if fits_broadcast(dim, max_nested_loop_rows):
         d = F.broadcast(dim.select(F.col("name").alias("dim_name"), "ord", "iso3"))
-        return (names.join(d, F.col("dim_name").contains(F.col("name")), "inner")
+        return (names.join(d, F.col("dim_name").contains(F.col("name")), how)
                 .select("name", "ord", "iso3"))
     subs = (dim.select("ord", "iso3", F.explode(F.array_distinct(_substrings(F.col("name")))).alias("sub")))
-    return (names.join(subs, names["name"] == subs["sub"], "inner")
+    return (names.join(subs, names["name"] == subs["sub"], how)
             .select("name", "ord", "iso3"))
 
 
@@ -78,14 +80,14 @@ def resolve_country_codes(names: DataFrame, countries: DataFrame, missing: tuple
     Returns ``name, code`` with one row per input name; ``''`` when no row
     contains the name.  Names listed in ``missing`` (for example the
     missing-country marker ``'-'``) are treated as unknown and map to ``''``;
-    by default the marker is looked up like any other name.
+    by default the marker is looked up like any other name.  The names are
+    read once: a left containment join keeps names without a match.
     """
-    matches = country_name_matches(names, countries)
+    matches = country_name_matches(names, countries, how="left")
+    code = F.coalesce(F.min_by("iso3", "ord"), F.lit(""))
     if missing:
-        matches = matches.filter(~F.col("name").isin(list(missing)))
-    first = matches.groupBy("name").agg(F.min_by("iso3", "ord").alias("code"))
-    return (names.select("name").join(first, "name", "left")
-            .select("name", F.coalesce("code", F.lit("")).alias("code")))
+        code = F.when(F.col("name").isin(list(missing)), F.lit("")).otherwise(code)
+    return matches.groupBy("name").agg(code.alias("code"))
 
 
 def country_codes(mapping: DataFrame) -> DataFrame:

@@ -46,8 +46,8 @@ def url_answers(classified: DataFrame) -> DataFrame:
     """The answer of each url: its attempt with the smallest page_id and a status."""
     return (classified.filter(F.col("status").isNotNull())
             .groupBy("url", *PAGE_KEYS)
-            .agg(F.min_by(F.struct("page_id", "status"), "page_id").alias("a"))
-            .select(*PAGE_KEYS, "url", F.col("a.page_id").alias("page_id"), F.col("a.status").alias("status")))
+            .agg(F.min("page_id").alias("page_id"), F.min_by("status", "page_id").alias("status"))
+            .select(*PAGE_KEYS, "url", "page_id", "status"))
 
 
 def good_pages(answers: DataFrame) -> DataFrame:

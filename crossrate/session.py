@@ -52,14 +52,18 @@ def build_session(master: str | None = None, app_name: str = "crossrate",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir``.  When the session has none, a fresh
-    local folder is made once per session and used as checkpoint directory.
+    Read from ``spark.checkpoint.dir``.  When a local session has none, a
+    fresh local folder is made once per session and used as checkpoint
+    directory; a cluster session without the setting is an error, since a
+    machine-local folder would not be visible to every executor.
     """
     root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if root:
         return root
     root = spark.conf.get(LOCAL_ROOT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="crossrate-")
         spark.conf.set(LOCAL_ROOT_CONF, root)
         spark.sparkContext.setCheckpointDir(root + "/rdd")
