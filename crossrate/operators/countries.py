@@ -175,6 +175,6 @@ def validate_country_dimension(countries: DataFrame) -> DataFrame:
                .select("ord", "name", "iso3",
                        (F.col("_name_rows") > 1).alias("dup_name"),
                        (F.col("_code_rows") > 1).alias("shared_code"),
-                       (~F.coalesce(F.col("iso3").rlike("^[A-Z]{3}$"), F.lit(False))).alias("bad_code"),
+                       (~F.coalesce(F.col("iso3").rlike(r"\A[A-Z]{3}\z"), F.lit(False))).alias("bad_code"),
                        F.coalesce("padded", F.lit(False)).alias("padded")))
     return checked.filter(F.col("dup_name") | F.col("shared_code") | F.col("bad_code") | F.col("padded"))
