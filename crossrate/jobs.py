@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crossrate import schemas
 from crossrate.operators import aggregates as agg
-from crossrate.operators import cleaning, extract, pages, quality, views
+from crossrate.operators import cleaning, extract, insights, pages, quality, views
 from crossrate.operators import countries as ctry
 from crossrate.plans import crawl as crawl_plan
 from crossrate.plans import profiles as prof
@@ -364,3 +364,20 @@ def streaming_review_extraction(spark: SparkSession, data_dir: str) -> DataFrame
         tables.film_catalog(spark, data_dir), root)
     query.awaitTermination()
     return stream_reviews.extracted_reviews(spark, root)
+
+
+# --- further analyses ------------------------------------------------------------
+
+def country_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country pair, mean score minus the films' site average."""
+    return insights.country_rating_bias(tables.film_reviews(spark, data_dir), tables.country_names(spark, data_dir))
+
+
+def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer code and review year: rows, scores and mean score."""
+    return insights.reviews_per_year(tables.film_reviews(spark, data_dir), tables.country_names(spark, data_dir))
+
+
+def top_counterparts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer code, the three film codes it rates highest (at least five scores)."""
+    return insights.top_counterparts(_stats(spark, data_dir).stats)

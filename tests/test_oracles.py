@@ -7,7 +7,7 @@ import os
 import pytest
 
 from crossrate import jobs
-from crossrate.operators import aggregates_sql, countries_sql, pages_sql, quality_sql, views_sql
+from crossrate.operators import aggregates_sql, countries_sql, insights_sql, pages_sql, quality_sql, views_sql
 from tests.conftest import data_root
 from tests.helpers import assert_matches_sql
 
@@ -44,6 +44,9 @@ ORACLES = {
     "repeated_review_blocks": quality_sql.REPEATED_REVIEW_BLOCKS_SQL,
     "catalog_csv_round_trip": quality_sql.CATALOG_ROWS_SQL,
     "load_or_build_catalog": quality_sql.CATALOG_ROWS_SQL,
+    "country_rating_bias": insights_sql.COUNTRY_RATING_BIAS_SQL,
+    "reviews_per_year": insights_sql.REVIEWS_PER_YEAR_SQL,
+    "top_counterparts": insights_sql.TOP_COUNTERPARTS_SQL,
 }
 
 
