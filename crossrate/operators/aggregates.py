@@ -137,12 +137,29 @@ def _nested(counterpart: str, values) -> list:
             for value, name in values]
 
 
-def _direction(stats: DataFrame, direction: str) -> DataFrame:
-    """Both maps and the weighted overall mean of one direction, in one aggregate."""
-    key, counterpart = PAIR_KEYS if direction == "given" else PAIR_KEYS[::-1]
-    return stats.groupBy(F.col(key).alias("country")).agg(
-        *_nested(counterpart, [("avg_rating", f"rating_{direction}"), ("votes", f"votes_{direction}")]),
-        F.try_divide(F.sum("rating_sum"), F.sum("votes")).alias(f"avg_rating_{direction}"))
+def directional_profiles(stats: DataFrame) -> DataFrame:
+    """Both directions' maps and weighted means per country, in one aggregate.
+
+    Every pair row is seen twice, once as ``given`` by its reviewer code and
+    once as ``received`` by its film code; one grouping by country then
+    builds all four maps.  A direction without rows leaves its map null.
+    """
+    def side(direction: str, country: str, counterpart: str):
+        return F.struct(F.lit(direction).alias("direction"), F.col(country).alias("country"),
+                        F.col(counterpart).alias("counterpart"), "avg_rating", "votes", "rating_sum")
+
+    rows = stats.select(F.explode(F.array(side("given", *PAIR_KEYS), side("received", *PAIR_KEYS[::-1]))).alias("r"))
+    rows = rows.select("r.*")
+    out = []
+    for direction in ("given", "received"):
+        mine = F.col("direction") == direction
+        present = F.count_if(mine) > 0
+        for value, name in (("avg_rating", f"rating_{direction}"), ("votes", f"votes_{direction}")):
+            entries = F.sort_array(F.collect_list(F.when(mine, F.struct("counterpart", value))))
+            out.append(F.when(present, F.map_from_entries(entries)).alias(name))
+        out.append(F.try_divide(F.sum(F.when(mine, F.col("rating_sum"))), F.sum(F.when(mine, F.col("votes"))))
+                   .alias(f"avg_rating_{direction}"))
+    return rows.groupBy("country").agg(*out)
 
 
 def assemble_profiles(codes: DataFrame, stats: DataFrame, films: DataFrame) -> DataFrame:
@@ -151,8 +168,7 @@ def assemble_profiles(codes: DataFrame, stats: DataFrame, films: DataFrame) -> D
     Scalars take their defaults (0.0 and 0) when absent; maps stay null.
     """
     return (codes.select("country")
-            .join(_direction(stats, "given"), "country", "left")
-            .join(_direction(stats, "received"), "country", "left")
+            .join(directional_profiles(stats), "country", "left")
             .join(films, "country", "left")
             .select("country", "rating_given", "rating_received", "votes_given", "votes_received",
                     F.coalesce("avg_rating_given", F.lit(0.0)).alias("avg_rating_given"),
