@@ -16,6 +16,7 @@ trimmed.  Several matching elements give their texts joined by one space.
 
 from __future__ import annotations
 
+import bisect
 import re
 from html.parser import HTMLParser
 
@@ -40,22 +41,20 @@ _SPACES = re.compile(r"[ \t\n\f\r]+")
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "kids", "parent", "class_set", "pos", "end")
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: "Element | None"):
         self.tag = tag
         self.attrs = attrs
-        self.children: list = []
+        self.children: list = []          # text and elements, in order
+        self.kids: list[Element] = []     # child elements only
         self.parent = parent
-
-    def classes(self) -> list[str]:
-        return (self.attrs.get("class") or "").split()
-
-    def has_class(self, name: str) -> bool:
-        return name in self.classes()
+        self.class_set = frozenset((attrs.get("class") or "").split())
+        self.pos = 0                      # pre-order position in the document
+        self.end = 0                      # position of the last descendant
 
     def elements(self) -> list["Element"]:
-        return [c for c in self.children if isinstance(c, Element)]
+        return self.kids
 
 
 class _TreeBuilder(HTMLParser):
@@ -70,8 +69,10 @@ class _TreeBuilder(HTMLParser):
         first: dict[str, str] = {}
         for name, value in attrs:
             first.setdefault(name, value if value is not None else "")
-        node = Element(tag, first, self.stack[-1])
-        self.stack[-1].children.append(node)
+        parent = self.stack[-1]
+        node = Element(tag, first, parent)
+        parent.children.append(node)
+        parent.kids.append(node)
         if tag not in VOID_ELEMENTS:
             self.stack.append(node)
 
@@ -98,24 +99,57 @@ def parse_html(html: str | None) -> Element:
     return builder.root
 
 
-def descendants(node: Element):
-    """Element descendants of ``node`` in document order."""
-    todo = list(reversed(node.elements()))
-    while todo:
-        current = todo.pop()
-        yield current
-        todo.extend(reversed(current.elements()))
-
-
-def select(roots, match) -> list[Element]:
-    """Descendants of any of ``roots`` that satisfy ``match``, once each, in order."""
-    seen, found = set(), []
-    for root in roots:
-        for el in descendants(root):
-            if match(el) and id(el) not in seen:
-                seen.add(id(el))
-                found.append(el)
-    return found
+class Document:
+    """A parsed page with its elements indexed by class, tag and id.
+
+    Elements are numbered in document order and each knows the number of its
+    last descendant, so "descendants of X matching Y" is a range lookup in
+    the sorted index of Y.
+    """
+
+    def __init__(self, html: str | None):
+        self.root = parse_html(html)
+        self.by_class: dict[str, list[Element]] = {}
+        self.by_tag: dict[str, list[Element]] = {}
+        self.first_by_id: dict[str, Element] = {}
+        counter = 0
+        stack = [(self.root, False)]
+        while stack:
+            node, done = stack.pop()
+            if done:
+                node.end = counter
+                continue
+            node.pos = counter
+            counter += 1
+            if node is not self.root:
+                for name in node.class_set:
+                    self.by_class.setdefault(name, []).append(node)
+                self.by_tag.setdefault(node.tag, []).append(node)
+                ident = node.attrs.get("id")
+                if ident is not None and ident not in self.first_by_id:
+                    self.first_by_id[ident] = node
+            stack.append((node, True))
+            stack.extend((kid, False) for kid in reversed(node.kids))
+
+    @staticmethod
+    def _within(candidates: list[Element], roots) -> list[Element]:
+        if not candidates or not roots:
+            return []
+        positions = [c.pos for c in candidates]
+        picked: dict[int, Element] = {}
+        for root in roots:
+            lo = bisect.bisect_right(positions, root.pos)
+            hi = bisect.bisect_right(positions, root.end - 1)
+            for c in candidates[lo:hi]:
+                picked[c.pos] = c
+        return [picked[k] for k in sorted(picked)]
+
+    def with_class(self, name: str, roots=None) -> list[Element]:
+        """Descendants of any of ``roots`` (the whole page by default) having class ``name``."""
+        return self._within(self.by_class.get(name, []), [self.root] if roots is None else roots)
+
+    def with_tag(self, tag: str, roots=None) -> list[Element]:
+        return self._within(self.by_tag.get(tag, []), [self.root] if roots is None else roots)
 
 
 def raw_text(node: Element, skip: frozenset = frozenset()) -> str:
@@ -141,49 +175,38 @@ def joined_text(nodes, skip: frozenset = frozenset()) -> str | None:
     return " ".join(text(n, skip) for n in nodes)
 
 
-def by_class(name: str):
-    return lambda el: el.has_class(name)
-
-
 _SKIP_A = frozenset(("a",))
 _SKIP_BR = frozenset(("br",))
 
 
 def movie_cards(html: str | None) -> list[tuple]:
     """Raw fields of every film card: (movie_id, rating, votes, title, year) texts."""
-    root = parse_html(html)
+    doc = Document(html)
     rows = []
-    for card in select([root], by_class("movie-card-1")):
-        titles = select([card], by_class("mc-title"))
-        links = [c for t in titles for c in t.elements() if c.tag == "a"]
+    for card in doc.with_class("movie-card-1"):
+        titles = doc.with_class("mc-title", [card])
+        links = [c for t in titles for c in t.kids if c.tag == "a"]
         rows.append((
             card.attrs.get("data-movie-id", ""),
-            joined_text(select([card], by_class("avgrat-box"))),
-            joined_text(select([card], by_class("ratcount-box"))),
+            joined_text(doc.with_class("avgrat-box", [card])),
+            joined_text(doc.with_class("ratcount-box", [card])),
             joined_text(links),
             joined_text(titles, _SKIP_A),
         ))
     return rows
 
 
-def _first_by_id(root: Element, ident: str) -> Element | None:
-    for el in descendants(root):
-        if el.attrs.get("id") == ident:
-            return el
-    return None
-
-
-def _film_country(root: Element) -> str:
-    for dt in select(select([root], by_class("movie-info")), lambda el: el.tag == "dt"):
+def _film_country(doc: Document) -> str:
+    for dt in doc.with_tag("dt", doc.with_class("movie-info")):
         if text(dt) == "País":
-            siblings = dt.parent.elements() if dt.parent is not None else []
+            siblings = dt.parent.kids if dt.parent is not None else []
             pos = next(i for i, s in enumerate(siblings) if s is dt)
             return text(siblings[pos + 1]) if pos + 1 < len(siblings) else "-"
     return "-"
 
 
-def _bar_percent(item: Element) -> str | None:
-    divs = [c for bar in select([item], by_class("reviews-useful-bar")) for c in bar.elements() if c.tag == "div"]
+def _bar_percent(doc: Document, item: Element) -> str | None:
+    divs = [c for bar in doc.with_class("reviews-useful-bar", [item]) for c in bar.kids if c.tag == "div"]
     if not divs:
         return None
     for div in divs:
@@ -198,23 +221,24 @@ def _or(value: str | None, default: str | None) -> str | None:
 
 def review_page(html: str | None) -> tuple[tuple, list[tuple]]:
     """Header fields (country, rating, votes texts) and the raw fields of each review item."""
-    root = parse_html(html)
-    rating = _first_by_id(root, "movie-rat-avg")
-    votes = _first_by_id(root, "movie-count-rat")
-    header = (_film_country(root),
+    doc = Document(html)
+    rating = doc.first_by_id.get("movie-rat-avg")
+    votes = doc.first_by_id.get("movie-count-rat")
+    header = (_film_country(doc),
               text(rating) if rating is not None else "",
               text(votes) if votes is not None else "")
     items = []
-    for item in select([root], by_class("rw-item")):
-        useful = select(select([item], by_class("review-useful")), lambda el: el.tag == "b")
+    for item in doc.with_class("rw-item"):
+        scope = [item]
+        useful = doc.with_tag("b", doc.with_class("review-useful", scope))
         items.append((
-            _or(joined_text(select([item], by_class("mr-user-nick"))), ""),
-            _or(joined_text(select([item], by_class("mr-user-country"))), "-"),
-            joined_text(select([item], by_class("review-date"))),
-            joined_text(select([item], by_class("user-reviews-movie-rating"))),
-            _or(joined_text(select([item], by_class("review-text1")), _SKIP_BR), ""),
-            _or(joined_text(select([item], by_class("review-text2")), _SKIP_BR), ""),
-            _bar_percent(item),
+            _or(joined_text(doc.with_class("mr-user-nick", scope)), ""),
+            _or(joined_text(doc.with_class("mr-user-country", scope)), "-"),
+            joined_text(doc.with_class("review-date", scope)),
+            joined_text(doc.with_class("user-reviews-movie-rating", scope)),
+            _or(joined_text(doc.with_class("review-text1", scope), _SKIP_BR), ""),
+            _or(joined_text(doc.with_class("review-text2", scope), _SKIP_BR), ""),
+            _bar_percent(doc, item),
             [text(b) for b in useful],
         ))
     return header, items
