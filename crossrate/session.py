@@ -76,10 +76,18 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df, eager: bool = True):
-    """Cut the lineage of ``df`` by a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def checkpointed(df, purpose: str = "stage"):
+    """Materialise ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df``
+    exactly once (an eager RDD checkpoint of an unpersisted plan computes it
+    twice: once to count, once to write) and stores it columnar.  The result
+    survives the loss of executors: it is read from shared storage.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def stored_table_exists(spark: SparkSession, path: str, fmt: str = "text") -> bool:
