@@ -90,13 +90,13 @@ def filter_valid_movies(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # --- review items -----------------------------------------------------------------
 
-def typed_reviews(items: DataFrame) -> DataFrame:
+def typed_reviews(items: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Review items with every parsed field and the first failed check.
 
     ``items`` carries the raw header strings of its page, so the header
     numbers are parsed on the same row: an unreadable header number rejects
     every item of its page.  The user's score takes '.' as its only decimal
-    point, so '7,5' does not read.
+    point, so '7,5' does not read.  Columns named in ``carry`` are kept.
     """
     city, country = p.location_parts(F.col("location_text"))
     typed = items.select(
@@ -110,7 +110,8 @@ def typed_reviews(items: DataFrame) -> DataFrame:
         p.scrub_text(F.col("review1")).alias("review1"),
         p.scrub_text(F.col("review2")).alias("review2"),
         F.col("date_text").isNotNull().alias("_has_date"),
-        F.col("score_text").isNotNull().alias("_has_score"))
+        F.col("score_text").isNotNull().alias("_has_score"),
+        *carry)
     return typed.withColumn("reject_reason", p.first_failure(
         (F.col("_has_date"), "no date"),
         (F.col("_has_score"), "no score"),

@@ -73,6 +73,10 @@ def page_headers(parsed_pages: DataFrame) -> DataFrame:
 
 
 def review_items(parsed_pages: DataFrame) -> DataFrame:
-    """One row per review item with the header fields of its page attached."""
-    return (parsed_pages.select(*HEADER_COLUMNS, F.inline("items"))
-            .select("page_id", "item_no", *HEADER_COLUMNS[1:], *ITEM_COLUMNS))
+    """One row per review item with the header fields of its page attached.
+
+    Columns of ``parsed_pages`` beyond the parsed ones are carried along.
+    """
+    extra = [c for c in parsed_pages.columns if c not in (*HEADER_COLUMNS, "items")]
+    return (parsed_pages.select(*HEADER_COLUMNS, *extra, F.inline("items"))
+            .select("page_id", "item_no", *HEADER_COLUMNS[1:], *ITEM_COLUMNS, *extra))

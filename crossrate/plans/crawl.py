@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crossrate import schemas
 from crossrate.operators import cleaning, extract, pages
+from crossrate.operators.sizing import fits_broadcast
 from crossrate.session import checkpointed
 from crossrate.sources import csv_files
 
@@ -53,21 +54,46 @@ def build_catalog(crawl: DataFrame, output: str | None = None) -> Split:
     return Split(accepted, rejected)
 
 
+def listing_counts(catalog: DataFrame) -> DataFrame:
+    """Number of catalogue listings per film id (one row per film)."""
+    return catalog.groupBy("movie_id").agg(F.count(F.lit(1)).alias("listings"))
+
+
+def typed_catalogued_reviews(parsed_pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Typed review items of parsed pages whose film is catalogued, with ``_listings``.
+
+    The catalogue joins the pages (one row per page) as per-film listing
+    counts, broadcast when their measured size allows.
+    """
+    counts = listing_counts(catalog)
+    if fits_broadcast(counts):
+        counts = F.broadcast(counts)
+    pages_listed = parsed_pages.join(counts, "movie_id", "inner").withColumnRenamed("listings", "_listings")
+    return cleaning.typed_reviews(extract.review_items(pages_listed), carry=("_listings",))
+
+
+def accepted_reviews(typed: DataFrame) -> DataFrame:
+    """Accepted review facts, each repeated once per catalogue listing of its film."""
+    return (typed.filter(F.col("reject_reason").isNull())
+            .select(*schemas.REVIEW_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_listings"))).alias("_copy"))
+            .select(*schemas.REVIEW_COLUMNS))
+
+
 def build_reviews(crawl: DataFrame, catalog: DataFrame, output: str | None = None) -> Split:
     """Review facts from the kept review pages of catalogued films.
 
     Page runs are decided on all review pages first; only then are the pages
     restricted to films of the catalogue.  A film listed k times yields each
-    of its reviews k times.  With ``output``, the facts are written as the
-    pipe-separated export to ``<output>/reviews`` (replacing earlier output)
-    and the rejected items as Parquet to ``<output>/rejected_reviews``.
+    of its reviews k times.  The catalogue is joined to parsed *pages* (one
+    row per page, items nested) as per-film listing counts, and the repeats
+    are generated per row afterwards, so no join ever runs on review rows.
+    With ``output``, the facts are written as the pipe-separated export to
+    ``<output>/reviews`` (replacing earlier output) and the rejected items
+    as Parquet to ``<output>/rejected_reviews``.
     """
-    listed = catalog.select("movie_id")
-    parsed = extract.parse_review_pages(crawl, kept_runs(crawl)).join(listed, "movie_id", "left_semi")
-    typed = checkpointed(cleaning.typed_reviews(extract.review_items(parsed)))
-    accepted = (typed.filter(F.col("reject_reason").isNull())
-                .join(listed, "movie_id", "inner")
-                .select(*schemas.REVIEW_COLUMNS))
+    parsed = extract.parse_review_pages(crawl, kept_runs(crawl))
+    typed = checkpointed(typed_catalogued_reviews(parsed, catalog))
+    accepted = accepted_reviews(typed)
     rejected = typed.filter(F.col("reject_reason").isNotNull()).select(
         *cleaning.ITEM_KEYS, "movie_id", "reject_reason")
     if output:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossrate import schemas
-from crossrate.operators import cleaning, extract, pages
+from crossrate.operators import extract, pages
+from crossrate.plans import crawl as crawl_plan
 from crossrate.streaming import batches
 
 ATTEMPT_SCHEMA = ("page_id long, url string, status int, fetched_at timestamp, kind string, "
@@ -45,10 +46,7 @@ def _process(batch: DataFrame, batch_id: int, catalog: DataFrame, root: str) ->
     new_pages = spark.read.parquet(batches.batch_path(root, "emitted", batch_id))
     parsed = (batches.read_batches(spark, root, "parsed", extract.REVIEW_PAGE_SCHEMA, before=batch_id + 1)
               .join(new_pages, "page_id", "left_semi"))
-    listed = catalog.select("movie_id")
-    typed = cleaning.typed_reviews(extract.review_items(parsed.join(listed, "movie_id", "left_semi")))
-    facts = (typed.filter(F.col("reject_reason").isNull()).join(listed, "movie_id", "inner")
-             .select(*schemas.REVIEW_COLUMNS))
+    facts = crawl_plan.accepted_reviews(crawl_plan.typed_catalogued_reviews(parsed, catalog))
     batches.write_batch(facts, root, "reviews", batch_id)
 
 
