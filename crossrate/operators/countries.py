@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from crossrate.operators.sizing import MAX_BROADCAST_ROWS, fits_broadcast
 
 # Dimension sizes up to this are matched by a broadcast nested-loop join of
-# names against dimension rows.  Larger dimensions use an exact equi-join of
-# names against every substring of every dimension name.
-MAX_NESTED_LOOP_DIMENSION_ROWS = 20_000
+# names against dimension rows, whose cost is names x rows.  Larger
+# dimensions use an exact equi-join of names against every substring of
+# every dimension name, whose cost grows with names + substrings instead.
+MAX_NESTED_LOOP_DIMENSION_ROWS = 2_000
 
 
 def trimmed_dimension(countries: DataFrame) -> DataFrame:

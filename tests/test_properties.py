@@ -99,3 +99,24 @@ def test_containment_join_never_sees_the_facts(spark, inputs):
     matches_plan = plan_text(ctry.country_name_matches(ctry.country_names_observed(reviews), dim))
     assert "BroadcastNestedLoopJoin" in matches_plan
     assert matches_plan.count("film_reviews") == 1
+
+
+def test_approximate_film_counts_stay_within_bound(spark, any_dir):
+    reviews, dim = tables.film_reviews(spark, any_dir), tables.country_names(spark, any_dir)
+    exact = {r.country: r.films for r in prof.country_statistics(reviews, dim).films().collect()}
+    approx = {r.country: r.films_approx for r in prof.approx_films_per_country(reviews, dim).collect()}
+    assert set(approx) == set(exact)
+    for code, films in exact.items():
+        if films <= 10:
+            assert approx[code] == films
+        else:
+            assert abs(approx[code] - films) <= 0.1 * films
+
+
+def test_approximate_film_counts_on_many_films(spark):
+    dim = spark.createDataFrame([(1, "Aland", "AL", "ALA")], "ord int, name string, iso2 string, iso3 string")
+    reviews = spark.range(0, 200_000).select(
+        F.lit("Aland").alias("movie_country"), F.lit("Aland").alias("user_country"),
+        (F.col("id") % 50_000).cast("string").alias("movie_id"), F.lit(5.0).alias("user_rating"))
+    got = prof.approx_films_per_country(reviews, dim).collect()[0].films_approx
+    assert abs(got - 50_000) <= 5_000
