@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crossrate import schemas
 from crossrate.operators import cleaning, extract, pages
 from crossrate.operators.sizing import fits_broadcast
-from crossrate.session import checkpointed
+from crossrate.session import checkpointed, mark_committed, read_commit_markers
 from crossrate.sources import csv_files
 
 
@@ -103,17 +103,24 @@ def build_reviews(crawl: DataFrame, catalog: DataFrame, output: str | None = Non
 
 
 def stored_table(spark: SparkSession, path: str, reader) -> DataFrame | None:
-    """The table stored at ``path`` read with ``reader``, or None when absent."""
+    """The table stored at ``path`` read with ``reader``, or None when there is none.
+
+    A table counts as stored when its write left a commit marker, or, for a
+    table written by other means, when it can be read and has rows.  A
+    folder left behind by an interrupted write has neither.
+    """
     from pyspark.errors import AnalysisException
 
     try:
         df = reader(spark, path)
-        df.schema  # resolves the path
-        return df
+        df.schema
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+    if read_commit_markers(spark, path) is not None or df.limit(1).count() > 0:
+        return df
+    return None
 
 
 def load_or_build_catalog(spark: SparkSession, path: str, crawl: DataFrame, reader=None, writer=None) -> DataFrame:
@@ -121,7 +128,8 @@ def load_or_build_catalog(spark: SparkSession, path: str, crawl: DataFrame, read
 
     There is no freshness check: a stored catalogue is returned unchanged and
     no listing page is read.  By default the catalogue is stored as the
-    quoted CSV file; ``reader``/``writer`` select another format.
+    quoted CSV file; ``reader``/``writer`` select another format.  A built
+    catalogue gets a commit marker once it is completely written.
     """
     reader = reader or csv_files.read_catalog_csv
     writer = writer or csv_files.write_catalog_csv
@@ -129,4 +137,5 @@ def load_or_build_catalog(spark: SparkSession, path: str, crawl: DataFrame, read
     if stored is not None:
         return stored
     writer(build_catalog(crawl).accepted, path)
+    mark_committed(spark, path)
     return reader(spark, path)

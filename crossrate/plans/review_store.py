@@ -1,9 +1,10 @@
 """A review table stored as committed versions.
 
-Each write goes to a new folder ``<root>/version=<n>``; Spark's committer
-writes ``_SUCCESS`` only after every task has committed, and readers take
-the highest version that has it.  A run that fails leaves no marker, so
-the table readers see is unchanged; nothing is ever overwritten in place.
+Each write goes to a new folder ``<root>/version=<n>``; once the write has
+returned, a commit marker ``<root>/version=<n>.committed`` is written, and
+readers take the highest version that has one.  A run that fails before its
+marker leaves the table readers see unchanged; nothing is ever overwritten
+in place.
 """
 
 from __future__ import annotations
@@ -13,18 +14,15 @@ from pyspark.sql import functions as F
 
 from crossrate import schemas
 from crossrate.operators.sizing import fits_broadcast
+from crossrate.session import mark_committed, read_commit_markers
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write committed."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        markers = (spark.read.format("binaryFile").load(f"{root.rstrip('/')}/version=*/_SUCCESS")
-                   .select(F.regexp_extract("path", r"version=([0-9]+)/_SUCCESS$", 1).cast("int").alias("v")))
-        return sorted(r.v for r in markers.collect())
-    except AnalysisException:
+    markers = read_commit_markers(spark, f"{root.rstrip('/')}/version=*")
+    if markers is None or "version" not in markers.columns:
         return []
+    return sorted(int(r.version) for r in markers.select("version").distinct().collect())
 
 
 def read_current(spark: SparkSession, root: str, initial: str | None = None) -> DataFrame:
@@ -53,4 +51,5 @@ def refresh(spark: SparkSession, root: str, recrawled: DataFrame, initial: str |
     versions = committed_versions(spark, root)
     target = f"{root.rstrip('/')}/version={(versions[-1] + 1) if versions else 1}"
     merged.write.mode("errorifexists").parquet(target)
+    mark_committed(spark, target, version=int(target.rsplit("=", 1)[1]))
     return spark.read.parquet(target)

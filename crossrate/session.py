@@ -90,15 +90,24 @@ def checkpointed(df, purpose: str = "stage"):
     return spark.read.parquet(path)
 
 
-def stored_table_exists(spark: SparkSession, path: str, fmt: str = "text") -> bool:
-    """Whether a finished dataset is stored at ``path``.
+def commit_marker(path: str) -> str:
+    """Where the commit marker of the dataset at ``path`` lives (a sibling folder)."""
+    return path.rstrip("/") + ".committed"
 
-    A dataset counts as stored when its ``_SUCCESS`` marker exists, which
-    Spark writes only after every task of the write committed.
+
+def mark_committed(spark: SparkSession, path: str, **fields) -> None:
+    """Record that the dataset at ``path`` was written completely.
+
+    Called only after the data write returned, so the marker's presence is
+    the commit point: readers ignore datasets without one.
     """
-    marker = path.rstrip("/") + "/_SUCCESS"
+    row = {"path": path, **{k: str(v) for k, v in fields.items()}}
+    spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(commit_marker(path))
+
+
+def read_commit_markers(spark: SparkSession, pattern: str):
+    """The commit markers matching a path pattern (``path`` plus recorded fields), or None."""
     try:
-        spark.read.format(fmt).load(marker).limit(0).collect()
-        return True
+        return spark.read.json(commit_marker(pattern))
     except AnalysisException:
-        return False
+        return None

@@ -149,3 +149,29 @@ def test_header_fields(spark, fixture_crawl):
     df = crawl(spark, [(1, f"{HOST}/reviews/1/5.html", 200, no_country)])
     got = extract.page_headers(extract.parse_review_pages(df, crawl_plan.kept_runs(df))).collect()
     assert got[0].movie_country == "-"
+
+
+def test_load_or_build_catalog_builds_once(spark, fixture_crawl, tmp_out):
+    path = f"{tmp_out}/catalog"
+    built = crawl_plan.load_or_build_catalog(spark, path, fixture_crawl)
+    assert sorted(r.movie_id for r in built.collect()) == ["101", "102"]
+    empty_crawl = fixture_crawl.limit(0)
+    again = crawl_plan.load_or_build_catalog(spark, path, empty_crawl)
+    assert sorted(r.movie_id for r in again.collect()) == ["101", "102"]
+
+
+def test_review_store_versions(spark, tmp_out):
+    from crossrate.plans import review_store
+
+    first = spark.createDataFrame([("1", "A", 1.0, 1, "u", "c", "B", 5.0, 0.0, 0, "x", "y"),
+                                   ("2", "A", 1.0, 1, "u", "c", "B", 6.0, 0.0, 0, "x", "y")], schemas.REVIEWS)
+    initial = f"{tmp_out}/initial"
+    first.write.parquet(initial)
+    root = f"{tmp_out}/store"
+    new = spark.createDataFrame([("2", "A", 1.0, 1, "v", "c", "B", 9.0, 0.0, 0, "x", "y")], schemas.REVIEWS)
+    review_store.refresh(spark, root, new, initial=initial)
+    again = spark.createDataFrame([("1", "A", 1.0, 1, "w", "c", "B", 1.0, 0.0, 0, "x", "y")], schemas.REVIEWS)
+    review_store.refresh(spark, root, again)
+    assert review_store.committed_versions(spark, root) == [1, 2]
+    current = sorted((r.movie_id, r.user_name) for r in review_store.read_current(spark, root).collect())
+    assert current == [("1", "w"), ("2", "v")]
