@@ -1,0 +1,41 @@
+"""Per-film state of a sequential crawl's usable page run (runs inside Spark tasks).
+
+Used with ``applyInPandasWithState``: for one (kind, page_key) group the
+state holds ``kept``, the length k of the usable run 1..k; the good pages
+beyond a gap (page number -> page id of the first 200 answer); and the urls
+already answered beyond k.  Attempts arrive in page_id order, so the first
+answered attempt of a url is its answer; a failed fetch (null status) does
+not answer it.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+
+RUN_STATE_SCHEMA = ("kept int, good_no array<int>, good_id array<bigint>, "
+                    "open_url array<string>, open_no array<int>")
+
+
+def track_runs(key, frames, state):
+    """Advance one film's usable page run with this batch's attempts; yield newly usable page ids."""
+    if state.exists:
+        kept, good_no, good_id, open_url, open_no = state.get
+    else:
+        kept, good_no, good_id, open_url, open_no = 0, [], [], [], []
+    good = {int(n): int(i) for n, i in zip(good_no or [], good_id or [])}
+    answered = {u: int(n) for u, n in zip(open_url or [], open_no or [])}
+    rows = pd.concat(list(frames)).sort_values("page_id")
+    for url, page_no, page_id, status in rows[["url", "page_no", "page_id", "status"]].itertuples(index=False):
+        page_no = int(page_no)
+        if pd.isna(status) or page_no <= kept or url in answered:
+            continue
+        answered[url] = page_no
+        if int(status) == 200 and page_no not in good:
+            good[page_no] = int(page_id)
+    usable = []
+    while kept + 1 in good:
+        kept += 1
+        usable.append(good.pop(kept))
+    answered = {u: n for u, n in answered.items() if n > kept}
+    state.update((kept, list(good), list(good.values()), list(answered), list(answered.values())))
+    yield pd.DataFrame({"page_id": pd.Series(usable, dtype="int64")})

@@ -40,6 +40,8 @@ def _answered_bodies(pages: DataFrame, kind: str) -> DataFrame:
     bodies = (classify_pages(pages, extra_columns=("html",))
               .filter((F.col("kind") == kind) & (F.col("status") == 200))
               .select("page_id", F.col("page_key").alias("movie_id"), "html"))
+    if bodies.isStreaming:
+        return bodies
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if bodies.rdd.getNumPartitions() < cores:
         bodies = bodies.repartition(cores)

@@ -1,60 +1,88 @@
 """Review extraction while the crawl is being stored.
 
-Pages arrive as a stream in page_id order.  Each micro-batch
-
-1. stores its attempts (page keys only, no bodies) and its 200-answered
-   review pages parsed once, as per-batch partials;
-2. recomputes the usable page runs over all attempts stored so far (a small
-   table of keys) -- a page becomes usable once every earlier page number
-   of its film has been answered 200, possibly in a later batch;
-3. emits the review facts of pages that became usable in this batch, from
-   the stored parsed pages, restricted to catalogued films.
-
-Usable pages never stop being usable (an answer is the first answered
-attempt, which later attempts cannot change), so the emitted facts only
-grow, and after the last page they equal the batch job's result.  Every
-write goes to the batch's own folder, so a replayed batch replaces its own
-output instead of duplicating it.
+Pages arrive as a stream in page_id order.  One streaming query has two
+branches over the same micro-batch:
+
+* **runs** -- the review attempts' keys (no bodies) grouped by film go
+  through ``applyInPandasWithState``.  Per film the state holds the length k
+  of its usable run, the good pages waiting beyond a gap and the urls already
+  answered beyond k; each batch emits the page ids that became usable (a
+  page counts once every earlier page number of its film was answered 200;
+  a failed fetch yields to a later answered attempt).
+* **parse** -- every 200-answered review page is parsed once, where it is
+  read (``mapInArrow``).
+
+The sink stores the batch's parsed pages (partitioned by page-id bucket),
+looks up the pages that became usable -- only in the buckets they fall in --
+and writes their review facts for catalogued films.  State lives in the
+query's checkpoint and every write goes to the batch's own folder, so a
+restart neither loses nor duplicates reviews; after the last page the facts
+equal the batch job's result.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crossrate import schemas
+from crossrate.functions import page_runs
 from crossrate.operators import extract, pages
 from crossrate.plans import crawl as crawl_plan
 from crossrate.streaming import batches
 
-ATTEMPT_SCHEMA = ("page_id long, url string, status int, fetched_at timestamp, kind string, "
-                  "page_key string, page_no int")
-PAGE_ID_SCHEMA = "page_id long"
+# The run-state function runs inside Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(page_runs)
+
+# Pages of the parsed-page store are grouped by page_id // PAGE_BUCKET, so a
+# lookup of recently usable pages reads only a few folders.
+PAGE_BUCKET = 100_000
 REVIEW_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.REVIEWS.fields)
 
 
-def _process(batch: DataFrame, batch_id: int, catalog: DataFrame, root: str) -> None:
-    spark = batch.sparkSession
-    batches.write_batch(pages.classify_pages(batch), root, "attempts", batch_id)
-    batches.write_batch(extract.parse_answered_review_pages(batch), root, "parsed", batch_id)
+def _usable_pages(stream: DataFrame) -> DataFrame:
+    attempts = (pages.classify_pages(stream).filter(F.col("kind") == "reviews")
+                .select("kind", "page_key", "page_no", "url", "page_id", "status"))
+    return (attempts.groupBy("kind", "page_key")
+            .applyInPandasWithState(page_runs.track_runs, "page_id long", page_runs.RUN_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout)
+            .withColumn("usable", F.lit(True)))
 
-    attempts = batches.read_batches(spark, root, "attempts", ATTEMPT_SCHEMA, before=batch_id + 1)
-    usable = pages.successful_page_runs(attempts).filter(F.col("kind") == "reviews").select("page_id")
-    earlier = batches.read_batches(spark, root, "emitted", PAGE_ID_SCHEMA, before=batch_id)
-    batches.write_batch(usable.join(earlier, "page_id", "left_anti"), root, "emitted", batch_id)
 
-    new_pages = spark.read.parquet(batches.batch_path(root, "emitted", batch_id))
-    parsed = (batches.read_batches(spark, root, "parsed", extract.REVIEW_PAGE_SCHEMA, before=batch_id + 1)
-              .join(new_pages, "page_id", "left_semi"))
-    facts = crawl_plan.accepted_reviews(crawl_plan.typed_catalogued_reviews(parsed, catalog))
-    batches.write_batch(facts, root, "reviews", batch_id)
+def _sink(batch: DataFrame, batch_id: int, catalog: DataFrame, root: str) -> None:
+    spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        parsed_now = (batch.filter(~F.col("usable")).drop("usable")
+                      .withColumn("bucket", F.floor(F.col("page_id") / F.lit(PAGE_BUCKET))))
+        parsed_now.write.mode("overwrite").partitionBy("bucket").parquet(
+            batches.batch_path(root, "parsed", batch_id))
+        usable = batch.filter(F.col("usable")).select("page_id")
+        buckets = [r.bucket for r in usable.select(F.floor(F.col("page_id") / F.lit(PAGE_BUCKET)).alias("bucket"))
+                   .distinct().collect()]
+        if buckets:
+            stored = (spark.read.schema(f"{extract.REVIEW_PAGE_SCHEMA}, batch long, bucket long")
+                      .parquet(f"{root.rstrip('/')}/parsed")
+                      .filter(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
+                      .drop("batch", "bucket"))
+            content = stored.join(usable, "page_id", "left_semi")
+        else:
+            content = parsed_now.limit(0).drop("bucket")
+        facts = crawl_plan.accepted_reviews(crawl_plan.typed_catalogued_reviews(content, catalog))
+        batches.write_batch(facts, root, "reviews", batch_id)
+    finally:
+        batch.unpersist()
 
 
 def start_review_extraction_stream(pages_stream: DataFrame, catalog: DataFrame, root: str,
                                    trigger: dict | None = None):
     """Start the extraction stream; state and output live under ``root``."""
-    writer = (pages_stream.writeStream
-              .foreachBatch(lambda batch, batch_id: _process(batch, batch_id, catalog, root))
+    parsed = extract.parse_answered_review_pages(pages_stream).withColumn("usable", F.lit(False))
+    both = parsed.unionByName(_usable_pages(pages_stream), allowMissingColumns=True)
+    writer = (both.writeStream
+              .foreachBatch(lambda batch, batch_id: _sink(batch, batch_id, catalog, root))
               .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 

@@ -1,0 +1,67 @@
+"""The streaming run state agrees with the page-run rule for any split into batches."""
+
+from __future__ import annotations
+
+import random
+
+import pandas as pd
+
+from crossrate.functions.page_runs import track_runs
+
+
+class FakeState:
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def brute_force_kept(attempts):
+    """Usable page ids by the rule: answer = first answered attempt of a url; pages 1..k answered 200."""
+    answers = {}
+    for page_id, url, page_no, status in sorted(attempts):
+        if status is not None and url not in answers:
+            answers[url] = (page_no, page_id, status)
+    good = {}
+    for page_no, page_id, status in answers.values():
+        if status == 200:
+            good[page_no] = min(good.get(page_no, page_id), page_id)
+    kept, k = [], 0
+    while k + 1 in good:
+        k += 1
+        kept.append(good[k])
+    return sorted(kept)
+
+
+def random_attempts(rng):
+    attempts, page_id = [], 0
+    for page_no in rng.sample(range(1, 9), rng.randint(1, 8)) + [rng.randint(1, 8) for _ in range(4)]:
+        page_id += rng.randint(1, 3)
+        host = rng.choice(["a", "b"]) if rng.random() < 0.2 else "a"
+        status = rng.choice([200, 200, 200, 404, 429, None])
+        attempts.append((page_id, f"https://{host}/es/reviews/{page_no}/7.html", page_no, status))
+    return attempts
+
+
+def test_state_matches_rule_over_random_batches():
+    rng = random.Random(3)
+    for _ in range(300):
+        attempts = random_attempts(rng)
+        state, emitted = FakeState(), []
+        cuts = sorted(rng.sample(range(1, len(attempts)), rng.randint(0, min(3, len(attempts) - 1))))
+        for lo, hi in zip([0] + cuts, cuts + [len(attempts)]):
+            chunk = pd.DataFrame(attempts[lo:hi], columns=["page_id", "url", "page_no", "status"])
+            chunk = chunk.sample(frac=1.0, random_state=rng.randint(0, 99))
+            for out in track_runs(("reviews", "7"), iter([chunk]), state):
+                emitted += out.page_id.tolist()
+        assert sorted(emitted) == brute_force_kept(attempts), attempts
+        assert len(emitted) == len(set(emitted))

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crossrate.operators import extract
+from crossrate.operators import pages as page_ops
 from crossrate.plans import crawl as crawl_plan
 from crossrate.plans import profiles as prof
 from crossrate.sources import tables
@@ -79,8 +81,11 @@ def test_review_extraction_stream_matches_batch(spark, odd_dir, tmp_out):
     assert_same_rows(spark_rows(got), spark_rows(want), "stream reviews")
     assert len(os.listdir(os.path.join(root, "reviews"))) == 5
 
-    # Replaying an early batch (as after a failure) rewrites its own output only.
+    # Replaying the first batch's sink (as after a failure) rewrites its own output only.
     first = spark.read.parquet(files[0])
-    stream_reviews._process(first, 0, catalog, root)
+    parsed = extract.parse_answered_review_pages(first).withColumn("usable", F.lit(False))
+    usable = (page_ops.successful_page_runs(page_ops.classify_pages(first)).filter(F.col("kind") == "reviews")
+              .select("page_id", F.lit(True).alias("usable")))
+    stream_reviews._sink(parsed.unionByName(usable, allowMissingColumns=True), 0, catalog, root)
     again = stream_reviews.extracted_reviews(spark, root)
     assert_same_rows(spark_rows(again), spark_rows(want), "after replay")
