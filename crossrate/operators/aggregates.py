@@ -174,3 +174,16 @@ def assemble_profiles(codes: DataFrame, stats: DataFrame, films: DataFrame) -> D
                     F.coalesce("avg_rating_given", F.lit(0.0)).alias("avg_rating_given"),
                     F.coalesce("avg_rating_received", F.lit(0.0)).alias("avg_rating_received"),
                     F.coalesce("films", F.lit(0).cast("long")).alias("films")))
+
+
+# The pair statistics as Spark SQL over a registered view ``encoded`` of
+# encoded review rows (see ``sources.tables.register_views``).
+PAIR_STATS_SPARK_SQL = """
+SELECT user_country, movie_country,
+       count(1) AS reviews,
+       count(user_rating) AS votes,
+       sum(user_rating) AS rating_sum,
+       avg(user_rating) AS avg_rating
+FROM encoded
+GROUP BY user_country, movie_country
+"""

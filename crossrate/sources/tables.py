@@ -39,3 +39,13 @@ def country_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "map_regions")
+
+
+def register_views(spark: SparkSession, **frames: DataFrame) -> None:
+    """Expose DataFrames to Spark SQL as temporary views named by the keywords.
+
+    Registering a name again replaces the view, so an encoded fact table can
+    take the place of the raw one under the same name.
+    """
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)

@@ -120,3 +120,15 @@ def test_approximate_film_counts_on_many_films(spark):
         (F.col("id") % 50_000).cast("string").alias("movie_id"), F.lit(5.0).alias("user_rating"))
     got = prof.approx_films_per_country(reviews, dim).collect()[0].films_approx
     assert abs(got - 50_000) <= 5_000
+
+
+def test_sql_over_registered_views_matches_dataframe_plan(spark, inputs):
+    reviews, dim = inputs
+    mapping = ctry.resolve_country_codes(ctry.country_names_observed(reviews), dim)
+    tables.register_views(spark, encoded=reviews)
+    tables.register_views(spark, encoded=ctry.encode_countries(reviews, mapping))
+    from crossrate.operators import aggregates as agg
+
+    via_sql = spark.sql(agg.PAIR_STATS_SPARK_SQL)
+    via_frames = prof.country_statistics(reviews, dim).stats
+    assert_same_rows(spark_rows(via_sql), spark_rows(via_frames), "sql views")
