@@ -81,34 +81,42 @@ def country_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_given(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score reviewers of each code give films of each code."""
     return agg.rating_given(_stats(spark, data_dir).stats)
 
 
 def rating_received(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score films of each code receive from reviewers of each code."""
     return agg.rating_received(_stats(spark, data_dir).stats)
 
 
 def votes_given(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of scores reviewers of each code give films of each code."""
     return agg.votes_given(_stats(spark, data_dir).stats)
 
 
 def votes_received(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of scores films of each code receive from reviewers of each code."""
     return agg.votes_received(_stats(spark, data_dir).stats)
 
 
 def avg_rating_given(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review-weighted mean score per reviewer code."""
     return agg.avg_rating_given(_stats(spark, data_dir).stats)
 
 
 def avg_rating_received(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review-weighted mean score per film code."""
     return agg.avg_rating_received(_stats(spark, data_dir).stats)
 
 
 def films_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct reviewed films per film code."""
     return _stats(spark, data_dir).films()
 
 
 def approx_films_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based number of distinct reviewed films per film code."""
     return prof.approx_films_per_country(tables.film_reviews(spark, data_dir), tables.country_names(spark, data_dir))
 
 
@@ -174,30 +182,37 @@ def extract_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card rating and vote count read as numbers."""
     return cleaning.parse_card_numbers(extract_movie_cards(spark, data_dir))
 
 
 def parse_header_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review-page average and vote count read as numbers."""
     return cleaning.parse_header_numbers(extract_page_headers(spark, data_dir))
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored title and release year of each film card."""
     return cleaning.clean_titles(extract_movie_cards(spark, data_dir))
 
 
 def split_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer city and country of each review item."""
     return cleaning.split_locations(extract_review_items(spark, data_dir))
 
 
 def parse_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review date of each item as epoch milliseconds at UTC midnight."""
     return cleaning.parse_review_dates(extract_review_items(spark, data_dir))
 
 
 def score_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Helpfulness percentage of each review item."""
     return cleaning.score_helpfulness(extract_review_items(spark, data_dir))
 
 
 def scrub_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review texts without line/paragraph separators and pipes."""
     return cleaning.scrub_review_text(extract_review_items(spark, data_dir))
 
 
