@@ -76,7 +76,15 @@ def successful_page_runs(classified: DataFrame) -> DataFrame:
     answer.  A page after a gap, a failed fetch or a non-200 answer is not
     kept even if it was answered 200 later in the run.
     """
-    good = good_pages(url_answers(classified))
+    return runs_from_good(good_pages(url_answers(classified)))
+
+
+def runs_from_good(good: DataFrame) -> DataFrame:
+    """The kept pages 1..k of each key, given its good pages.
+
+    ``good`` is read three times (the pages, their successors and the first
+    pages); materialise it first when it is expensive to recompute.
+    """
     runs = run_lengths(good)
     return (good.join(runs, list(KEYS), "inner")
             .filter(F.col("page_no") <= F.col("kept_pages"))

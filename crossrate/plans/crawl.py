@@ -31,8 +31,13 @@ class Split:
 
 
 def kept_runs(crawl: DataFrame) -> DataFrame:
-    """The usable page runs of a crawl (page keys only; bodies are not read)."""
-    return pages.successful_page_runs(pages.classify_pages(crawl))
+    """The usable page runs of a crawl (page keys only; bodies are not read).
+
+    The good pages (one row per page number answered 200) are materialised
+    once, so the key columns of the page table are scanned a single time.
+    """
+    good = checkpointed(pages.good_pages(pages.url_answers(pages.classify_pages(crawl))), "good-pages")
+    return pages.runs_from_good(good)
 
 
 def build_catalog(crawl: DataFrame, output: str | None = None) -> Split:
