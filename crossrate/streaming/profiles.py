@@ -1,44 +1,88 @@
 """Country profiles kept current while review rows arrive as a stream.
 
-Every micro-batch is reduced to its roll-up of pair partials and film keys
-(the same reduction the batch job uses) and stored as its own partial.
-Partials of disjoint batches add up, so the profiles over everything seen so
-far are the batch job's encoding and aggregation over the union of the
-stored partials: independent of batch boundaries, with late rows counted
-like any other (review dates play no part, so there is no watermark).
+Two streaming queries share the review stream, each with its state in
+Spark's state store:
+
+* **pairs** -- a streaming aggregate of rows, votes and score sums per raw
+  (user_country, movie_country) name pair.  Its complete result is small (a
+  few rows per pair of names) and is stored after every micro-batch as a
+  snapshot with a commit marker.
+* **films** -- ``dropDuplicates`` on (movie_country, movie_id): every film
+  key is stored once, in the batch where it first appears.
+
+The profiles over everything seen so far are the batch job's encoding and
+aggregation over the latest committed pair snapshot and all film keys, so
+they do not depend on batch boundaries; review dates play no part, so late
+rows count like any other and there is no watermark.  Checkpoints let both
+queries resume after a stop without losing or double counting rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crossrate import schemas
 from crossrate.plans import profiles as prof
+from crossrate.session import mark_committed, read_commit_markers
 from crossrate.streaming import batches
 
-ROLLUP_SCHEMA = ("user_country string, movie_country string, movie_id string, grouping long, "
-                 "reviews long, votes long, rating_sum double")
+PAIR_SCHEMA = "user_country string, movie_country string, reviews long, votes long, rating_sum double"
+FILM_SCHEMA = "movie_country string, movie_id string"
 
 
 def start_profile_stream(reviews_stream: DataFrame, root: str, trigger: dict | None = None):
-    """Start the stream that stores one roll-up partial per micro-batch under ``root``.
+    """Start the pair and film queries under ``root``; returns both queries."""
+    root = root.rstrip("/")
+    trigger = trigger or {"availableNow": True}
+
+    def store_pairs(batch: DataFrame, batch_id: int) -> None:
+        batches.write_batch(batch, root, "pairs", batch_id)
+        mark_committed(batch.sparkSession, batches.batch_path(root, "pairs", batch_id), batch=batch_id)
+
+    pairs = (reviews_stream.groupBy("user_country", "movie_country")
+             .agg(F.count(F.lit(1)).alias("reviews"), F.count("user_rating").alias("votes"),
+                  F.sum("user_rating").alias("rating_sum")))
+    pair_query = (pairs.writeStream.outputMode("complete").foreachBatch(store_pairs)
+                  .option("checkpointLocation", f"{root}/checkpoint-pairs").trigger(**trigger).start())
+    films = reviews_stream.select("movie_country", "movie_id").dropDuplicates(["movie_country", "movie_id"])
+    film_query = (films.writeStream.outputMode("append")
+                  .foreachBatch(lambda batch, batch_id: batches.write_batch(batch, root, "films", batch_id))
+                  .option("checkpointLocation", f"{root}/checkpoint-films").trigger(**trigger).start())
+    return StreamPair(pair_query, film_query)
+
+
+class StreamPair:
+    """The two queries of the profile stream, handled together."""
+
+    def __init__(self, *queries):
+        self.queries = queries
 
-    Progress is checkpointed in ``<root>/checkpoint``; restarting with the
-    same ``root`` resumes after the last committed batch.
-    """
-    def store(batch: DataFrame, batch_id: int) -> None:
-        rollup = prof.review_rollup(batch).select(*[c.split()[0] for c in ROLLUP_SCHEMA.split(", ")])
-        batches.write_batch(rollup, root, "rollup", batch_id)
+    def awaitTermination(self) -> None:
+        for query in self.queries:
+            query.awaitTermination()
 
-    writer = (reviews_stream.writeStream.foreachBatch(store)
-              .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
 
 
 def current_profiles(spark: SparkSession, root: str, countries: DataFrame) -> DataFrame:
-    """Profiles over every batch stored so far."""
-    rollup = batches.read_batches(spark, root, "rollup", ROLLUP_SCHEMA)
+    """Profiles over every review row the streams have committed so far."""
+    root = root.rstrip("/")
+    markers = read_commit_markers(spark, f"{root}/pairs/batch=*")
+    if markers is None or "batch" not in markers.columns:
+        pairs = spark.createDataFrame([], PAIR_SCHEMA)
+    else:
+        latest = markers.agg(F.max(F.col("batch").cast("long"))).first()[0]
+        pairs = spark.read.schema(PAIR_SCHEMA).parquet(batches.batch_path(root, "pairs", latest))
+    films = batches.read_batches(spark, root, "films", FILM_SCHEMA)
+    rollup = (pairs.select("user_country", "movie_country", F.lit(None).cast("string").alias("movie_id"),
+                           F.lit(prof.PAIR_SET).cast("long").alias("grouping"), "reviews", "votes", "rating_sum")
+              .unionByName(films.select(F.lit(None).cast("string").alias("user_country"), "movie_country",
+                                        "movie_id", F.lit(prof.FILM_SET).cast("long").alias("grouping"),
+                                        F.lit(0).cast("long").alias("reviews"), F.lit(0).cast("long").alias("votes"),
+                                        F.lit(None).cast("double").alias("rating_sum"))))
     return prof.statistics_from_rollup(rollup, countries).profiles()
 
 

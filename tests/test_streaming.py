@@ -58,7 +58,7 @@ def test_profiles_stream_with_restart(spark, odd_dir, tmp_out):
     got = stream_profiles.current_profiles(spark, root, dim)
     want = prof.build_country_profiles(tables.film_reviews(spark, odd_dir), dim)
     assert_same_rows(spark_rows(got), spark_rows(want), "stream profiles")
-    assert len(os.listdir(os.path.join(root, "rollup"))) == 4
+    assert len([d for d in os.listdir(os.path.join(root, "pairs")) if not d.endswith(".committed")]) == 4
 
 
 def test_review_extraction_stream_matches_batch(spark, odd_dir, tmp_out):
