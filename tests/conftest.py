@@ -27,7 +27,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="crossrate-tests-")
     session = build_session(
-        master="local[4]", app_name="crossrate-tests", shuffle_partitions=8,
+        master="local[*]", app_name="crossrate-tests", shuffle_partitions=8,
         extra_conf={"spark.checkpoint.dir": scratch, "spark.driver.memory": "4g"})
     yield session
     session.stop()
