@@ -396,3 +396,9 @@ def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_counterparts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer code, the three film codes it rates highest (at least five scores)."""
     return insights.top_counterparts(_stats(spark, data_dir).stats)
+
+
+def country_pair_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country pair, the mean score with its standard deviation and 95% interval half width."""
+    return insights.country_pair_significance(tables.film_reviews(spark, data_dir),
+                                              tables.country_names(spark, data_dir))

@@ -76,3 +76,32 @@ def top_counterparts(stats: DataFrame, k: int = 3, min_votes: int = 5) -> DataFr
     return (eligible.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select(F.col("user_country").alias("country"), "rank", F.col("movie_country").alias("counterpart"),
                     "avg_rating", "votes"))
+
+
+# Two-sided 95% quantile of the standard normal distribution.
+Z_95 = 1.959963984540054
+
+
+def country_pair_significance(reviews: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per (reviewer code, film code): mean score with its spread and 95% interval.
+
+    ``stddev`` is the sample standard deviation of the scores and
+    ``ci_half_width`` the normal-approximation half width of the mean's 95%
+    confidence interval; both are null with fewer than two scores.  The map
+    can grey out pairs whose interval is too wide to read.
+    """
+    reduced = reviews.groupBy("user_country", "movie_country").agg(
+        F.count("user_rating").alias("votes"), F.sum("user_rating").alias("score_sum"),
+        F.sum(F.col("user_rating") * F.col("user_rating")).alias("square_sum"))
+    encoded = _encode_reduced(reduced, countries)
+    summed = encoded.groupBy("user_country", "movie_country").agg(
+        F.sum("votes").cast("long").alias("votes"), F.sum("score_sum").alias("score_sum"),
+        F.sum("square_sum").alias("square_sum"))
+    n = F.col("votes")
+    variance = F.greatest((F.col("square_sum") - F.col("score_sum") * F.col("score_sum") / n) / (n - 1), F.lit(0.0))
+    stddev = F.when(n >= 2, F.sqrt(variance))
+    return summed.select(
+        "user_country", "movie_country", "votes",
+        F.when(n > 0, F.col("score_sum") / n).alias("avg_rating"),
+        stddev.alias("stddev"),
+        (F.lit(Z_95) * stddev / F.sqrt(n)).alias("ci_half_width"))

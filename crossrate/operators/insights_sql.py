@@ -34,3 +34,11 @@ ranked AS (
 SELECT user_country AS country, CAST(rank AS INTEGER) AS rank, movie_country AS counterpart, avg_rating, votes
 FROM ranked WHERE rank <= 3
 """
+
+COUNTRY_PAIR_SIGNIFICANCE_SQL = ENCODED_REVIEWS_CTE + """
+SELECT user_country, movie_country, count(user_rating) AS votes, avg(user_rating) AS avg_rating,
+       CASE WHEN count(user_rating) >= 2 THEN stddev_samp(user_rating) END AS stddev,
+       CASE WHEN count(user_rating) >= 2
+            THEN 1.959963984540054 * stddev_samp(user_rating) / sqrt(count(user_rating)) END AS ci_half_width
+FROM encoded GROUP BY user_country, movie_country
+"""

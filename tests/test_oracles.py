@@ -47,6 +47,7 @@ ORACLES = {
     "country_rating_bias": insights_sql.COUNTRY_RATING_BIAS_SQL,
     "reviews_per_year": insights_sql.REVIEWS_PER_YEAR_SQL,
     "top_counterparts": insights_sql.TOP_COUNTERPARTS_SQL,
+    "country_pair_significance": insights_sql.COUNTRY_PAIR_SIGNIFICANCE_SQL,
     "build_country_profiles": aggregates_sql.BUILD_COUNTRY_PROFILES_SQL,
     "streaming_country_profiles": aggregates_sql.BUILD_COUNTRY_PROFILES_SQL,
     "profiles_json_round_trip": aggregates_sql.BUILD_COUNTRY_PROFILES_SQL,
