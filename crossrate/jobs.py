@@ -56,10 +56,10 @@ def country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed names no dimension row contains, with their use counts."""
-    reviews = tables.film_reviews(spark, data_dir)
-    mapping = ctry.resolve_country_codes(ctry.country_names_observed(reviews), tables.country_names(spark, data_dir))
-    return ctry.unmatched_country_names(reviews, mapping)
+    """Observed names no dimension row contains, with their use counts (one pass over the facts)."""
+    usage = checkpointed(ctry.name_usage(tables.film_reviews(spark, data_dir)), "name-usage")
+    mapping = ctry.resolve_country_codes(usage.select("name"), tables.country_names(spark, data_dir))
+    return ctry.unmatched_country_names(usage, mapping)
 
 
 def ambiguous_country_names(spark: SparkSession, data_dir: str) -> DataFrame:

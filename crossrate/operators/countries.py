@@ -125,17 +125,27 @@ def encode_countries(reviews: DataFrame, mapping: DataFrame, columns: tuple[str,
     return encode_column(out, "user_country", mapping, broadcastable)
 
 
-def unmatched_country_names(reviews: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Names that resolve to ``''``, with how many rows use each in each role."""
+def name_usage(reviews: DataFrame) -> DataFrame:
+    """Per non-empty country name: rows using it as film country and as reviewer country.
+
+    One scan of the facts, aggregated partially before the shuffle; its
+    ``name`` column is exactly the observed name set.
+    """
+    roles = reviews.select(F.explode(F.array(
+        F.struct(F.col("movie_country").alias("name"), F.lit(1).alias("m"), F.lit(0).alias("u")),
+        F.struct(F.col("user_country").alias("name"), F.lit(0).alias("m"), F.lit(1).alias("u")))).alias("e"))
+    return (roles.select("e.*")
+            .filter(F.col("name").isNotNull() & (F.col("name") != ""))
+            .groupBy("name").agg(F.sum("m").cast("long").alias("movie_rows"),
+                                 F.sum("u").cast("long").alias("user_rows")))
+
+
+def unmatched_country_names(usage: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Names that resolve to ``''``, with how many rows use each in each role.
+
+    ``usage`` is the result of ``name_usage`` over the facts.
+    """
     unmatched = mapping.filter(F.col("code") == "").select("name")
-    usage = (reviews
-             .select(F.explode(F.array(
-                 F.struct(F.col("movie_country").alias("name"), F.lit(1).alias("m"), F.lit(0).alias("u")),
-                 F.struct(F.col("user_country").alias("name"), F.lit(0).alias("m"), F.lit(1).alias("u")))).alias("e"))
-             .select("e.*")
-             .filter(F.col("name").isNotNull() & (F.col("name") != ""))
-             .groupBy("name").agg(F.sum("m").cast("long").alias("movie_rows"),
-                                  F.sum("u").cast("long").alias("user_rows")))
     return unmatched.join(usage, "name", "left").select(
         "name",
         F.coalesce("movie_rows", F.lit(0).cast("long")).alias("movie_rows"),
