@@ -132,3 +132,28 @@ def test_sql_over_registered_views_matches_dataframe_plan(spark, inputs):
     via_sql = spark.sql(agg.PAIR_STATS_SPARK_SQL)
     via_frames = prof.country_statistics(reviews, dim).stats
     assert_same_rows(spark_rows(via_sql), spark_rows(via_frames), "sql views")
+
+
+def test_repeated_blocks_both_plans_agree(spark, odd):
+    from crossrate.operators import quality
+
+    reviews = tables.film_reviews(spark, odd)
+    fast = spark_rows(quality.repeated_review_blocks(reviews))
+    exact = spark_rows(quality.repeated_review_blocks(reviews, max_candidates=0))
+    assert_same_rows(fast, exact, "repeated blocks")
+    assert fast
+
+
+def test_repeated_blocks_null_positions_and_collisions(spark):
+    from crossrate import schemas
+    from crossrate.operators import quality
+
+    rows = [("1", "A", 1.0, 1, "u", None, "x", 5.0, 0.0, 0, "t", None),
+            ("1", "A", 1.0, 1, "u", "x", None, 5.0, 0.0, 0, "t", None),
+            ("1", "A", 1.0, 1, "u", "x", None, 5.0, 0.0, 0, "t", None),
+            ("2", "B", 1.0, 1, "u", None, None, None, 0.0, 0, None, None),
+            ("2", "B", 1.0, 1, "u", None, None, None, 0.0, 0, None, None),
+            ("3", "C", 1.0, 1, "u", "c", "d", 1.0, 0.0, 0, "t", "s")]
+    df = spark.createDataFrame(rows, schemas.REVIEWS)
+    got = sorted(tuple(r) for r in quality.repeated_review_blocks(df).collect())
+    assert got == [("1", 3, 2), ("2", 2, 1)]
