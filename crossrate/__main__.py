@@ -42,16 +42,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.data_dir:
         parser.error("give a job name from --list and a data folder")
 
+    from pyspark.sql import SparkSession
+
     from crossrate.session import build_session
 
     extra = dict(item.split("=", 1) for item in args.conf)
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(master=args.master, app_name=f"crossrate-{args.job}", extra_conf=extra)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").format(args.format).option("header", True).save(args.output)
     else:
         result.show(20, truncate=False)
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 

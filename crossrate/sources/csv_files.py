@@ -60,15 +60,17 @@ def write_reviews_csv(reviews: DataFrame, path: str, mode: str = "overwrite") ->
      .option("encoding", "UTF-8").csv(path))
 
 
-def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a pipe-separated review export into the typed review table.
 
     Columns are bound by their header names (any order); every field is
     read as text and cast to its declared type, so nothing is inferred.
-    Empty fields read as null.
+    Empty fields read as null.  Quoted fields may hold line breaks, which
+    makes each file one task; an export known to have none can pass
+    ``multi_line=False`` so that Spark splits large files.
     """
     raw = (spark.read.option("header", True).option("sep", "|").options(**_QUOTING)
-           .option("inferSchema", False).option("multiLine", True)
+           .option("inferSchema", False).option("multiLine", multi_line)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     types = {f.name: f.dataType for f in schemas.REVIEWS.fields}
