@@ -27,7 +27,8 @@ def classify_pages(pages: DataFrame, extra_columns: tuple[str, ...] = ()) -> Dat
 
     Keeps every attempt (failed ones and repeats).  The HTML column is only
     carried when listed in ``extra_columns``, so plans that do not parse
-    never read page bodies.
+    never read page bodies.  A page table without ``status`` counts every
+    page as answered 200; one without ``fetched_at`` leaves it null.
     """
     listing = F.col("url").rlike(LISTING_URL)
     review = F.col("url").rlike(REVIEW_URL)
@@ -36,7 +37,10 @@ def classify_pages(pages: DataFrame, extra_columns: tuple[str, ...] = ()) -> Dat
                 .when(review, F.regexp_extract("url", REVIEW_URL, 2)))
     page_no_text = (F.when(listing, F.regexp_extract("url", LISTING_URL, 2))
                     .when(review, F.regexp_extract("url", REVIEW_URL, 1)))
-    return (pages.select("page_id", "url", "status", "fetched_at",
+    status = F.col("status") if "status" in pages.columns else F.lit(200).alias("status")
+    fetched = (F.col("fetched_at") if "fetched_at" in pages.columns
+               else F.lit(None).cast("timestamp").alias("fetched_at"))
+    return (pages.select("page_id", "url", status, fetched,
                          kind.alias("kind"), page_key.alias("page_key"),
                          page_no_text.try_cast("int").alias("page_no"), *extra_columns)
             .filter(F.col("kind").isNotNull() & F.col("page_no").isNotNull()))

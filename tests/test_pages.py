@@ -175,3 +175,11 @@ def test_review_store_versions(spark, tmp_out):
     assert review_store.committed_versions(spark, root) == [1, 2]
     current = sorted((r.movie_id, r.user_name) for r in review_store.read_current(spark, root).collect())
     assert current == [("1", "w"), ("2", "v")]
+
+
+def test_page_table_without_status(spark):
+    rows = [(1, f"{HOST}/reviews/1/9.html", ""), (2, f"{HOST}/reviews/2/9.html", ""),
+            (3, f"{HOST}/reviews/4/9.html", "")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    runs = pages.successful_page_runs(pages.classify_pages(df)).collect()
+    assert sorted(r.page_no for r in runs) == [1, 2]
