@@ -402,3 +402,9 @@ def country_pair_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country pair, the mean score with its standard deviation and 95% interval half width."""
     return insights.country_pair_significance(tables.film_reviews(spark, data_dir),
                                               tables.country_names(spark, data_dir))
+
+
+def film_country_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film code and release year, the films reviewed and the mean score they received."""
+    return insights.film_country_trend(tables.film_reviews(spark, data_dir), tables.film_catalog(spark, data_dir),
+                                       tables.country_names(spark, data_dir))

@@ -105,3 +105,23 @@ def country_pair_significance(reviews: DataFrame, countries: DataFrame) -> DataF
         F.when(n > 0, F.col("score_sum") / n).alias("avg_rating"),
         stddev.alias("stddev"),
         (F.lit(Z_95) * stddev / F.sqrt(n)).alias("ci_half_width"))
+
+
+def film_country_trend(reviews: DataFrame, catalog: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per film code and release year: reviewed films, scores and mean score received.
+
+    Reviews are first reduced to one row per (raw film country, film); only
+    those rows meet the catalogue, whose year per film is the smallest listed
+    one (``year`` is null for films missing from the catalogue).  So the
+    join runs on films, never on review rows.
+    """
+    per_film = reviews.groupBy("movie_country", "movie_id").agg(
+        F.count("user_rating").alias("votes"), F.sum("user_rating").alias("rating_sum"))
+    years = catalog.groupBy("movie_id").agg(F.min("year").alias("year"))
+    if fits_broadcast(years):
+        years = F.broadcast(years)
+    dated = per_film.join(years, "movie_id", "left").withColumn("user_country", F.lit(None).cast("string"))
+    encoded = _encode_reduced(dated, countries)
+    return (encoded.groupBy(F.col("movie_country").alias("country"), "year")
+            .agg(F.count_distinct("movie_id").alias("films"), F.sum("votes").cast("long").alias("votes"),
+                 F.try_divide(F.sum("rating_sum"), F.sum("votes")).alias("avg_rating")))

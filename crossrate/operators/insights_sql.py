@@ -42,3 +42,11 @@ SELECT user_country, movie_country, count(user_rating) AS votes, avg(user_rating
             THEN 1.959963984540054 * stddev_samp(user_rating) / sqrt(count(user_rating)) END AS ci_half_width
 FROM encoded GROUP BY user_country, movie_country
 """
+
+FILM_COUNTRY_TREND_SQL = ENCODED_REVIEWS_CTE + """,
+years AS (SELECT movie_id, min(year) AS year FROM film_catalog GROUP BY movie_id)
+SELECT e.movie_country AS country, y.year, count(DISTINCT e.movie_id) AS films,
+       count(e.user_rating) AS votes, avg(e.user_rating) AS avg_rating
+FROM encoded e LEFT JOIN years y ON y.movie_id = e.movie_id
+GROUP BY 1, 2
+"""

@@ -48,6 +48,7 @@ ORACLES = {
     "reviews_per_year": insights_sql.REVIEWS_PER_YEAR_SQL,
     "top_counterparts": insights_sql.TOP_COUNTERPARTS_SQL,
     "country_pair_significance": insights_sql.COUNTRY_PAIR_SIGNIFICANCE_SQL,
+    "film_country_trend": insights_sql.FILM_COUNTRY_TREND_SQL,
     "build_country_profiles": aggregates_sql.BUILD_COUNTRY_PROFILES_SQL,
     "streaming_country_profiles": aggregates_sql.BUILD_COUNTRY_PROFILES_SQL,
     "profiles_json_round_trip": aggregates_sql.BUILD_COUNTRY_PROFILES_SQL,
