@@ -38,6 +38,7 @@ IMPLIED_END = {
     "th": frozenset(("td", "th", "tr")),
 }
 _SPACES = re.compile(r"[ \t\n\f\r]+")
+_NO_CLASSES: frozenset = frozenset()
 
 
 class Element:
@@ -49,7 +50,8 @@ class Element:
         self.children: list = []          # text and elements, in order
         self.kids: list[Element] = []     # child elements only
         self.parent = parent
-        self.class_set = frozenset((attrs.get("class") or "").split())
+        classes = attrs.get("class")
+        self.class_set = frozenset(classes.split()) if classes else _NO_CLASSES
         self.pos = 0                      # pre-order position in the document
         self.end = 0                      # position of the last descendant
 
@@ -66,9 +68,8 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         while len(self.stack) > 1 and tag in IMPLIED_END.get(self.stack[-1].tag, ()):
             self.stack.pop()
-        first: dict[str, str] = {}
-        for name, value in attrs:
-            first.setdefault(name, value if value is not None else "")
+        # The first of repeated attributes wins: later pairs are applied first.
+        first = {name: ("" if value is None else value) for name, value in reversed(attrs)}
         parent = self.stack[-1]
         node = Element(tag, first, parent)
         parent.children.append(node)
