@@ -44,10 +44,10 @@ def resolve_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review row with both country columns replaced by codes."""
     reviews = tables.film_reviews(spark, data_dir)
-    names = ctry.country_names_observed(reviews)
-    mapping = ctry.resolve_country_codes(names, tables.country_names(spark, data_dir))
-    return ctry.encode_countries(reviews, checkpointed(mapping),
-                                 columns=("movie_id", "movie_country", "user_country", "user_rating"))
+    usage = checkpointed(ctry.name_usage(reviews), "name-usage")
+    mapping = checkpointed(ctry.resolve_country_codes(usage.select("name"), tables.country_names(spark, data_dir)))
+    return ctry.encode_countries(reviews, mapping, columns=("movie_id", "movie_country", "user_country", "user_rating"),
+                                 usage=usage)
 
 
 def country_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,33 +96,69 @@ def country_codes(mapping: DataFrame) -> DataFrame:
     return mapping.select(F.col("code").alias("country")).distinct()
 
 
-def encode_column(df: DataFrame, column: str, mapping: DataFrame, broadcastable: bool) -> DataFrame:
-    """Replace one name column of ``df`` by its code (``''`` when unknown)."""
+# A name used by more than 1/HOT_NAME_DIVISOR of the rows in a role is hot.
+# At most HOT_NAME_DIVISOR names can be hot, so the hot set is always small
+# enough to broadcast.  Hot names are spread over SALTS join partitions.
+HOT_NAME_DIVISOR = 1000
+SALTS = 32
+
+
+def hot_names(usage: DataFrame, role: str) -> DataFrame:
+    """Names whose ``role`` count (``movie_rows`` or ``user_rows``) exceeds the hot share."""
+    total = usage.agg(F.sum(role)).first()[0] or 0
+    return usage.filter(F.col(role) > total / HOT_NAME_DIVISOR).select("name")
+
+
+def encode_column(df: DataFrame, column: str, mapping: DataFrame, broadcastable: bool,
+                  hot: DataFrame | None = None) -> DataFrame:
+    """Replace one name column of ``df`` by its code (``''`` when unknown).
+
+    With a broadcastable mapping the join is map-side.  Otherwise it
+    shuffles; names listed in ``hot`` are then salted: their rows take one
+    of ``SALTS`` salts from a hash of the row and their mapping row is
+    repeated once per salt, so no single name fills one join partition.
+    """
     name_col, code_col = f"_{column}_name", f"_{column}_code"
     lookup = mapping.select(F.col("name").alias(name_col), F.col("code").alias(code_col))
     if broadcastable:
-        lookup = F.broadcast(lookup)
-    joined = df.join(lookup, df[column] == lookup[name_col], "left")
+        joined = df.join(F.broadcast(lookup), df[column] == lookup[name_col], "left")
+    elif hot is None:
+        joined = df.join(lookup, df[column] == lookup[name_col], "left")
+    else:
+        flags = F.broadcast(hot.select(F.col("name").alias("_hot_name"), F.lit(True).alias("_hot")))
+        salted_lookup = (lookup.join(flags, lookup[name_col] == flags["_hot_name"], "left")
+                         .select(name_col, code_col,
+                                 F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1)))
+                                           .otherwise(F.array(F.lit(0)))).alias("_salt")))
+        row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SALTS)).cast("int")
+        salted = (df.join(flags, df[column] == flags["_hot_name"], "left")
+                  .withColumn("_row_salt", F.when(F.col("_hot"), row_salt).otherwise(F.lit(0)))
+                  .drop("_hot_name", "_hot"))
+        joined = salted.join(salted_lookup, (salted[column] == salted_lookup[name_col])
+                             & (salted["_row_salt"] == salted_lookup["_salt"]), "left")
     return joined.select(*[F.coalesce(code_col, F.lit("")).alias(c) if c == column else F.col(c)
                            for c in df.columns])
 
 
 def encode_countries(reviews: DataFrame, mapping: DataFrame, columns: tuple[str, ...] | None = None,
-                     broadcastable: bool | None = None) -> DataFrame:
+                     broadcastable: bool | None = None, usage: DataFrame | None = None) -> DataFrame:
     """Replace both country columns of every row by their codes.
 
     Null, empty and unmatched names become ``''``; the row count never
     changes.  ``columns`` picks the output columns (all input columns by
     default).  The mapping (one row per distinct name) is broadcast when its
-    measured size allows; otherwise both joins shuffle and AQE splits the
-    partitions of hot names.
+    measured size allows.  Otherwise both joins shuffle; given the names'
+    ``usage`` (see ``name_usage``), hot names are salted, else AQE splits
+    skewed partitions.
     """
     if broadcastable is None:
         broadcastable = fits_broadcast(mapping, MAX_BROADCAST_ROWS)
     if columns:
         reviews = reviews.select(*columns)
-    out = encode_column(reviews, "movie_country", mapping, broadcastable)
-    return encode_column(out, "user_country", mapping, broadcastable)
+    hot_movie = hot_names(usage, "movie_rows") if usage is not None and not broadcastable else None
+    hot_user = hot_names(usage, "user_rows") if usage is not None and not broadcastable else None
+    out = encode_column(reviews, "movie_country", mapping, broadcastable, hot_movie)
+    return encode_column(out, "user_country", mapping, broadcastable, hot_user)
 
 
 def name_usage(reviews: DataFrame) -> DataFrame:

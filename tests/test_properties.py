@@ -44,9 +44,12 @@ def test_weighted_means_and_vote_totals(spark, inputs):
 def test_encoding_keeps_every_row(spark, inputs):
     reviews, dim = inputs
     mapping = ctry.resolve_country_codes(ctry.country_names_observed(reviews), dim)
-    for broadcastable in (True, False):
-        encoded = ctry.encode_countries(reviews, mapping, broadcastable=broadcastable)
-        assert encoded.count() == reviews.count()
+    usage = ctry.name_usage(reviews)
+    baseline = spark_rows(ctry.encode_countries(reviews, mapping, broadcastable=True))
+    assert len(baseline) == reviews.count()
+    for variant in (dict(broadcastable=False), dict(broadcastable=False, usage=usage)):
+        assert_same_rows(spark_rows(ctry.encode_countries(reviews, mapping, **variant)), baseline, str(variant))
+    assert ctry.hot_names(usage, "user_rows").count() >= 1
 
 
 def test_accepted_plus_rejected_is_everything(spark, odd):
