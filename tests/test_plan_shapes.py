@@ -53,3 +53,12 @@ def test_catalogue_joins_pages_not_review_rows(spark, odd):
     generate = next(i for i, line in enumerate(lines) if "Generate inline(items" in line)
     join = next(i for i, line in enumerate(lines) if "Join [movie_id" in line)
     assert generate < join  # the join sits below the explode of items, i.e. on page rows
+
+
+def test_hot_names_are_salted_without_a_broadcast_mapping(spark, odd):
+    reviews = tables.film_reviews(spark, odd)
+    usage = ctry.name_usage(reviews)
+    mapping = ctry.resolve_country_codes(usage.select("name"), tables.country_names(spark, odd))
+    plan = plan_text(ctry.encode_countries(reviews, mapping, broadcastable=False, usage=usage))
+    assert "_row_salt" in plan and "_salt" in plan
+    assert "xxhash64" in plan
