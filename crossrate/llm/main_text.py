@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossrate.llm.bitmaps import bitmap_parts, flagged
-from crossrate.llm.texts import WordHashes, chunks, window_hashes
+from crossrate.llm.texts import chunks, string_hash, window_hashes, word_hashes
 from crossrate.session import checkpointed
 
 RUN_WORDS = 8
@@ -105,9 +105,9 @@ def _unmarked(found: list[tuple[int, str]]) -> bool:
     return all(kind != ARTICLE for kind, _ in found)
 
 
-def _suffixes(hashes: WordHashes, found: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
+def _suffixes(found: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
     """The words outside articles: a hash of the first words of every suffix, and which words are unmarked text."""
-    stream = [(hashes.of(text), kind == OPEN) for kind, text in found if kind != ARTICLE]
+    stream = [(word_hashes(text), kind == OPEN) for kind, text in found if kind != ARTICLE]
     if not stream:
         return np.zeros(0, np.uint64), np.zeros(0, bool)
     words = np.concatenate([w for w, _ in stream])
@@ -117,17 +117,16 @@ def _suffixes(hashes: WordHashes, found: list[tuple[int, str]]) -> tuple[np.ndar
 def _suffix_table(pages: DataFrame) -> DataFrame:
     """Suffixes of all pages: host, hash of the first words, page, start, and whether an unmarked page asks for it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for part, texts in chunks(batch, "html"):
                 rows = []
                 for page, url, text in zip(part.column("page").to_pylist(), part.column("url").to_pylist(), texts):
                     found = blocks(text)
-                    keys, is_open = _suffixes(hashes, found)
+                    keys, is_open = _suffixes(found)
                     if len(keys):
-                        host = hashes[(HOST.match(url or "") or [None, ""])[1].lower()]
+                        host = string_hash((HOST.match(url or "") or [None, ""])[1].lower())
                         # equal pages count as one, however often they were fetched
-                        content = hashes["\n".join(t for _, t in found)]
+                        content = string_hash("\n".join(t for _, t in found))
                         asks = is_open[:len(keys)] & _unmarked(found)
                         rows.append([np.full(len(keys), host, np.uint64).view(np.int64), keys.view(np.int64),
                                      np.full(len(keys), content, np.uint64).view(np.int64), np.full(len(keys), page),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from crossrate.llm.bitmaps import bitmap_array, bitmap_parts, contains
 from crossrate.llm.components import components
-from crossrate.llm.texts import WordHashes, chunks, mixed, window_hashes
+from crossrate.llm.texts import chunks, mixed, window_hashes, word_hashes
 from crossrate.session import checkpointed
 
 SHINGLE_WORDS = 5
@@ -100,10 +100,9 @@ def _text_key(words: np.ndarray) -> int:
 
 def _sketched(documents: DataFrame, carry: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for part, texts in chunks(batch):
-                words = [hashes.of(text) for text in texts]
+                words = [word_hashes(text) for text in texts]
                 sketches = pa.array([order_sketches(labelled_kmers(w)) for w in words], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [*map(part.column, ["doc_id", *carry]), pa.array([_text_key(w) for w in words], pa.int64()), sketches],
@@ -119,10 +118,10 @@ def _kmer_table(documents: DataFrame, keys: DataFrame) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(bitmap_array(bitmap_parts(keys, "key")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, done = WordHashes(), set()
+        done: set[int] = set()
         for batch in batches:
             for _, texts in chunks(batch):
-                words = [hashes.of(text) for text in texts]
+                words = [word_hashes(text) for text in texts]
                 own = np.array([_text_key(w) for w in words], np.int64)
                 found = {}
                 for i in np.flatnonzero(contains(shared.value, own)):

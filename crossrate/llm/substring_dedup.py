@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossrate.llm.bitmaps import SLOTS, bitmap_array, bitmap_parts, contains, flagged
-from crossrate.llm.texts import WORD, WordHashes, chunks, mixed, window_hashes
+from crossrate.llm.texts import chunks, mixed, window_hashes, word_hashes
 from crossrate.session import checkpointed
 
 WINDOW_WORDS = 50
@@ -53,10 +53,9 @@ def _text_key(words: np.ndarray) -> int:
 def _scanned(documents: DataFrame) -> DataFrame:
     """Per document its id, a hash of its words, and the sketch cells of its windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for part, texts in chunks(batch):
-                words = [hashes.of(text) for text in texts]
+                words = [word_hashes(text) for text in texts]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([_text_key(w) for w in words], pa.int64()),
                      pa.array([np.unique(representatives(w) % SLOTS).astype(np.int32) for w in words], pa.list_(pa.int32()))],
@@ -74,12 +73,11 @@ def _suspects(documents: DataFrame, bits: np.ndarray) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for part, texts in chunks(batch):
                 found = []
                 for doc_id, text in zip(part.column("id").to_pylist(), texts):
-                    words = hashes.of(text)
+                    words = word_hashes(text)
                     starts = np.flatnonzero(contains(shared.value, representatives(words)))
                     if len(starts):
                         window = window_hashes(words, WINDOW_WORDS)[starts]
@@ -97,15 +95,14 @@ def _suspects(documents: DataFrame, bits: np.ndarray) -> DataFrame:
 def _without(documents: DataFrame) -> DataFrame:
     """Take the words covered by the windows that begin at ``starts`` out of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for part, texts in chunks(batch):
                 counts, removed, kept = [], [], []
                 for text, whole, places in zip(texts, part.column("copy_keys"), part.column("places")):
-                    words = WORD.findall(text)
+                    words = text.encode("utf-8", "surrogatepass").split()  # bytes split at the six ASCII spaces only
                     cover = np.zeros(len(words) + 1, np.int64)
                     if whole.is_valid or places.is_valid:
-                        key = _text_key(hashes.of(text))
+                        key = _text_key(word_hashes(text))
                         if whole.is_valid and key in whole.as_py() and len(words) >= WINDOW_WORDS:
                             cover[0] = 1
                         elif places.is_valid:
@@ -116,9 +113,9 @@ def _without(documents: DataFrame) -> DataFrame:
                     covered = np.cumsum(cover[:-1]) > 0
                     counts.append(len(words))
                     removed.append(int(covered.sum()))
-                    kept.append(" ".join([w for w, c in zip(words, covered) if not c] if removed[-1] else words))
+                    kept.append(b" ".join([w for w, c in zip(words, covered) if not c] if removed[-1] else words))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                     names=["doc_id", "n_words", "n_removed", "kept_text"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()

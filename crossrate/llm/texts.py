@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,18 +52,39 @@ def chunks(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.Recor
         yield batch.slice(start, len(texts)), texts
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, computed once per distinct word and worker."""
+def string_hash(text: str) -> int:
+    """A 64-bit hash of one string."""
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"))
 
-    def __missing__(self, word: str) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return value
 
-    def of(self, text: str) -> np.ndarray:
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
-        words = WORD.findall(text)
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+_SPACE = np.zeros(256, bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_BASE = 0x9E3779B97F4A7C15
+_BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
+
+
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2**bits powers of the base and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.append(np.ones(1, np.uint64), np.full((1 << bits) - 1, b, np.uint64)))
+                 for b in (_BASE, pow(_BASE, -1, 2**64)))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of every word.
+
+    Sums of byte values times powers of a base run over the whole text; the
+    difference between the ends of a word, shifted back to its start, is its hash.
+    """
+    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    inside = np.zeros(len(raw) + 2, np.int8)
+    inside[1:-1] = ~_SPACE[raw]
+    edges = np.flatnonzero(np.diff(inside))
+    starts, ends = edges[::2], edges[1::2]
+    power, inverse = _powers(max(16, len(raw).bit_length()))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[raw] * power[:len(raw)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
