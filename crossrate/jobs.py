@@ -366,7 +366,7 @@ def streaming_country_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles kept current by a stream over the review rows; the state after all rows arrived."""
     root = scratch_dir(spark, "profile-stream")
     query = stream_profiles.start_profile_stream(
-        stream_profiles.review_stream(spark, data_dir, "film_reviews.parquet"), root)
+        stream_profiles.review_stream(spark, *tables.stream_source(spark, data_dir, "film_reviews")), root)
     query.awaitTermination()
     return stream_profiles.current_profiles(spark, root, tables.country_names(spark, data_dir))
 
@@ -375,7 +375,7 @@ def streaming_review_extraction(spark: SparkSession, data_dir: str) -> DataFrame
     """Review facts extracted by a stream over the crawl pages; all emitted rows after the last page."""
     root = scratch_dir(spark, "review-stream")
     query = stream_reviews.start_review_extraction_stream(
-        stream_reviews.page_stream(spark, data_dir, "crawl_pages.parquet"),
+        stream_reviews.page_stream(spark, *tables.stream_source(spark, data_dir, "crawl_pages")),
         tables.film_catalog(spark, data_dir), root)
     query.awaitTermination()
     return stream_reviews.extracted_reviews(spark, root)

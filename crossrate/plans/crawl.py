@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from crossrate import schemas
 from crossrate.operators import cleaning, extract, pages
 from crossrate.operators.sizing import fits_broadcast
-from crossrate.session import checkpointed, mark_committed, read_commit_markers
+from crossrate.session import checkpointed, commit_marker, mark_committed
 from crossrate.sources import csv_files
+from crossrate.sources.tables import path_kind
 
 
 @dataclass
@@ -110,22 +111,14 @@ def build_reviews(crawl: DataFrame, catalog: DataFrame, output: str | None = Non
 def stored_table(spark: SparkSession, path: str, reader) -> DataFrame | None:
     """The table stored at ``path`` read with ``reader``, or None when there is none.
 
-    A table counts as stored when its write left a commit marker, or, for a
-    table written by other means, when it can be read and has rows.  A
-    folder left behind by an interrupted write has neither.
+    A table counts as stored when it was written completely, with or without
+    rows: it has a commit marker or Spark's own ``_SUCCESS`` file, or is a
+    single file.  A folder left behind by an interrupted write has neither.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        df = reader(spark, path)
-        df.schema
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    if read_commit_markers(spark, path) is not None or df.limit(1).count() > 0:
-        return df
-    return None
+    kind = path_kind(spark, path)
+    complete = kind == "file" or kind == "folder" and (
+        path_kind(spark, f"{path.rstrip('/')}/_SUCCESS") or path_kind(spark, commit_marker(path)))
+    return reader(spark, path) if complete else None
 
 
 def load_or_build_catalog(spark: SparkSession, path: str, crawl: DataFrame, reader=None, writer=None) -> DataFrame:

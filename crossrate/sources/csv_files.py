@@ -31,19 +31,22 @@ REVIEW_EXPORT_FIELDS = [("id", "movie_id"), ("movieCountry", "movie_country"), (
                         ("userCountry", "user_country"), ("userRating", "user_rating"), ("votes", "votes")]
 
 _QUOTING = {"quote": '"', "escape": '"'}
+# In the catalogue an empty field is an empty text; a missing value is written as \\N.
+_CATALOG_VALUES = {"nullValue": "\\N", "emptyValue": ""}
 
 
 def write_catalog_csv(catalog: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store the catalogue as quoted comma-separated text with a header."""
     (catalog.select(*[F.col(col).alias(field) for field, col in CATALOG_FILE_COLUMNS])
-     .write.mode(mode).option("header", True).option("quoteAll", True).options(**_QUOTING)
+     .write.mode(mode).option("header", True).option("quoteAll", True).options(**_QUOTING, **_CATALOG_VALUES)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored catalogue: skip the header, bind the five fields by position."""
     raw = (spark.read.schema(CATALOG_FILE_SCHEMA).option("header", True).option("enforceSchema", True)
-           .options(**_QUOTING).option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
+           .options(**_QUOTING, **_CATALOG_VALUES).option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
     return raw.select(*[F.col(field).alias(col) for field, col in CATALOG_FILE_COLUMNS]).select(
         *schemas.CATALOG_COLUMNS)
 

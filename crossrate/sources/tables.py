@@ -41,6 +41,25 @@ def map_regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "map_regions")
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file`` or None for a path that does not exist, on any storage Spark reads."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(hadoop_path):
+        return None
+    return "folder" if storage.getFileStatus(hadoop_path).isDirectory() else "file"
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Where a stream finds the files of a stored table: a folder and the pattern of their names.
+
+    A table stored as a folder is streamed from that folder.  Spark does not
+    stream from a single file, so such a table is picked out by its name.
+    """
+    path = table_path(folder, name)
+    return (path, "*.parquet") if path_kind(spark, path) == "folder" else (folder, f"{name}.parquet")
+
+
 def register_views(spark: SparkSession, **frames: DataFrame) -> None:
     """Expose DataFrames to Spark SQL as temporary views named by the keywords.
 

@@ -41,7 +41,8 @@ def test_reviews_export_binds_by_header_name(spark, tmp_out):
 
 
 def test_catalog_round_trip(spark, tmp_out):
-    rows = [("1", 'Say "hi". & bye', 2004, 7.4, 12345), ("1", "Ñu" * 500, 1999, 5.0, 0), ("", "x\\", 2000, 1.0, 1)]
+    rows = [("1", 'Say "hi". & bye', 2004, 7.4, 12345), ("1", "Ñu" * 500, 1999, 5.0, 0), ("", "x\\", 2000, 1.0, 1),
+            ("7", "  padded title ", 2001, 2.0, 2), ("8", "", 2002, 3.0, 3)]
     df = spark.createDataFrame(rows, schemas.CATALOG)
     path = os.path.join(tmp_out, "catalog")
     csv_files.write_catalog_csv(df, path)
@@ -49,9 +50,7 @@ def test_catalog_round_trip(spark, tmp_out):
                    for f in sorted(os.listdir(path)) if f.startswith("part-"))
     assert text.startswith('"movieId","name","rating","votes","year"')
     back = csv_files.read_catalog_csv(spark, path)
-    expected = [(None if r[0] == "" else r[0], *r[1:]) for r in rows]
-    got = [(None if r[0] == "" else r[0], *r[1:]) for r in spark_rows(back)]
-    assert_same_rows(got, expected, "catalog")
+    assert_same_rows(spark_rows(back), rows, "catalog")
 
 
 def test_countries_file(spark, tmp_out):
