@@ -9,8 +9,8 @@ the tasks' sketches are added up, and cells counted twice or more are sent out
 as a bitmap.  The counts can only be too high, so no repeated window is
 missed.  A second pass groups exactly those windows that may be repeated.
 
-Documents that equal an earlier one word for word are settled by one hash and
-do not enter the sketch.
+Documents that equal an earlier one word for word are settled by one hash;
+they enter neither the sketch nor, but for a few, the second pass.
 """
 
 from __future__ import annotations
@@ -140,7 +140,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     sketched = scan.join(firsts.select("key", "first"), "key", "left").filter("first IS NULL OR id = first")
     repeated = (sketched.select("id", F.explode("cells").alias("cell")).groupBy("cell")
                 .agg(F.count(F.lit(1)).alias("estimate")).filter("estimate > 1"))
-    suspects = checkpointed(_suspects(source.select("id", "text"), bitmap_array(bitmap_parts(repeated, "cell"))), "windows")
+    # Later copies lose their whole text anyway, and their first document stands for their windows.
+    first_texts = flagged(source.withColumn("_hash", F.xxhash64("id")), "_hash",
+                          bitmap_parts(sketched.select(F.xxhash64("id").alias("hash")), "hash"), "_first").filter("_first")
+    suspects = checkpointed(
+        _suspects(first_texts.select("id", "text"), bitmap_array(bitmap_parts(repeated, "cell"))), "windows")
     earliest = checkpointed(
         suspects.groupBy("window", "more").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .filter("first < last").select("window", "more", "first"), "windows")
