@@ -2,11 +2,12 @@
 
 The standard library's ``html.parser`` tokenises a page; a small tree
 builder applies the HTML parsing rules the extraction depends on: void
-elements never have children, ``script`` and ``style`` hold text rather than
-elements, a self-closing slash on an ordinary element is ignored, unmatched
-end tags are dropped, and ``p``, ``li``, ``dt``, ``dd`` (and table cells)
-close implicitly.  Only the fields of film cards, review-page headers and
-review items are read; everything here is called per Arrow batch from
+elements never have children, ``script``, ``style``, ``title`` and
+``textarea`` hold text rather than elements, a self-closing slash on an
+ordinary element is ignored, an end tag closes nothing beyond the block it
+stands in, and ``p``, ``li``, ``dt``, ``dd``, links and table cells close
+implicitly.  Only the fields of film cards, review-page headers and review
+items are read; everything here is called per Arrow batch from
 ``mapInArrow`` and returns plain Python rows.
 
 Text of an element: descendant text with entities decoded, script and style
@@ -18,24 +19,47 @@ from __future__ import annotations
 
 import bisect
 import re
+from collections import Counter
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split())
 RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
-# Start tags that implicitly close an open element of the given name.
+# Elements that hold text and character references, but no elements.
+ESCAPABLE_TEXT_ELEMENTS = frozenset(("title", "textarea"))
+# Newer tokenizers treat these elements rightly by themselves.
+_TOKENIZER_KNOWS_ESCAPABLE_TEXT = hasattr(HTMLParser, "RCDATA_CONTENT_ELEMENTS")
+# Start tags that end an open paragraph.
 _P_CLOSERS = frozenset(
-    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split())
-IMPLIED_END = {
-    "p": _P_CLOSERS,
-    "li": frozenset(("li",)),
-    "dt": frozenset(("dt", "dd")),
-    "dd": frozenset(("dt", "dd")),
-    "option": frozenset(("option", "optgroup")),
-    "tr": frozenset(("tr",)),
-    "td": frozenset(("td", "th", "tr")),
-    "th": frozenset(("td", "th", "tr")),
+    "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section table ul".split())
+# Blocks and other structural elements; the end tag of an inline element has no effect beyond them.
+_BLOCKS = _P_CLOSERS | frozenset(
+    "applet body button caption center colgroup frameset head html iframe marquee noscript object script select "
+    "style summary tbody td template textarea tfoot th thead title tr".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# Elements whose content no end tag outside them can close.
+_SCOPES = frozenset("applet caption html marquee object table td template th".split())
+_TABLE = frozenset(("table", "template"))
+_P_SCOPES = _SCOPES | {"button"}
+_ITEM_WALLS = _BLOCKS - {"address", "div", "p"}
+# Start tag -> the open elements it closes, and the elements that shield those.
+CLOSED_BY_START = {
+    "li": (("li",), _ITEM_WALLS),
+    "dt": (("dt", "dd"), _ITEM_WALLS),
+    "dd": (("dt", "dd"), _ITEM_WALLS),
+    "option": (("option",), _BLOCKS),
+    "optgroup": (("option", "optgroup"), _BLOCKS),
+    "tr": (("tr",), _TABLE),
+    "td": (("td", "th"), _TABLE),
+    "th": (("td", "th"), _TABLE),
+}
+# End tag -> the elements that shield an open element from it, where these are not the usual ones.
+END_TAG_WALLS = {
+    "li": _SCOPES | {"ol", "ul"},
+    "p": _P_SCOPES,
+    **dict.fromkeys(("table", "thead", "tbody", "tfoot", "tr", "td", "th"), _TABLE),
 }
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 _NO_CLASSES: frozenset = frozenset()
@@ -55,19 +79,47 @@ class Element:
         self.pos = 0                      # pre-order position in the document
         self.end = 0                      # position of the last descendant
 
-    def elements(self) -> list["Element"]:
-        return self.kids
-
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.open_tags = Counter()        # spares a walk up the stack for tags that are not open
+
+    def _close(self, tags, walls) -> None:
+        """Close the innermost open element of ``tags`` and all within it, unless a wall stands between."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
+        for i in range(len(self.stack) - 1, 0, -1):
+            tag = self.stack[i].tag
+            if tag in tags:
+                self.open_tags.subtract(node.tag for node in self.stack[i:])
+                del self.stack[i:]
+                return
+            if tag in walls:
+                return
+
+    def _close_formatting(self, tag) -> None:
+        """Close an inline element; blocks that were opened inside it stay open."""
+        self._close((tag,), _BLOCKS)
+        if not self.open_tags[tag]:
+            return
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == tag:
+                del self.stack[i]
+                self.open_tags[tag] -= 1
+                return
+            if self.stack[i].tag in _SCOPES:
+                return
 
     def handle_starttag(self, tag, attrs):
-        while len(self.stack) > 1 and tag in IMPLIED_END.get(self.stack[-1].tag, ()):
-            self.stack.pop()
+        if tag in CLOSED_BY_START:
+            self._close(*CLOSED_BY_START[tag])
+        elif tag == "a":
+            self._close_formatting(tag)
+        if tag in _P_CLOSERS:
+            self._close(("p",), _P_SCOPES)
         # The first of repeated attributes wins: later pairs are applied first.
         first = {name: ("" if value is None else value) for name, value in reversed(attrs)}
         parent = self.stack[-1]
@@ -76,19 +128,22 @@ class _TreeBuilder(HTMLParser):
         parent.kids.append(node)
         if tag not in VOID_ELEMENTS:
             self.stack.append(node)
+            self.open_tags[tag] += 1
+        if tag in ESCAPABLE_TEXT_ELEMENTS and not _TOKENIZER_KNOWS_ESCAPABLE_TEXT:
+            self.set_cdata_mode(tag)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag in VOID_ELEMENTS:
-            return
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        if tag in _FORMATTING:
+            self._close_formatting(tag)
+        elif tag not in VOID_ELEMENTS:
+            self._close((tag,), END_TAG_WALLS.get(tag, _SCOPES if tag in _BLOCKS else _BLOCKS))
 
     def handle_data(self, data):
+        if self.stack[-1].tag in ESCAPABLE_TEXT_ELEMENTS and not _TOKENIZER_KNOWS_ESCAPABLE_TEXT:
+            data = unescape(data)
         self.stack[-1].children.append(data)
 
 
@@ -110,8 +165,9 @@ class Document:
 
     def __init__(self, html: str | None):
         self.root = parse_html(html)
-        self.by_class: dict[str, list[Element]] = {}
-        self.by_tag: dict[str, list[Element]] = {}
+        # Each index entry holds the positions of its elements and the elements themselves.
+        self.by_class: dict[str, tuple[list[int], list[Element]]] = {}
+        self.by_tag: dict[str, tuple[list[int], list[Element]]] = {}
         self.first_by_id: dict[str, Element] = {}
         counter = 0
         stack = [(self.root, False)]
@@ -123,9 +179,11 @@ class Document:
             node.pos = counter
             counter += 1
             if node is not self.root:
-                for name in node.class_set:
-                    self.by_class.setdefault(name, []).append(node)
-                self.by_tag.setdefault(node.tag, []).append(node)
+                for index, names in ((self.by_class, node.class_set), (self.by_tag, (node.tag,))):
+                    for name in names:
+                        positions, nodes = index.setdefault(name, ([], []))
+                        positions.append(node.pos)
+                        nodes.append(node)
                 ident = node.attrs.get("id")
                 if ident is not None and ident not in self.first_by_id:
                     self.first_by_id[ident] = node
@@ -133,10 +191,8 @@ class Document:
             stack.extend((kid, False) for kid in reversed(node.kids))
 
     @staticmethod
-    def _within(candidates: list[Element], roots) -> list[Element]:
-        if not candidates or not roots:
-            return []
-        positions = [c.pos for c in candidates]
+    def _within(indexed: tuple[list[int], list[Element]], roots) -> list[Element]:
+        positions, candidates = indexed
         picked: dict[int, Element] = {}
         for root in roots:
             lo = bisect.bisect_right(positions, root.pos)
@@ -147,10 +203,10 @@ class Document:
 
     def with_class(self, name: str, roots=None) -> list[Element]:
         """Descendants of any of ``roots`` (the whole page by default) having class ``name``."""
-        return self._within(self.by_class.get(name, []), [self.root] if roots is None else roots)
+        return self._within(self.by_class.get(name, ([], [])),[self.root] if roots is None else roots)
 
     def with_tag(self, tag: str, roots=None) -> list[Element]:
-        return self._within(self.by_tag.get(tag, []), [self.root] if roots is None else roots)
+        return self._within(self.by_tag.get(tag, ([], [])),[self.root] if roots is None else roots)
 
 
 def raw_text(node: Element, skip: frozenset = frozenset()) -> str:

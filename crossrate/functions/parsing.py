@@ -91,7 +91,7 @@ def review_date_ms(col: Column) -> Column:
     year = F.regexp_extract(col, REVIEW_DATE_PATTERN, 3).try_cast("int")
     position = F.array_position(F.array(*[F.lit(m) for m in SPANISH_MONTHS + ENGLISH_MONTHS]), month_name)
     month = ((position - 1) % 12 + 1).cast("int")
-    valid = ok & (position > 0) & (day >= 1) & (day <= 31) & (year >= 1)
+    valid = ok & (position > 0) & (day >= 1) & (day <= 31)
     first = F.make_date(F.when(valid, year), F.when(valid, month), F.lit(1))
     date = F.least(F.date_add(first, day - 1), F.last_day(first))
     return F.when(valid, F.unix_date(date).cast("long") * F.lit(MS_PER_DAY))

@@ -24,8 +24,14 @@ from crossrate.streaming import profiles as stream_profiles
 from crossrate.streaming import reviews as stream_reviews
 
 
-def _stats(spark: SparkSession, data_dir: str) -> prof.CountryStatistics:
-    return prof.country_statistics(tables.film_reviews(spark, data_dir), tables.country_names(spark, data_dir))
+def _stats(spark: SparkSession, data_dir: str,
+           groupings: tuple[int, ...] = (prof.PAIR_SET, prof.FILM_SET)) -> prof.CountryStatistics:
+    return prof.country_statistics(tables.film_reviews(spark, data_dir), tables.country_names(spark, data_dir),
+                                   groupings=groupings)
+
+
+def _pair_stats(spark: SparkSession, data_dir: str) -> prof.CountryStatistics:
+    return _stats(spark, data_dir, (prof.PAIR_SET,))
 
 
 # --- country names --------------------------------------------------------
@@ -52,7 +58,7 @@ def encode_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that get a profile."""
-    return _stats(spark, data_dir).codes
+    return _pair_stats(spark, data_dir).codes
 
 
 def unmatched_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,42 +83,42 @@ def validate_country_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, votes, score sum and mean per (reviewer code, film code)."""
-    return _stats(spark, data_dir).stats
+    return _pair_stats(spark, data_dir).stats
 
 
 def rating_given(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score reviewers of each code give films of each code."""
-    return agg.rating_given(_stats(spark, data_dir).stats)
+    return agg.rating_given(_pair_stats(spark, data_dir).stats)
 
 
 def rating_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score films of each code receive from reviewers of each code."""
-    return agg.rating_received(_stats(spark, data_dir).stats)
+    return agg.rating_received(_pair_stats(spark, data_dir).stats)
 
 
 def votes_given(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of scores reviewers of each code give films of each code."""
-    return agg.votes_given(_stats(spark, data_dir).stats)
+    return agg.votes_given(_pair_stats(spark, data_dir).stats)
 
 
 def votes_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of scores films of each code receive from reviewers of each code."""
-    return agg.votes_received(_stats(spark, data_dir).stats)
+    return agg.votes_received(_pair_stats(spark, data_dir).stats)
 
 
 def avg_rating_given(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review-weighted mean score per reviewer code."""
-    return agg.avg_rating_given(_stats(spark, data_dir).stats)
+    return agg.avg_rating_given(_pair_stats(spark, data_dir).stats)
 
 
 def avg_rating_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review-weighted mean score per film code."""
-    return agg.avg_rating_received(_stats(spark, data_dir).stats)
+    return agg.avg_rating_received(_pair_stats(spark, data_dir).stats)
 
 
 def films_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct reviewed films per film code."""
-    return _stats(spark, data_dir).films()
+    return _stats(spark, data_dir, (prof.FILM_SET,)).films()
 
 
 def approx_films_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +140,7 @@ def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def successful_page_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages a sequential crawler would have used, per letter or film."""
-    return pages.successful_page_runs(pages.classify_pages(tables.crawl_pages(spark, data_dir)))
+    return crawl_plan.kept_runs(tables.crawl_pages(spark, data_dir))
 
 
 def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +155,7 @@ def unanswered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept review pages of catalogued films, once per catalogue listing."""
-    runs = pages.successful_page_runs(pages.classify_pages(tables.crawl_pages(spark, data_dir)))
+    runs = crawl_plan.kept_runs(tables.crawl_pages(spark, data_dir))
     return pages.catalog_review_pages(runs, tables.film_catalog(spark, data_dir))
 
 
@@ -262,15 +268,20 @@ def pages_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_dir(spark, "pages-to-profiles")
     reviews = crawl_plan.build_reviews(tables.crawl_pages(spark, data_dir), tables.film_catalog(spark, data_dir)).accepted
     reviews.write.parquet(f"{out}/reviews")
-    profiles = prof.build_country_profiles(spark.read.parquet(f"{out}/reviews"), tables.country_names(spark, data_dir))
+    profiles = checkpointed(
+        prof.build_country_profiles(spark.read.parquet(f"{out}/reviews"), tables.country_names(spark, data_dir)))
     profiles_json.write_profiles_json(profiles, f"{out}/profiles_json")
     return profiles
 
 
-def refresh_reviews_from_recrawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored reviews with every recrawled film's reviews replaced, as a new committed version."""
+def refresh_reviews_from_recrawl(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The stored reviews with every recrawled film's reviews replaced, as a new committed version.
+
+    The versions are kept in the folder ``store``, where the next run builds on them; it starts from
+    ``film_reviews`` when the store is new.  Without ``store`` a new scratch folder is used.
+    """
     recrawled = crawl_plan.build_reviews(tables.crawl_pages(spark, data_dir), tables.film_catalog(spark, data_dir)).accepted
-    return review_store.refresh(spark, scratch_dir(spark, "review-store"), recrawled,
+    return review_store.refresh(spark, store or scratch_dir(spark, "review-store"), recrawled,
                                 initial=tables.table_path(data_dir, "film_reviews"))
 
 
@@ -280,11 +291,14 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(_stats(spark, data_dir).profiles())
 
 
-def export_profiles_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiles as one JSON object (one row, column ``json``), also written as a file."""
+def export_profiles_json(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The profiles as one JSON object (one row, column ``json``), also written as a file.
+
+    The file goes to the folder ``store``, which must not exist yet, or to a new scratch folder.
+    """
     profiles = _profiles(spark, data_dir)
-    out = scratch_dir(spark, "profiles-json")
-    profiles_json.write_profiles_json(profiles, out)
+    out = store or scratch_dir(spark, "profiles-json")
+    profiles_json.write_profiles_json(profiles, out, mode="errorifexists")
     return spark.read.text(out, wholetext=True).select(F.col("value").alias("json"))
 
 
@@ -326,10 +340,13 @@ def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.map_coverage(_profiles(spark, data_dir), tables.map_regions(spark, data_dir))
 
 
-def publish_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every map view precomputed and written as a Parquet table for the front end."""
+def publish_map_layers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every map view precomputed and written as a Parquet table for the front end.
+
+    The table goes to the folder ``store``, which must not exist yet, or to a new scratch folder.
+    """
     layers = views.map_layers(_profiles(spark, data_dir), tables.map_regions(spark, data_dir))
-    out = scratch_dir(spark, "map-layers")
+    out = store or scratch_dir(spark, "map-layers")
     layers.write.parquet(out)
     return spark.read.parquet(out)
 
@@ -395,7 +412,7 @@ def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_counterparts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer code, the three film codes it rates highest (at least five scores)."""
-    return insights.top_counterparts(_stats(spark, data_dir).stats)
+    return insights.top_counterparts(_pair_stats(spark, data_dir).stats)
 
 
 def country_pair_significance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Further country-pair analyses built on the same reduce-first plan.
 
 Like the profiles, each reads the review facts once, aggregates them by the
-*raw* country names (partial aggregation absorbs hot films and countries),
-and only then encodes the few reduced rows with country codes.
+*raw* country names (partial aggregation absorbs hot films and countries) and
+stores the few reduced rows, which are then encoded with country codes.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from crossrate.operators import countries as ctry
 from crossrate.operators.sizing import fits_broadcast
+from crossrate.session import checkpointed
 
 MS_PER_DAY = 86_400_000
 
 
 def _encode_reduced(reduced: DataFrame, countries: DataFrame) -> DataFrame:
+    reduced = checkpointed(reduced, "reduced-reviews")
     names = ctry.country_names_observed(reduced)
     mapping = ctry.resolve_country_codes(names, countries)
     return ctry.encode_countries(reduced, mapping, broadcastable=fits_broadcast(mapping))
@@ -89,22 +91,32 @@ def country_pair_significance(reviews: DataFrame, countries: DataFrame) -> DataF
     ``ci_half_width`` the normal-approximation half width of the mean's 95%
     confidence interval; both are null with fewer than two scores.  The map
     can grey out pairs whose interval is too wide to read.
+
+    Each pair of raw names keeps its mean and its squared deviation from it,
+    and the names of a code are merged around their common mean.  Means are
+    held within the range of the scores, so equal scores deviate by exactly 0.
     """
-    reduced = reviews.groupBy("user_country", "movie_country").agg(
-        F.count("user_rating").alias("votes"), F.sum("user_rating").alias("score_sum"),
-        F.sum(F.col("user_rating") * F.col("user_rating")).alias("square_sum"))
+    pair = ["user_country", "movie_country"]
+
+    def in_range(mean):
+        return F.greatest(F.min("low"), F.least(F.max("high"), mean))
+
+    reduced = (reviews.groupBy(*pair)
+               .agg(F.count("user_rating").alias("votes"), F.avg("user_rating").alias("mean"),
+                    F.var_pop("user_rating").alias("variance"),
+                    F.min("user_rating").alias("low"), F.max("user_rating").alias("high"))
+               .withColumn("mean", F.greatest("low", F.least("high", "mean"))))
     encoded = _encode_reduced(reduced, countries)
-    summed = encoded.groupBy("user_country", "movie_country").agg(
-        F.sum("votes").cast("long").alias("votes"), F.sum("score_sum").alias("score_sum"),
-        F.sum("square_sum").alias("square_sum"))
+    merged = encoded.groupBy(*pair).agg(
+        F.sum("votes").cast("long").alias("total"),
+        in_range(F.try_divide(F.sum(F.col("votes") * F.col("mean")), F.sum("votes"))).alias("avg_rating"))
+    distance = F.col("mean") - F.col("avg_rating")
+    spread = (encoded.join(merged, pair).groupBy(*pair, F.col("total").alias("votes"), "avg_rating")
+              .agg(F.sum(F.col("votes") * (F.col("variance") + distance * distance)).alias("deviation")))
     n = F.col("votes")
-    variance = F.greatest((F.col("square_sum") - F.col("score_sum") * F.col("score_sum") / n) / (n - 1), F.lit(0.0))
-    stddev = F.when(n >= 2, F.sqrt(variance))
-    return summed.select(
-        "user_country", "movie_country", "votes",
-        F.when(n > 0, F.col("score_sum") / n).alias("avg_rating"),
-        stddev.alias("stddev"),
-        (F.lit(Z_95) * stddev / F.sqrt(n)).alias("ci_half_width"))
+    stddev = F.when(n >= 2, F.sqrt(F.try_divide(F.col("deviation"), n - 1)))
+    return spread.select(*pair, "votes", "avg_rating", stddev.alias("stddev"),
+                         (F.lit(Z_95) * stddev / F.sqrt(n)).alias("ci_half_width"))
 
 
 def film_country_trend(reviews: DataFrame, catalog: DataFrame, countries: DataFrame) -> DataFrame:
@@ -117,7 +129,7 @@ def film_country_trend(reviews: DataFrame, catalog: DataFrame, countries: DataFr
     """
     per_film = reviews.groupBy("movie_country", "movie_id").agg(
         F.count("user_rating").alias("votes"), F.sum("user_rating").alias("rating_sum"))
-    years = catalog.groupBy("movie_id").agg(F.min("year").alias("year"))
+    years = checkpointed(catalog.groupBy("movie_id").agg(F.min("year").alias("year")), "film-years")
     if fits_broadcast(years):
         years = F.broadcast(years)
     dated = per_film.join(years, "movie_id", "left").withColumn("user_country", F.lit(None).cast("string"))

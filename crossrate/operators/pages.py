@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossrate.session import checkpointed
+
 # URL shapes of the two page kinds: listing page n of letter B (A-Z or 0-9)
 # and review page n of a film.  Numbers have no sign and no leading zero.
 LISTING_URL = r"\A[A-Za-z][A-Za-z0-9+.\-]*://[^/]+/es/allfilms_([A-Z]|0-9)_([1-9][0-9]*)\.html\z"
@@ -96,14 +98,23 @@ def runs_from_good(good: DataFrame) -> DataFrame:
 
 
 def crawl_run_summary(classified: DataFrame) -> DataFrame:
-    """Per key: pages and attempts fetched, pages kept and the status that stopped the run."""
-    counts = classified.groupBy(*KEYS).agg(
-        F.count_distinct("page_no").alias("urls"),
+    """Per key: pages and attempts fetched, pages kept and the status that stopped the run.
+
+    The attempts are read once, into a stored table with one row per url.
+    """
+    answered_id = F.when(F.col("status").isNotNull(), F.col("page_id"))
+    urls = checkpointed(classified.groupBy("url", *PAGE_KEYS).agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.col("status").isNull()).alias("failed_attempts"))
-    runs = run_lengths(good_pages(url_answers(classified)))
-    first_answer = (classified.filter(F.col("status").isNotNull())
-                    .groupBy(*PAGE_KEYS)
+        F.count_if(F.col("status").isNull()).alias("failed_attempts"),
+        F.min(answered_id).alias("page_id"),
+        F.min_by("status", answered_id).alias("status")), "url-answers")
+    counts = urls.groupBy(*KEYS).agg(
+        F.count_distinct("page_no").alias("urls"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("failed_attempts").alias("failed_attempts"))
+    answers = urls.filter(F.col("status").isNotNull())
+    runs = run_lengths(good_pages(answers))
+    first_answer = (answers.groupBy(*PAGE_KEYS)
                     .agg(F.min_by("status", "page_id").alias("stop_status")))
     summary = (counts.join(runs, list(KEYS), "left")
                .withColumn("kept_pages", F.coalesce("kept_pages", F.lit(0)).cast("long")))

@@ -16,25 +16,26 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossrate.operators import aggregates as agg
 from crossrate.operators import countries as ctry
 from crossrate.operators.sizing import fits_broadcast
 from crossrate.session import checkpointed
+from crossrate.sources import csv_files, profiles_json
 
 # grouping_id() values of the two grouping sets over
 # (user_country, movie_country, movie_id): a set bit marks a column left out.
 PAIR_SET = 1
 FILM_SET = 4
+GROUPINGS = {PAIR_SET: ["user_country", "movie_country"], FILM_SET: ["movie_country", "movie_id"]}
 
 
-def review_rollup(reviews: DataFrame) -> DataFrame:
-    """One pass over the facts: pair partials and film keys by raw names."""
+def review_rollup(reviews: DataFrame, groupings: tuple[int, ...] = (PAIR_SET, FILM_SET)) -> DataFrame:
+    """One pass over the facts: pair partials and film keys by raw names, or only one of the two."""
     return (reviews
-            .groupingSets([["user_country", "movie_country"], ["movie_country", "movie_id"]],
-                          "user_country", "movie_country", "movie_id")
+            .groupingSets([GROUPINGS[g] for g in groupings], "user_country", "movie_country", "movie_id")
             .agg(F.grouping_id().alias("grouping"),
                  F.count(F.lit(1)).alias("reviews"),
                  F.count("user_rating").alias("votes"),
@@ -61,9 +62,14 @@ class CountryStatistics:
 
 
 def country_statistics(reviews: DataFrame, countries: DataFrame, missing: tuple[str, ...] = (),
-                       checkpoint: bool = True) -> CountryStatistics:
-    """Reduce the facts once and encode the reduced rows with country codes."""
-    rollup = review_rollup(reviews)
+                       checkpoint: bool = True,
+                       groupings: tuple[int, ...] = (PAIR_SET, FILM_SET)) -> CountryStatistics:
+    """Reduce the facts once and encode the reduced rows with country codes.
+
+    A caller that needs only the pair statistics or only the film keys names
+    its grouping; the other part of the result is then empty.
+    """
+    rollup = review_rollup(reviews, groupings)
     if checkpoint:
         rollup = checkpointed(rollup)
     return statistics_from_rollup(rollup, countries, missing, checkpoint)
@@ -79,7 +85,7 @@ def statistics_from_rollup(rollup: DataFrame, countries: DataFrame, missing: tup
     raw_pairs = (rollup.filter(F.col("grouping") == PAIR_SET)
                  .select("user_country", "movie_country", "reviews", "votes", "rating_sum"))
     raw_films = rollup.filter(F.col("grouping") == FILM_SET).select("movie_country", "movie_id")
-    mapping = ctry.resolve_country_codes(ctry.country_names_observed(raw_pairs), countries, missing)
+    mapping = ctry.resolve_country_codes(ctry.country_names_observed(rollup), countries, missing)
     if checkpoint:
         mapping = checkpointed(mapping)
     small = fits_broadcast(mapping)
@@ -93,6 +99,17 @@ def build_country_profiles(reviews: DataFrame, countries: DataFrame, missing: tu
     return country_statistics(reviews, countries, missing).profiles()
 
 
+def profiles_from_files(spark: SparkSession, reviews_csv: str, countries_csv: str, output: str) -> DataFrame:
+    """Country profiles of a review export and a country file, written as one JSON object to ``output``.
+
+    ``output`` is a new folder holding a single text file.
+    """
+    profiles = checkpointed(build_country_profiles(csv_files.read_reviews_csv(spark, reviews_csv),
+                                                   csv_files.read_countries_csv(spark, countries_csv)))
+    profiles_json.write_profiles_json(profiles, output, mode="errorifexists")
+    return profiles
+
+
 def approx_films_per_country(reviews: DataFrame, countries: DataFrame, missing: tuple[str, ...] = ()) -> DataFrame:
     """Approximate distinct films per film code without an exact distinct.
 

@@ -30,6 +30,7 @@ REVIEW_EXPORT_FIELDS = [("id", "movie_id"), ("movieCountry", "movie_country"), (
                         ("timestamp", "timestamp_ms"), ("user", "user_name"), ("userCity", "user_city"),
                         ("userCountry", "user_country"), ("userRating", "user_rating"), ("votes", "votes")]
 
+ROWS_PER_FILE = 200_000
 _QUOTING = {"quote": '"', "escape": '"'}
 # In the catalogue an empty field is an empty text; a missing value is written as \\N.
 _CATALOG_VALUES = {"nullValue": "\\N", "emptyValue": ""}
@@ -38,7 +39,7 @@ _CATALOG_VALUES = {"nullValue": "\\N", "emptyValue": ""}
 def write_catalog_csv(catalog: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store the catalogue as quoted comma-separated text with a header."""
     (catalog.select(*[F.col(col).alias(field) for field, col in CATALOG_FILE_COLUMNS])
-     .write.mode(mode).option("header", True).option("quoteAll", True).options(**_QUOTING, **_CATALOG_VALUES)
+     .write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE).option("header", True).option("quoteAll", True).options(**_QUOTING, **_CATALOG_VALUES)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
@@ -51,14 +52,16 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
         *schemas.CATALOG_COLUMNS)
 
 
-def write_reviews_csv(reviews: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_reviews_csv(reviews: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Store review rows as the pipe-separated export, replacing earlier output.
 
     Fields keep their white space; those holding a pipe, a quote or a line
-    break are quoted with inner quotes doubled.
+    break are quoted with inner quotes doubled.  A file holds at most
+    ``rows_per_file`` rows, since files with line breaks in their fields are
+    read by one task each.
     """
     (reviews.select(*[F.col(col).alias(field) for field, col in REVIEW_EXPORT_FIELDS])
-     .write.mode(mode).option("header", True).option("sep", "|").options(**_QUOTING)
+     .write.mode(mode).option("maxRecordsPerFile", rows_per_file).option("header", True).option("sep", "|").options(**_QUOTING)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 

@@ -2,9 +2,52 @@
 
 from __future__ import annotations
 
+import time
+
 from crossrate.functions import html_extract as h
 
 
+def test_stray_inline_end_tag_does_not_leave_its_block():
+    page = ('<span><div class="rw-item"><div class="mr-user-nick">ana</span></div>'
+            '<div class="mr-user-country">Lugo (Aldoria)</div><div class="review-date">1 de mayo de 2004</div></div></span>')
+    _, (item,) = h.review_page(page)
+    assert item[:3] == ("ana", "Lugo (Aldoria)", "1 de mayo de 2004")
+
+
+def test_items_close_open_items_with_inline_elements_inside():
+    (country, _, _), _ = h.review_page('<dl class="movie-info"><dt><span>País<dd>Castelia</dl>')
+    assert country == "Castelia"
+
+
+def test_paragraph_with_open_inline_element_closes_before_a_block():
+    page = '<div class="rw-item"><p class="review-text1"><b>uno<div class="review-text2">dos</div></div>'
+    _, (item,) = h.review_page(page)
+    assert item[4:6] == ("uno", "dos")
+
+
+def test_titles_and_text_areas_hold_text_only():
+    card = '<div class="movie-card-1" data-movie-id="1"></div>'
+    assert h.movie_cards(f"<title>{card}</title><textarea>{card}</textarea>") == []
+    _, (item,) = h.review_page('<div class="rw-item"><div class="mr-user-nick"><textarea>a &amp; <b></textarea></div></div>')
+    assert item[0] == "a & <b>"
+
+
+def test_a_link_closes_an_open_link():
+    page = '<div class="movie-card-1"><div class="mc-title"><a>Uno<a>Dos</a></div></div>'
+    assert h.movie_cards(page)[0][3] == "Uno Dos"
+
+
+def test_cost_grows_with_the_page():
+    def seconds(items):
+        page = '<div class="rw-item"><div class="mr-user-nick">a</div><div class="review-date">b</div></div>' * items
+        start = time.process_time()
+        assert len(h.review_page(page)[1]) == items
+        return time.process_time() - start
+
+    # four times the items; a cost that grows with the square would take sixteen times as long
+    assert min(seconds(8000) for _ in range(2)) < 10 * min(seconds(2000) for _ in range(3))
+
+
 def test_definition_lists_without_end_tags():
     page = ('<DL class="movie-info"><dt>Año<dd>2004<dt>País<dd><img src=x> Aldoria<dt>Género<dd>Drama</DL>'
             '<div id=movie-rat-avg>6,1</div>')
