@@ -6,13 +6,15 @@ smallest hashes and keeps them in text order; texts with an equal sketch are
 candidates.  Unlike plain MinHash this also reflects order, as the edit
 distance does.
 
-A bucket may hold a large part of the corpus, so its members are not paired
-with each other.  A first pass compares each with one pivot of its bucket,
-which ties groups of copies together.  A second pass compares only texts that
-are not yet connected: with every member of a small bucket, with several other
-pivots of a large one.  A banded alignment of the k-mers decides: the k-mers
-that two texts share in the same order make up at least 0.8 of all k-mers of
-both.
+A first pass compares each member of a bucket with its pivot, the member that
+meets the most texts in all its buckets.  The original of a group of copies is
+such a text, so this ties most groups together.  A second pass compares all
+members that are not yet connected, so the choice of pivots never changes the
+result.  Small buckets are paired by a join.  A large one may hold a large part
+of the corpus, so it is dealt into blocks; each task compares two of them and
+returns only links that connect something new.  A banded alignment of the
+k-mers decides: the k-mers that two texts share in the same order make up at
+least 0.8 of all k-mers of both.
 """
 
 from __future__ import annotations
@@ -37,9 +39,9 @@ SIMILARITY = 0.8
 SKETCHES = 32
 SKETCH_KMERS = 5
 SMALL_BUCKET = 64
-# A pivot is the member whose key is smallest after XOR with one of these numbers.
-PIVOT_MASKS = (0, 0x7FFFFFFFFFFFFFFF, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D, 0x1B873593CC9E2D51, 0x71374491B5C0FBCF,
-               0x3956C25BE9B5DBA5, 0x4A7484AA5CB0A9DC)
+# About how much of a large bucket one block holds; a task has two blocks in memory.
+BLOCK_TEXTS = 1024
+BLOCK_KMERS = 1_000_000
 
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
 
@@ -105,12 +107,13 @@ def _sketched(documents: DataFrame, carry: list[str]) -> DataFrame:
                 words = [word_hashes(text) for text in texts]
                 sketches = pa.array([order_sketches(labelled_kmers(w)) for w in words], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [*map(part.column, ["doc_id", *carry]), pa.array([_text_key(w) for w in words], pa.int64()), sketches],
-                    names=["doc_id", *carry, "key", "sketches"])
+                    [*map(part.column, ["doc_id", *carry]), pa.array([_text_key(w) for w in words], pa.int64()),
+                     pa.array(map(len, words), pa.int64()), sketches],
+                    names=["doc_id", *carry, "key", "words", "sketches"])
 
     kept = documents.select("doc_id", *carry, "text")
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
-    return kept.mapInArrow(run, f"{fields}, key long, sketches array<long>")
+    return kept.mapInArrow(run, f"{fields}, key long, words long, sketches array<long>")
 
 
 def _kmer_table(documents: DataFrame, keys: DataFrame) -> DataFrame:
@@ -147,6 +150,58 @@ def _verified(pairs: DataFrame, kmers: DataFrame, similarity: float) -> DataFram
             .select("low", "high", "left_kmers", "right_kmers").mapInArrow(run, "low long, high long"))
 
 
+def new_links(keys: list[int], roots: list[int], blocks: list[int], kmers: list[np.ndarray],
+              similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links between texts of different roots that connect all that are similar enough.
+
+    With texts of two blocks only pairs across them are compared.  An index of
+    the k-mers counts what a text shares with all others at once; only pairs
+    that share enough are aligned.
+    """
+    root = np.unique(roots, return_inverse=True)[1]
+    block, places = np.array(blocks), np.arange(len(keys))
+    sizes = np.array([len(k) for k in kmers])
+    codes = np.unique(np.concatenate(kmers), return_inverse=True)[1]
+    owners = np.repeat(places, sizes)[np.argsort(codes, kind="stable")]
+    counts = np.bincount(codes)
+    starts, firsts = np.cumsum(counts) - counts, np.cumsum(sizes) - sizes
+    # Every pair has a text outside the largest class.
+    outside = root != np.bincount(root).argmax()
+    comparable = np.ones(len(keys), bool)
+    links = []
+    for i in np.flatnonzero(outside):
+        own = codes[firsts[i]:firsts[i] + sizes[i]]
+        ends = np.cumsum(counts[own])
+        shared = np.bincount(owners[np.repeat(starts[own] - ends + counts[own], counts[own]) + np.arange(ends[-1])],
+                             minlength=len(keys))
+        if block.min() != block.max():
+            comparable = block != block[i]
+        near = comparable & (root != root[i]) & (~outside | (places > i)) & (shared / (sizes + sizes[i] - shared) >= similarity)
+        for j in np.flatnonzero(near):
+            if root[i] != root[j] and aligned_share(kmers[i], kmers[j], similarity) >= similarity:
+                links.append((min(keys[i], keys[j]), max(keys[i], keys[j])))
+                root[root == root[j]] = root[i]
+    return links
+
+
+def _block_links(members: DataFrame, kmers: DataFrame, similarity: float) -> DataFrame:
+    """Links (low, high) that connect all similar members of large buckets: columns ``bucket``, ``key``, ``root``, ``words``."""
+    def run(table: pa.Table) -> pa.Table:
+        texts = [np.frombuffer(b.as_buffer(), np.uint32) for b in table.column("kmers")]
+        links = new_links(*(table.column(c).to_pylist() for c in ("key", "root", "block")), texts, similarity)
+        return pa.table([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], names=["low", "high"])
+
+    blocks = checkpointed(
+        members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.ceil(
+            F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("words") / BLOCK_KMERS)).cast("int").alias("blocks"))
+        .filter("least != most").select("bucket", "blocks"), "blocks")
+    return (members.join(blocks, "bucket")
+            .withColumn("block", F.pmod(F.xxhash64("key", "bucket"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("bucket", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "key", "root")
+            .join(kmers, "key").groupBy("bucket", "left", "right").applyInArrow(run, "low long, high long"))
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     """Each pair of different texts once, the smaller key first."""
     return (pairs.filter("key != other").select(F.least("key", "other").alias("low"), F.greatest("key", "other").alias("high"))
@@ -164,24 +219,23 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, carry:
     """
     carry = carry or []
     rows = checkpointed(_sketched(documents, carry).withColumn("_row", F.monotonically_increasing_id()), "sketches")
-    members = rows.select("key", F.explode("sketches").alias("bucket")).distinct()
-    buckets = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("size"), F.array(*[F.min(F.col("key").bitwiseXOR(m)).bitwiseXOR(m) for m in PIVOT_MASKS]).alias("pivots"))
+    members = rows.select("key", "words", F.explode("sketches").alias("bucket")).distinct()
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     members = checkpointed(members.join(buckets.filter("size > 1"), "bucket"), "buckets")
     kmers = checkpointed(_kmer_table(documents, members.select("key")), "kmers")
 
-    first = _ordered(members.select("key", F.element_at("pivots", 1).alias("other")))
+    reach = members.groupBy("key").agg(F.sum("size").alias("reach"))
+    pivots = checkpointed(members.join(reach, "key").groupBy("bucket").agg(F.max_by("key", "reach").alias("other")), "pivots")
+    first = checkpointed(_ordered(members.join(pivots, "bucket").select("key", "other")), "pairs")
     roots = components(_verified(first, kmers, similarity))
     apart = checkpointed(members.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key")), "buckets")
     small = apart.filter(F.col("size") <= SMALL_BUCKET).select("bucket", "key", "root")
     near = small.join(small.toDF("bucket", "other", "other_root"), "bucket").filter("key < other AND root != other_root")
-    far = (apart.filter(F.col("size") > SMALL_BUCKET).select("key", "root", F.explode("pivots").alias("other"))
-           .join(apart.select(F.col("key").alias("other"), F.col("root").alias("other_root")).distinct(), "other")
-           .filter("root != other_root"))
-    more = _verified(_ordered(near.select("key", "other").union(far.select("key", "other"))), kmers, similarity)
+    far = _block_links(apart.filter(F.col("size") > SMALL_BUCKET), kmers, similarity)
+    more = _verified(_ordered(near.select("key", "other")), kmers, similarity).union(far)
     roots = components(roots.select(F.col("root").alias("low"), F.col("node").alias("high")).union(more))
 
-    classed = rows.drop("sketches").join(roots.toDF("key", "root"), "key", "left").withColumn("_class", F.coalesce("root", "key"))
+    classed = rows.drop("sketches", "words").join(roots.toDF("key", "root"), "key", "left").withColumn("_class", F.coalesce("root", "key"))
     groups = checkpointed(
         classed.groupBy("_class").agg(F.count(F.lit(1)).alias("class_size"),
                                       F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first")), "classes")

@@ -67,6 +67,29 @@ def test_near_copies(spark):
                      8: (8, 1, True)}
 
 
+def edited(words: list[str], places) -> str:
+    return " ".join(f"edit{RANDOM.randrange(10**9)}" if i in places else w for i, w in enumerate(words))
+
+
+def test_copies_that_only_resemble_their_original_are_one_class(spark):
+    original = prose(300).split()
+    copies = [edited(original, range(RANDOM.randrange(5, 55), 295, 55)) for _ in range(600)]
+    rows = [*enumerate(copies), (600, " ".join(original)), (601, prose(300))]
+    found = {r.doc_id: r.class_size for r in order_minhash.near_duplicates(table(spark, rows)).collect()}
+    assert found == {**dict.fromkeys(range(601), 601), 601: 1}
+
+
+def test_blocks_connect_all_similar_texts():
+    original = prose(300).split()
+    texts = [" ".join(original), *(edited(original, range(i, 295, 55)) for i in range(5, 50, 5)), prose(300)]
+    kmers = [order_minhash.labelled_kmers(order_minhash.word_hashes(t)) for t in texts]
+    keys = list(range(len(texts)))
+    assert {x for link in order_minhash.new_links(keys, keys, [0] * len(keys), kmers) for x in link} == set(keys[:-1])
+    # of two blocks only pairs across them count, and none within a class
+    assert order_minhash.new_links(keys, keys, [0, 0, *[1] * (len(keys) - 2)], kmers) == [(0, k) for k in keys[2:-1]]
+    assert order_minhash.new_links(keys, [0] * len(keys), [0] * len(keys), kmers) == []
+
+
 def test_benchmark_items(spark):
     item = prose(30)
     edited = item.split()
