@@ -38,6 +38,7 @@ SIMILARITY = 0.8
 # Texts at the similarity share a sketch with a chance of about 0.3, and none of 32 in one case of 100,000.
 SKETCHES = 32
 SKETCH_KMERS = 5
+SHORT_FACTOR = 0xD6E8FEB86659FD93
 SMALL_BUCKET = 64
 # About how much of a large bucket one block holds; a task has two blocks in memory.
 BLOCK_TEXTS = 1024
@@ -62,7 +63,7 @@ def labelled_kmers(words: np.ndarray) -> np.ndarray:
 
 
 def order_sketches(kmers: np.ndarray) -> np.ndarray:
-    """One hash per sketch: the k-mers with the smallest hashes, in text order."""
+    """One hash per sketch: the k-mers with the smallest hashes, in text order; short texts have further ones."""
     count = min(SKETCH_KMERS, len(kmers))
     if not count:
         return np.zeros(0, np.int64)
@@ -71,7 +72,19 @@ def order_sketches(kmers: np.ndarray) -> np.ndarray:
     sketch = _SEEDS[:, 0]
     for column in kmers[least].T:
         sketch = mixed(sketch * np.uint64(31) + column)
-    return sketch.view(np.int64)
+    return np.concatenate([sketch, _short_sketches(kmers)]).view(np.int64)
+
+
+def _short_sketches(kmers: np.ndarray) -> np.ndarray:
+    """For 4 to 6 k-mers: hashes of all of them and of all but one.
+
+    Texts this short can be similar enough with one k-mer more or less, and
+    sketches by the smallest hashes then rarely or never agree.
+    """
+    if not 4 <= len(kmers) <= SKETCH_KMERS + 1:
+        return np.zeros(0, np.uint64)
+    parts = [kmers, *(np.delete(kmers, i) for i in range(len(kmers)))]
+    return np.concatenate([window_hashes(part, len(part), SHORT_FACTOR) for part in parts])
 
 
 def aligned_share(left: np.ndarray, right: np.ndarray, similarity: float = SIMILARITY) -> float:

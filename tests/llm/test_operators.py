@@ -79,6 +79,15 @@ def test_copies_that_only_resemble_their_original_are_one_class(spark):
     assert found == {**dict.fromkeys(range(601), 601), 601: 1}
 
 
+@pytest.mark.parametrize("count", [8, 9])
+def test_short_texts_with_one_word_more_meet(count):
+    for _ in range(200):
+        text = prose(count).split()
+        own, longer, other = (set(order_minhash.order_sketches(order_minhash.labelled_kmers(order_minhash.word_hashes(" ".join(t)))))
+                              for t in (text, [*text, "more"], ["more", *text]))
+        assert own & longer and own & other
+
+
 def test_blocks_connect_all_similar_texts():
     original = prose(300).split()
     texts = [" ".join(original), *(edited(original, range(i, 295, 55)) for i in range(5, 50, 5)), prose(300)]
