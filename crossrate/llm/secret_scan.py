@@ -3,7 +3,7 @@
 Each text starts a worklist.  A layer is scanned for secrets, then every part
 of it that decodes (percent escapes, Unicode escapes, base64, compressed data
 inside base64) adds a new layer, until nothing new turns up; a layer already
-seen is not taken again, so cycles end.  Spans found in a layer are mapped
+seen at the same place is not taken again, so cycles end.  Spans found in a layer are mapped
 back to the characters of the original text.
 """
 
@@ -124,18 +124,18 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         return span[0], KINDS.index(span[2]), span[1]
 
     base = sorted(scan_layer(text), key=order)
-    spans, seen = set(base), {text}
+    spans, seen = set(base), {(text, 0, len(text))}
     worklist = [(text, None)]
     while worklist:
         layer, origin = worklist.pop()
         for start, offsets, plain in decoded_parts(layer):
-            if plain in seen:
-                continue
-            seen.add(plain)
             # positions of the decoded characters in the original text
             places = [start + o for o in offsets]
             if origin is not None:
                 places = [origin[p] for p in places]
+            if (plain, places[0], places[-1]) in seen:
+                continue
+            seen.add((plain, places[0], places[-1]))
             for begin, end, kind in scan_layer(plain):
                 low, high = places[begin], places[end]
                 spans.add((low, high if high > low else places[-1], kind))

@@ -127,6 +127,12 @@ def test_secrets_below_layers_of_encoding():
         assert base == [] and spans and all(4 <= s[0] < s[1] <= 4 + len(hidden) for s in spans)
 
 
+def test_repeated_encoded_secrets_are_all_found():
+    hidden = base64.b64encode(b"password=abcdefgh1234").decode()
+    spans = secret_scan.find_secrets(f"{hidden} and {hidden}")[1]
+    assert [s[0] >= len(hidden) for s in spans] == [False, True]
+
+
 def test_page_text(spark):
     marked = "<nav>Menu</nav><div class='cookie-notice'>Cookies</div><article><h1>T</h1><p>A &amp; <b>b</b>c<br>d</article><footer>F</footer>"
     notice = "This site is run by volunteers who like to read old books"
