@@ -31,7 +31,7 @@ RUN_WORDS = 8
 MIN_PAGES = 3
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
-NAMES = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HOST = re.compile(r"^[a-z][a-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", re.IGNORECASE)
 
 RAW = {"script", "style", "template", "noscript", "title", "textarea", "iframe", "svg", "math", "object", "select", "head"}
@@ -48,10 +48,18 @@ OUTSIDE_NAMES = {
 MAIN_NAMES = {"main", "articlebody"}
 
 ARTICLE, OPEN, BOILERPLATE = 0, 1, 2
+# While a page is read: below a class or id that names boilerplate, and in an article below such a name.
+NAMED, NESTED = 3, 4
 
 
 def blocks(page: str) -> list[tuple[int, str]]:
-    """The text blocks of a page in order, each with what its markup says about it."""
+    """The text blocks of a page in order, each with what its markup says about it.
+
+    A class or id may name a part of the layout that holds the article too
+    (``has-sidebar``), so a main element inside is an article all the same.
+    An article element inside may also be a teaser; it counts only where the
+    page marks no other article.
+    """
     found: list[tuple[int, str]] = []
     stack: list[tuple[str, int]] = []
     kind, parts, at = OPEN, [], 0
@@ -79,16 +87,25 @@ def blocks(page: str) -> list[tuple[int, str]]:
                     kind = stack[depth][1]
                     del stack[depth:]
                     break
-        elif tag in RAW:
+        elif tag in RAW and not (tag in ("svg", "math") and match[3].endswith("/")):
             end = re.compile(rf"</{re.escape(tag)}\s*>" + ("|(?=<body)" if tag == "head" else ""), re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif tag and tag not in EMPTY and not match[3].endswith("/"):
-            names = {part for value in NAMES.findall(match[3]) for part in re.split(r"[^a-z]+", "".join(value).lower())}
+            named = [(name.lower(), part) for name, *value in NAMES.findall(match[3])
+                     for part in re.split(r"[^a-z]+", "".join(value).lower())]
+            names = {part for _, part in named}
             new = kind
             if kind != BOILERPLATE:
-                if (tag in OUTSIDE and not (tag == "header" and kind == ARTICLE)) or (
-                        not names.isdisjoint(OUTSIDE_NAMES) and tag not in ("html", "body", "article", "main")):
+                outside = [name for name, part in named if part in OUTSIDE_NAMES]
+                if tag in OUTSIDE and not (tag == "header" and kind in (ARTICLE, NESTED)):
                     new = BOILERPLATE
+                elif outside and tag not in ("html", "body", "article", "main"):
+                    new = BOILERPLATE if "role" in outside else NAMED
+                elif kind in (NAMED, NESTED):
+                    if tag == "main":
+                        new = ARTICLE
+                    elif tag == "article":
+                        new = NAMED if outside else NESTED
                 elif tag in ("article", "main") or not names.isdisjoint(MAIN_NAMES):
                     new = ARTICLE
             if new != kind:
@@ -98,7 +115,9 @@ def blocks(page: str) -> list[tuple[int, str]]:
         match = TOKEN.search(page, at)
     parts.append(page[at:])
     close_block()
-    return found
+    kinds = {kind for kind, _ in found}
+    nested = BOILERPLATE if ARTICLE in kinds else OPEN if OPEN in kinds else ARTICLE
+    return [({NAMED: BOILERPLATE, NESTED: nested}.get(kind, kind), text) for kind, text in found]
 
 
 def _unmarked(found: list[tuple[int, str]]) -> bool:

@@ -146,6 +146,22 @@ def test_page_text(spark):
     assert [found[i + 1] for i in range(3)] == own
 
 
+def test_articles_inside_named_layout():
+    def article(page: str) -> list[str]:
+        return [text for kind, text in main_text.blocks(page) if kind == main_text.ARTICLE]
+
+    assert article("<div class='content-sidebar-wrap'><main>Text</main><div>Links</div></div>") == ["Text"]
+    assert article("<div class='layout has-sidebar'><nav>Menu</nav><article>Text</article></div>") == ["Text"]
+    assert article("<article>Text</article><div class='related'><article>Teaser</article></div>") == ["Text"]
+    assert article("<article>Text<div id='comments'><article class='comment'>Reply</article></div></article>") == ["Text"]
+    assert article("<div role='navigation'><main>Menu</main></div><article>Text</article>") == ["Text"]
+    assert main_text.blocks("<p>Text</p><div class='related'><article>Teaser</article></div>")[0] == (main_text.OPEN, "Text")
+
+
+def test_text_after_a_self_closed_drawing_stays():
+    assert main_text.blocks("<article>One <svg width='5'/>two</article>") == [(0, "One"), (0, "two")]
+
+
 def test_language(spark):
     texts = {"en": "the house and the garden with the children", "de": "das haus und der garten mit den kindern"}
     docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts.items())] + [(5, None, "en"), (6, "12 !", None)],
