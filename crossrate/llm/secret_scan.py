@@ -45,10 +45,9 @@ def scan_layer(text: str) -> list[Span]:
 def _readable(data: bytes) -> str | None:
     """The text that bytes hold, or None when they are no text."""
     try:
-        text = data.decode("utf-8")
+        return data.decode("utf-8") or None
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
 def _unescape(run: str) -> str | None:
@@ -89,6 +88,49 @@ def _unbase64(run: str) -> str | None:
     return _readable(data)
 
 
+def _text_from(run: str, start: int) -> tuple[int, str]:
+    """The text that begins at a place of a base64 run, as far as its bytes are text, and how much of the run it takes."""
+    length = len(run) - start
+    length -= length % 4 == 1
+    size = 64
+    while True:
+        part = run[start:start + min(size, length)].replace("-", "+").replace("_", "/")
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        if size == 64 and _inflate(data) is not None:
+            plain = _unbase64(run[start:start + length])
+            if plain is not None:
+                return length, plain
+        try:
+            good = len(data)
+            data.decode("utf-8")
+        except UnicodeDecodeError as error:
+            good = error.start
+        # a character may be cut where the part ends
+        if good < len(data) - 3 or size >= length:
+            return min(length, -(-good * 4 // 3)), data[:good].decode("utf-8")
+        size *= 4
+
+
+def _base64_texts(run: str) -> Iterator[tuple[int, int, str]]:
+    """The texts in a base64 run: start and end in the run, and the text.
+
+    Path names next to the encoded part use the same characters, so a run that
+    is no text as a whole is also decoded from each separator on.
+    """
+    plain = _unbase64(run)
+    if plain is not None:
+        yield 0, len(run), plain
+        return
+    body = run.rstrip("=")
+    done = [0] * 4  # starts that differ by whole groups of four decode alike
+    for start in [0, *(m.end() for m in re.finditer("[/_-]", body))]:
+        if start >= done[start % 4] and len(body) - start >= 16:
+            size, plain = _text_from(body, start)
+            if size >= 16:
+                done[start % 4] = start + size
+                yield start, start + size, plain
+
+
 def decoded_parts(text: str) -> Iterator[tuple[int, list[int], str]]:
     """Layers one step below a text: where the encoded part starts, the offsets of its pieces, the decoded text.
 
@@ -111,11 +153,11 @@ def decoded_parts(text: str) -> Iterator[tuple[int, list[int], str]]:
             offsets += range(at, len(text) + 1)
             yield 0, offsets, "".join(pieces) + text[at:]
     for m in BASE64.finditer(text):
-        plain = _unbase64(m[0])
-        if plain is not None:
-            width = len(m[0]) / len(plain)
-            whole = len(plain.encode("utf-8")) > len(m[0])  # only compression makes it longer
-            yield m.start(), ([0] * len(plain) if whole else [int(i * width) for i in range(len(plain))]) + [len(m[0])], plain
+        for start, end, plain in _base64_texts(m[0]):
+            size = end - start
+            width = size / len(plain)
+            whole = len(plain.encode("utf-8")) > size  # only compression makes it longer
+            yield m.start() + start, ([0] * len(plain) if whole else [int(i * width) for i in range(len(plain))]) + [size], plain
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:

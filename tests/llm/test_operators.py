@@ -133,6 +133,19 @@ def test_repeated_encoded_secrets_are_all_found():
     assert [s[0] >= len(hidden) for s in spans] == [False, True]
 
 
+def test_encoded_secrets_beside_paths_and_rare_characters():
+    # made up for the test
+    secret = "the password=abcdefgh1234 of the day"
+    for plain in (secret, f"\ufeff{secret}", f"a\u00a0b\f{secret}"):
+        for packed in (plain.encode(), gzip.compress(plain.encode(), mtime=0)):
+            hidden = base64.b64encode(packed).decode()
+            for before in ("", "https://a.example.com/callback/", "https://a.example.com/call/"):
+                spans = secret_scan.find_secrets(f"{before}{hidden} .")[1]
+                assert spans and all(len(before) <= s[0] < s[1] <= len(before) + len(hidden) for s in spans)
+    hidden = base64.b64encode(secret.encode()).decode().rstrip("=")
+    assert secret_scan.find_secrets(f"{hidden}/settings/page")[1]
+
+
 def test_page_text(spark):
     marked = "<nav>Menu</nav><div class='cookie-notice'>Cookies</div><article><h1>T</h1><p>A &amp; <b>b</b>c<br>d</article><footer>F</footer>"
     notice = "This site is run by volunteers who like to read old books"
