@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossrate.llm import (byte_bpe, decontamination, exact_dedup, language, main_text, order_minhash, quality, secret_scan,
-                           substring_dedup, toxicity)
+                           sentence_pieces, substring_dedup, toxicity, whitening)
 from crossrate.llm.texts import held_out, labelled_sample, normalized
 from crossrate.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def rank_path(folder: str | None = None) -> str:
@@ -25,6 +26,11 @@ def rank_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def piece_path(folder: str | None = None) -> str:
+    """The piece model in a folder of tokenizers; the folder defaults to the variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_FILE)
+
+
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document encoded to byte-level BPE tokens and decoded again."""
     documents = read_table(spark, folder, "documents")
@@ -91,3 +97,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document stand in passages of earlier documents, and a digest of what is left."""
     result = substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
     return result.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of every document encoded to sentence pieces and decoded again."""
+    documents = read_table(spark, folder, "documents")
+    return sentence_pieces.token_digests(sentence_pieces.tokenize(documents, sentence_pieces.read_model(piece_path())))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened components of every embedding; a deviation too large for a bigint is null."""
+    return (whitening.whiten(read_table(spark, folder, "embeddings"))
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
