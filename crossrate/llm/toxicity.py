@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossrate.llm.texts import CACHE_ENTRIES
+from crossrate.session import checkpointed
 
 # Words that name groups of people; a term is swapped for the next one of its row.
 IDENTITY_TERMS = (
@@ -85,44 +86,59 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def fit(plain: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
-    """Logistic regression on the telling features, with a penalty on score changes under swapped identity terms.
+def describe(sample: DataFrame) -> DataFrame:
+    """Per text of the sample its label and hashed features, also with swapped identity terms (null if it has none)."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [words(text) for text in batch["text"]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "label": batch["label"], "plain": [features(w) for w in own],
+                "swapped": [features({SWAPS.get(x, x) for x in w}) if not w.isdisjoint(SWAPS) else None for w in own]})
+
+    return (sample.select("doc_id", "text", "label")
+            .mapInPandas(run, "doc_id long, label int, plain array<int>, swapped array<int>"))
 
-    ``swapped[i]`` holds the features of text i with its identity terms
-    swapped; it equals ``plain[i]`` when the text has none.
+
+def telling_features(described: DataFrame, count: int, toxic: int) -> np.ndarray:
+    """At most ``MAX_FEATURES`` features that toxic texts have more often than chance allows, by chi-square.
+
+    Spark counts the texts of every feature; only the chosen features come to the driver.
     """
-    toxic, count = labels.sum(), len(labels)
-    if not 0 < toxic < count:
-        return ToxicityModel({}, 20.0 if count and toxic else -20.0)
-    size = 1 << FEATURE_BITS
-    seen = np.bincount(np.concatenate(plain), minlength=size).astype(float)
-    in_toxic = np.bincount(np.concatenate([f for f, y in zip(plain, labels) if y]), minlength=size)
-    expected = seen * toxic / count
-    spread = expected * (1 - toxic / count) * (1 - seen / count)
-    telling = np.where(spread > 0, (in_toxic - expected) ** 2 / np.maximum(spread, 1e-9), 0)
-    bar = min(MIN_CHI_SQUARE, 0.5 * telling.max())  # small samples have weaker evidence
-    kept = np.flatnonzero((telling >= bar) & (in_toxic > expected))
-    kept = np.sort(kept[np.argsort(-telling[kept], kind="stable")][:MAX_FEATURES])
-
-    def matrix(rows: list[np.ndarray]) -> np.ndarray:
+    expected = F.col("seen") * (toxic / count)
+    spread = expected * (1 - toxic / count) * (1 - F.col("seen") / count)
+    best = (described.select(F.explode("plain").alias("feature"), "label")
+            .groupBy("feature").agg(F.count(F.lit(1)).alias("seen"), F.sum("label").alias("in_toxic"))
+            .filter((F.col("in_toxic") > expected) & (spread > 0))
+            .select("feature", ((F.col("in_toxic") - expected) ** 2 / spread).alias("telling"))
+            .orderBy(F.desc("telling"), "feature").limit(MAX_FEATURES).toPandas())
+    bar = min(MIN_CHI_SQUARE, 0.5 * best["telling"].max()) if len(best) else 0.0  # small samples have weaker evidence
+    return np.sort(best["feature"][best["telling"] >= bar].to_numpy(np.int32))
+
+
+def fit(kept: np.ndarray, plain: list, swapped: list, labels: np.ndarray) -> ToxicityModel:
+    """Logistic regression on the kept features, with a penalty on score changes under swapped identity terms.
+
+    ``plain[i]`` holds the kept features of text i, ``swapped[i]`` those it
+    has with its identity terms swapped, or None when it has no such terms.
+    """
+    def matrix(rows: list) -> np.ndarray:
         result = np.zeros((len(rows), len(kept)), np.float32)
         for i, row in enumerate(rows):
-            at = np.searchsorted(kept, row)
-            inside = at < len(kept)
-            result[i, at[inside][kept[at[inside]] == row[inside]]] = 1
+            result[i, np.searchsorted(kept, row)] = 1
         return result
 
     x = matrix(plain)
-    changed = [i for i, (a, b) in enumerate(zip(plain, swapped)) if len(a) != len(b) or (a != b).any()]
+    changed = [i for i, row in enumerate(swapped) if row is not None]
     change = x[changed] - matrix([swapped[i] for i in changed])
-    y = labels.astype(np.float32)
-    weights, bias = np.zeros(len(kept), np.float32), np.log(toxic / (count - toxic))
+    change = change[change.any(axis=1)]
+    y, count = labels.astype(np.float32), len(labels)
+    weights, bias = np.zeros(len(kept), np.float32), np.log(labels.sum() / (count - labels.sum()))
     first, second = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
     for step in range(1, 301):  # Adam
         error = (1 / (1 + np.exp(-np.clip(x @ weights + np.float32(bias), -50, 50))) - y).astype(np.float32)
         slope = x.T @ error / count + RIDGE * weights
-        if changed:
-            slope += COUNTERFACTUAL_PENALTY * change.T @ (change @ weights) / len(changed)
+        if len(change):
+            slope += COUNTERFACTUAL_PENALTY * change.T @ (change @ weights) / len(change)
         slope = np.append(slope, error.mean())
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         move = 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
@@ -131,22 +147,22 @@ def fit(plain: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray)
 
 
 def train(sample: DataFrame) -> ToxicityModel:
-    """Fit on a bounded sample with the columns ``doc_id``, ``text`` and ``label``; features are taken inside tasks."""
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own = [words(text) for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "label": batch["label"],
-                "plain": [features(w).tobytes() for w in own],
-                "swapped": [features({SWAPS.get(x, x) for x in w}).tobytes() if not w.isdisjoint(SWAPS) else b""
-                            for w in own]})
-
-    rows = (sample.select("doc_id", "text", "label")
-            .mapInPandas(describe, "doc_id long, label int, plain binary, swapped binary")
-            .toPandas().sort_values(["doc_id", "plain"]))
-    plain = [np.frombuffer(b, np.int32) for b in rows["plain"]]
-    swapped = [np.frombuffer(b, np.int32) if b else p for b, p in zip(rows["swapped"], plain)]
-    return fit(plain, swapped, rows["label"].to_numpy())
+    """Fit on a bounded sample with the columns ``doc_id``, ``text`` and ``label``.
+
+    The driver gets at most ``MAX_FEATURES`` small numbers per text.  Without
+    texts, or with only one label, every text gets that label (not toxic
+    without any).
+    """
+    described = checkpointed(describe(sample), "text-features")
+    count, toxic = described.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < toxic < count:
+        return ToxicityModel({}, 20.0 if count and toxic else -20.0)
+    kept = telling_features(described, count, toxic)
+    chosen = F.array(*map(F.lit, kept.tolist())).cast("array<int>")
+    rows = (described.select("doc_id", "label", F.array_intersect("plain", chosen).alias("plain"),
+                             F.array_intersect("swapped", chosen).alias("swapped"))
+            .orderBy("doc_id", "label", "plain").toPandas())
+    return fit(kept, rows["plain"].tolist(), rows["swapped"].tolist(), rows["label"].to_numpy())
 
 
 def toxicity_score(text: Column, model: ToxicityModel, spark) -> Column:

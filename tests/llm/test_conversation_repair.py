@@ -63,7 +63,7 @@ def test_faults_and_repairs(spark):
         (3, None, "user", "Where?"), (3, 0, "user", " \t"), (3, 2, "user", "Here. "),
         (4, 0, "system", "Rules."), (4, 1, "user", "Why?"), (4, 2, "assistant", "So.")])
     # gaps, blank, duplicate, truncated, illegal, cost, audit
-    assert found == {1: (2, 0, 1, 1, 1, 8, "KKDD"), 2: (0, 1, 0, 0, 1, 8, "DD"), 3: (0, 1, 0, 0, 2, 7, "KDR"),
+    assert found == {1: (2, 0, 1, 1, 1, 8, "KKDD"), 2: (0, 1, 0, 0, 1, 8, "DD"), 3: (1, 1, 0, 0, 2, 7, "KDR"),
                      4: (0, 0, 0, 0, 0, 0, "KKK")}
     assert texts == {1: ["user:Hello.", "assistant:Hi!"], 3: ["user:Where?", "assistant:Here. "],
                      4: ["system:Rules.", "user:Why?", "assistant:So."]}

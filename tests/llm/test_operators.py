@@ -11,7 +11,6 @@ import os
 import random
 from urllib.parse import quote
 
-import numpy as np
 import pytest
 import tiktoken
 
@@ -183,11 +182,12 @@ def test_language(spark):
     assert {r.doc_id: r.lang_pred for r in language.predict(docs, *model).collect()} == {0: "en", 1: "de", 5: "und", 6: "und"}
 
 
-def test_identity_terms_do_not_make_a_text_toxic():
-    clean = [prose(20) for _ in range(80)]
-    toxic = [f"{prose(20)} muslim scum" for _ in range(40)]
-    texts = [toxicity.words(t) for t in clean + toxic]
-    plain = [toxicity.features(t) for t in texts]
-    swapped = [toxicity.features({toxicity.SWAPS.get(w, w) for w in t}) for t in texts]
-    model = toxicity.fit(plain, swapped, np.array([0] * 80 + [1] * 40))
-    assert model.score(f"{prose(20)} scum") > 0.7 > 0.3 > model.score(f"{prose(20)} muslim")
+def test_identity_terms_do_not_make_a_text_toxic(spark):
+    texts = [(i, prose(20), 0) for i in range(80)] + [(i, f"{prose(20)} muslim scum", 1) for i in range(80, 120)]
+    sample = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    model = toxicity.train(sample)
+    tests = spark.createDataFrame([(0, f"{prose(20)} scum"), (1, f"{prose(20)} muslim"), (2, None), (3, "")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in tests.select("doc_id", toxicity.toxicity_score(tests["text"], model, spark).alias("score")).collect()}
+    assert scores[0] > 0.7 > 0.3 > scores[1] and scores[2] == scores[3] < 0.7
+    one_label = toxicity.train(sample.filter("label = 1"))
+    assert one_label.score("anything") > 0.99 and toxicity.train(sample.limit(0)).score("anything") < 0.01
