@@ -2,13 +2,15 @@
 
 Markup settles most of a page: what stands in an article or main element is
 text, what stands in menus, footers, forms, adverts and the like is not.
-Where a page does not mark its article, its host decides.  The words outside
-articles form one token stream per page, and the suffixes of all streams of a
-host are brought together by their first words, as in a suffix array; equal
-ones on several different pages are a long repeated substring.  Words covered
-by such a substring are boilerplate, the runs between them are kept.
-
-Articles themselves are never cut this way: a text that a site carries on
+Where the markup leaves it open, the host decides: on pages that do not mark
+their article, and for parts of an article whose class or id only hints at
+boilerplate (``share-price``).  The words outside plain article text form one
+token stream per page, and the suffixes of all streams of a host are brought
+together by their first words, as in a suffix array; equal ones on different
+pages are a long repeated substring.  Words covered by such a substring are
+boilerplate, the runs between them are kept.
+
+Plain article text is never cut this way: a text that a site carries on
 several pages is still the text of each.
 """
 
@@ -28,10 +30,10 @@ from crossrate.llm.texts import chunks, string_hash, window_hashes, word_hashes
 from crossrate.session import checkpointed
 
 RUN_WORDS = 8
-MIN_PAGES = 3
+MIN_PAGES = 2
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
-NAMES = re.compile(r"""(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?/][^>]*>""", re.DOTALL)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HOST = re.compile(r"^[a-z][a-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", re.IGNORECASE)
 
 RAW = {"script", "style", "template", "noscript", "title", "textarea", "iframe", "svg", "math", "object", "select", "head"}
@@ -39,19 +41,39 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 OUTSIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "header"}
-# Parts of class, id and role values that name what is not the article.
+# Words in class, id and role names that name what is not the article.
 OUTSIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "overlay", "popup", "promo", "related",
     "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that say nothing of their own beside one of those (``sidebar-left``, ``has-sidebar``).
+LAYOUT_NAMES = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "column", "container", "content", "form", "has", "icons",
+    "inner", "items", "layout", "left", "links", "list", "main", "outer", "page", "panel", "posts", "right", "row", "section",
+    "site", "slot", "top", "with", "wrap", "wrapper"}
 MAIN_NAMES = {"main", "articlebody"}
 
-ARTICLE, OPEN, BOILERPLATE = 0, 1, 2
+# Unmarked text counts on pages without an article, hinted text is part of an article.
+ARTICLE, OPEN, BOILERPLATE, HINTED = 0, 1, 2, 5
 # While a page is read: below a class or id that names boilerplate, and in an article below such a name.
 NAMED, NESTED = 3, 4
 
 
+def outside_names(attributes: list[tuple[str, str]]) -> tuple[set[str], bool]:
+    """The attributes with a name that stands for boilerplate, and whether another one hints at it with some of its words."""
+    clear, hint = set(), False
+    for attribute, value in attributes:
+        for name in value.split():
+            parts = set(re.findall("[a-z]+", name))
+            if not parts.isdisjoint(OUTSIDE_NAMES):
+                if parts <= OUTSIDE_NAMES | LAYOUT_NAMES:
+                    clear.add(attribute)
+                else:
+                    hint = True
+    return clear, hint
+
+
 def blocks(page: str) -> list[tuple[int, str]]:
     """The text blocks of a page in order, each with what its markup says about it.
 
@@ -91,13 +113,12 @@ def blocks(page: str) -> list[tuple[int, str]]:
             end = re.compile(rf"</{re.escape(tag)}\s*>" + ("|(?=<body)" if tag == "head" else ""), re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif tag and tag not in EMPTY and not match[3].endswith("/"):
-            named = [(name.lower(), part) for name, *value in NAMES.findall(match[3])
-                     for part in re.split(r"[^a-z]+", "".join(value).lower())]
-            names = {part for _, part in named}
+            named = [(name.lower(), "".join(value).lower()) for name, *value in NAMES.findall(match[3])]
+            names = {name for _, value in named for name in re.findall("[a-z]+", value)}
             new = kind
             if kind != BOILERPLATE:
-                outside = [name for name, part in named if part in OUTSIDE_NAMES]
-                if tag in OUTSIDE and not (tag == "header" and kind in (ARTICLE, NESTED)):
+                outside, hint = outside_names(named)
+                if tag in OUTSIDE and not (tag == "header" and kind in (ARTICLE, HINTED, NESTED)):
                     new = BOILERPLATE
                 elif outside and tag not in ("html", "body", "article", "main"):
                     new = BOILERPLATE if "role" in outside else NAMED
@@ -106,6 +127,8 @@ def blocks(page: str) -> list[tuple[int, str]]:
                         new = ARTICLE
                     elif tag == "article":
                         new = NAMED if outside else NESTED
+                elif kind in (ARTICLE, HINTED):
+                    new = HINTED if hint else kind
                 elif tag in ("article", "main") or not names.isdisjoint(MAIN_NAMES):
                     new = ARTICLE
             if new != kind:
@@ -121,12 +144,13 @@ def blocks(page: str) -> list[tuple[int, str]]:
 
 
 def _unmarked(found: list[tuple[int, str]]) -> bool:
-    return all(kind != ARTICLE for kind, _ in found)
+    return all(kind not in (ARTICLE, HINTED) for kind, _ in found)
 
 
 def _suffixes(found: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
-    """The words outside articles: a hash of the first words of every suffix, and which words are unmarked text."""
-    stream = [(word_hashes(text), kind == OPEN) for kind, text in found if kind != ARTICLE]
+    """The words outside plain articles: a hash of the first words of every suffix, and for which words the host decides."""
+    unclear = (OPEN,) if _unmarked(found) else (HINTED,)
+    stream = [(word_hashes(text), kind in unclear) for kind, text in found if kind != ARTICLE]
     if not stream:
         return np.zeros(0, np.uint64), np.zeros(0, bool)
     words = np.concatenate([w for w, _ in stream])
@@ -134,19 +158,20 @@ def _suffixes(found: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _suffix_table(pages: DataFrame) -> DataFrame:
-    """Suffixes of all pages: host, hash of the first words, page, start, and whether an unmarked page asks for it."""
+    """Suffixes of all pages: host, hash of the first words, page, start, and whether the page asks for it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in chunks(batch, "html"):
                 rows = []
                 for page, url, text in zip(part.column("page").to_pylist(), part.column("url").to_pylist(), texts):
                     found = blocks(text)
-                    keys, is_open = _suffixes(found)
+                    keys, unclear = _suffixes(found)
                     if len(keys):
                         host = string_hash((HOST.match(url or "") or [None, ""])[1].lower())
                         # equal pages count as one, however often they were fetched
                         content = string_hash("\n".join(t for _, t in found))
-                        asks = is_open[:len(keys)] & _unmarked(found)
+                        # a suffix covers the words that follow its start, too
+                        asks = np.convolve(unclear, np.ones(RUN_WORDS))[RUN_WORDS - 1:][:len(keys)] > 0
                         rows.append([np.full(len(keys), host, np.uint64).view(np.int64), keys.view(np.int64),
                                      np.full(len(keys), content, np.uint64).view(np.int64), np.full(len(keys), page),
                                      np.arange(len(keys), dtype=np.int32), asks])
@@ -158,24 +183,26 @@ def _suffix_table(pages: DataFrame) -> DataFrame:
 
 
 def _texts(pages: DataFrame) -> DataFrame:
-    """The main text of pages; ``starts`` names the repeated suffixes of pages without a marked article."""
+    """The main text of pages; ``starts`` names the repeated suffixes that touch unclear text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in chunks(batch, "html"):
                 result = []
                 for text, starts in zip(texts, part.column("starts").to_pylist()):
                     found = blocks(text)
-                    if not _unmarked(found):
-                        result.append(" ".join(t for kind, t in found if kind == ARTICLE))
-                        continue
                     covered = {s + i for s in starts or () for i in range(RUN_WORDS)}
+                    unclear = OPEN if _unmarked(found) else HINTED
                     place, kept = 0, []
                     for kind, own in found:
+                        if kind == ARTICLE:
+                            kept.append(own)
+                            continue
                         words = own.split(" ")
-                        if kind == OPEN:
+                        if kind == unclear:
                             kept += [w for i, w in enumerate(words, place) if i not in covered]
                         place += len(words)
-                    result.append(" ".join(kept))
+                    # a page that repeats as a whole is a copied article
+                    result.append(" ".join(kept or (own for kind, own in found if kind == OPEN == unclear)))
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(result, pa.string())],
                                                  names=["page_id", "url", "text"])
 
@@ -188,7 +215,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Returns one row per input row: ``page_id``, ``url`` and ``text``, empty
     when the page has none or its html is null.  Blocks are joined by one
-    space in page order.
+    space in page order.  A page whose unmarked text repeats as a whole keeps it.
     """
     source = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url").alias("page"))
     suffixes = checkpointed(_suffix_table(source.select("page", "url", "html")), "suffixes")

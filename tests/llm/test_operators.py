@@ -170,6 +170,23 @@ def test_articles_inside_named_layout():
     assert main_text.blocks("<p>Text</p><div class='related'><article>Teaser</article></div>")[0] == (main_text.OPEN, "Text")
 
 
+def test_names_that_only_hint_at_boilerplate(spark):
+    sharing = "Tell all of your friends about this page and win a prize"
+    own = [prose(12) for _ in range(2)]
+    pages = spark.createDataFrame([(i, "http://a.b/", f"<article><p>{t}</p><p class='share-price'>Shares fell {i}.</p>"
+                                    f"<p class='share-this-page'>{sharing}</p><p title=it's>End</p></article><nav>It's a menu</nav>")
+                                   for i, t in enumerate(own)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert found == {i: f"{t} Shares fell {i}. End" for i, t in enumerate(own)}
+
+
+def test_copied_pages_keep_their_text(spark):
+    pages = spark.createDataFrame([(i, "http://a.b/", f"<p>{'One two three four five six seven eight nine.'}</p><nav>{i}</nav>")
+                                   for i in range(3)], "page_id long, url string, html string")
+    assert {r.text for r in main_text.extract_main_text(pages).collect()} == {"One two three four five six seven eight nine."}
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_text_after_a_self_closed_drawing_stays():
     assert main_text.blocks("<article>One <svg width='5'/>two</article>") == [(0, "One"), (0, "two")]
 
