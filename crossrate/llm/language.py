@@ -26,7 +26,8 @@ DOCUMENTS = -1  # the bucket that counts a language's documents
 def trigram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all trigrams of the lower-cased texts, and where each text's trigrams start.
 
-    Every text is framed by spaces, so that it has trigrams even when it is short.
+    Every text is framed by spaces, so that it has trigrams even when it is
+    short.  Trigrams that would reach into the next text are left out.
     """
     framed = [f" {text.lower()}  " for text in texts]
     points = np.frombuffer("".join(framed).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -34,7 +35,9 @@ def trigram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashed = points[:-2] * np.uint32(0x9E3779B1) + points[1:-1] * np.uint32(0x85EBCA77) + points[2:] * np.uint32(0xC2B2AE3D)
     hashed ^= hashed >> np.uint32(15)
     buckets = (hashed * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - BUCKET_BITS)
-    return buckets.astype(np.int64), np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    ends = np.cumsum(lengths)
+    buckets = np.delete(buckets, np.concatenate([ends[:-1] - 1, ends[:-1] - 2]))
+    return buckets.astype(np.int64), ends - lengths - 2 * np.arange(len(texts))
 
 
 def train(documents: DataFrame, learn_from: Column) -> tuple[list[str], np.ndarray]:
@@ -72,7 +75,8 @@ def predict(documents: DataFrame, languages: list[str], log_probabilities: np.nd
     """The most probable language of every document's whole text.
 
     Returns ``doc_id``, ``lang_pred`` and ``score``, the posterior
-    probability.  Texts that are null or have no letter, and all texts when
+    probability; of equally probable languages the alphabetically first is
+    taken.  The result for a text depends on nothing but the text and the model.  Texts that are null or have no letter, and all texts when
     no language was learned, are ``und`` with score 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast((languages, np.ascontiguousarray(log_probabilities.T)))

@@ -1,19 +1,26 @@
 """Secrets in whole texts, also below layers of encoding.
 
-Each text starts a worklist.  A layer is scanned for secrets, then every part
-of it that decodes (percent escapes, Unicode escapes, base64, compressed data
-inside base64) adds a new layer, until nothing new turns up; a layer already
-seen at the same place is not taken again, so cycles end.  Spans found in a layer are mapped
-back to the characters of the original text.
+A layer is scanned for secrets, then every part of it that decodes (percent
+escapes, Unicode escapes, base64, compressed data) becomes a layer of its own,
+until nothing new turns up.  A layer seen before at the same place is not taken
+again, so cycles end.  Spans found in a layer are mapped back, from layer to
+layer, to the characters of the original text.
+
+All kinds of secrets are plain ASCII.  Decoded bytes are therefore read one by
+one as characters: bytes that are no text hide nothing around them, and places
+need no table.  Layers are made one at a time, and large compressed ones in
+overlapping parts, so memory stays a small multiple of the text.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,10 +33,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-# A decoded layer of one text may not grow beyond this; larger ones are compression bombs.
-MAX_LAYER_BYTES = 50_000_000
+ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+ESCAPE_WIDTHS = {"%": 3, "u": 6, "x": 4}
+# A run may go on over line breaks.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+STANDARD_ALPHABET = str.maketrans("-_", "+/")
+# How gzip and zlib streams begin.
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+PART_BYTES = 16 << 20
+OVERLAP_BYTES = 1 << 16
 
 Span = tuple[int, int, str]
 
@@ -42,122 +55,124 @@ def scan_layer(text: str) -> list[Span]:
     return found
 
 
-def _readable(data: bytes) -> str | None:
-    """The text that bytes hold, or None when they are no text."""
-    try:
-        return data.decode("utf-8") or None
-    except UnicodeDecodeError:
-        return None
-
-
-def _unescape(run: str) -> str | None:
-    if run[0] == "%":
-        return _readable(bytes.fromhex(run.replace("%", "")))
-    units = re.findall(r"\\u(....)|\\x(..)", run)
-    data = b"".join(int(u or x, 16).to_bytes(2, "big") for u, x in units)
-    try:
-        return data.decode("utf-16-be")
-    except UnicodeDecodeError:
-        return None
-
-
-def _inflate(data: bytes) -> bytes | None:
-    """The content of a gzip or zlib stream."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
-        return None
-    try:
-        stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        return stream.decompress(data, MAX_LAYER_BYTES)
-    except zlib.error:
-        return None
-
-
-def _unbase64(run: str) -> str | None:
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return None
-    for _ in range(20):  # nested compression
-        inner = _inflate(data)
-        if inner is None:
-            break
-        data = inner
-    return _readable(data)
-
-
-def _text_from(run: str, start: int) -> tuple[int, str]:
-    """The text that begins at a place of a base64 run, as far as its bytes are text, and how much of the run it takes."""
-    length = len(run) - start
-    length -= length % 4 == 1
-    size = 64
-    while True:
-        part = run[start:start + min(size, length)].replace("-", "+").replace("_", "/")
-        data = base64.b64decode(part + "=" * (-len(part) % 4))
-        if size == 64 and _inflate(data) is not None:
-            plain = _unbase64(run[start:start + length])
-            if plain is not None:
-                return length, plain
-        try:
-            good = len(data)
-            data.decode("utf-8")
-        except UnicodeDecodeError as error:
-            good = error.start
-        # a character may be cut where the part ends
-        if good < len(data) - 3 or size >= length:
-            return min(length, -(-good * 4 // 3)), data[:good].decode("utf-8")
-        size *= 4
-
-
-def _base64_texts(run: str) -> Iterator[tuple[int, int, str]]:
-    """The texts in a base64 run: start and end in the run, and the text.
-
-    Path names next to the encoded part use the same characters, so a run that
-    is no text as a whole is also decoded from each separator on.
+@dataclass(eq=False)
+class Layer:
+    """A decoded text, with the way from a range of its characters to their range in the layer above."""
+
+    text: str
+    above: Layer | None = None
+    source: Callable[[int, int], tuple[int, int]] | None = None
+    binary: bool = False
+
+    def place(self, start: int, end: int) -> tuple[int, int]:
+        """Where characters of the layer come from in the original text."""
+        layer = self
+        while layer.above is not None:
+            start, end = layer.source(start, end)
+            layer = layer.above
+        return start, end
+
+
+def pieces_source(pieces: list[tuple[int, int, int]]) -> Callable[[int, int], tuple[int, int]]:
+    """The way up through pieces of (length, place above, characters above for each of its own)."""
+    begins = [0, *accumulate(length for length, _, _ in pieces)]
+
+    def source(start: int, end: int) -> tuple[int, int]:
+        first, last = (bisect_right(begins, at, hi=len(pieces)) - 1 for at in (start, max(start, end - 1)))
+        low = pieces[first][1] + (start - begins[first]) * pieces[first][2]
+        return low, pieces[last][1] + (max(end, start + 1) - begins[last]) * pieces[last][2]
+
+    return source
+
+
+def unescaped(layer: Layer) -> Iterator[Layer]:
+    """The layer with all its escapes replaced by the characters they name, if it has any."""
+    parts, pieces, at = [], [], 0
+    for m in ESCAPES.finditer(layer.text):
+        width = ESCAPE_WIDTHS["%" if m[0][0] == "%" else m[0][1]]
+        plain = "".join(chr(int(code, 16)) for code in re.split(r"%|\\[ux]", m[0])[1:])
+        parts += [layer.text[at:m.start()], plain]
+        pieces += [(m.start() - at, at, 1), (len(plain), m.start(), width)]
+        at = m.end()
+    if parts:
+        pieces.append((len(layer.text) - at + 1, at, 1))
+        yield Layer("".join(parts) + layer.text[at:], layer, pieces_source([p for p in pieces if p[0]]), layer.binary)
+
+
+def from_base64(layer: Layer) -> Iterator[Layer]:
+    """What base64 runs stand for.
+
+    Paths and long words next to an encoded part use the same characters, so
+    a run is decoded from each of its first four characters on: one of them
+    is in step with the encoded part, wherever that begins.
     """
-    plain = _unbase64(run)
-    if plain is not None:
-        yield 0, len(run), plain
-        return
-    body = run.rstrip("=")
-    done = [0] * 4  # starts that differ by whole groups of four decode alike
-    for start in [0, *(m.end() for m in re.finditer("[/_-]", body))]:
-        if start >= done[start % 4] and len(body) - start >= 16:
-            size, plain = _text_from(body, start)
-            if size >= 16:
-                done[start % 4] = start + size
-                yield start, start + size, plain
-
-
-def decoded_parts(text: str) -> Iterator[tuple[int, list[int], str]]:
-    """Layers one step below a text: where the encoded part starts, the offsets of its pieces, the decoded text.
-
-    ``offsets`` has one entry per decoded character plus the end, so that
-    the decoded characters i to j came from start + offsets[i] up to
-    start + offsets[j].  Compressed data is mapped as a whole.
+    for m in BASE64.finditer(layer.text):
+        lines = [(line.start(), line[0]) for line in BASE64_LINE.finditer(m[0])]
+        run = "".join(line for _, line in lines).translate(STANDARD_ALPHABET)
+        above = pieces_source([(len(line), m.start() + start, 1) for start, line in lines])
+        for shift in range(4):
+            length = len(run) - shift
+            length -= length % 4 == 1
+            data = base64.b64decode(run[shift:shift + length] + "=" * (-length % 4))
+
+            def source(start: int, end: int, size: int = 1, shift: int = shift, length: int = length) -> tuple[int, int]:
+                return above(shift + start * size * 4 // 3, shift + min(length, -(-end * size * 4 // 3)))
+
+            yield Layer(data.decode("latin-1"), layer, source, binary=True)
+            if data.count(0) >= len(data) // 4 > 0:  # two bytes for each character
+                for first in (0, 1):
+                    yield Layer(data[first::2].decode("latin-1"), layer, lambda i, j, up=source: up(i, j, 2), binary=True)
+
+
+def inflated(stream: Iterator[bytes], unread: list[int]) -> Iterator[bytes]:
+    """The content of a compressed stream and of all streams that follow it, as far as it can be read.
+
+    The number of bytes that could not be read is put into ``unread``.
     """
-    if "%" in text or "\\" in text:
-        pieces, offsets, at = [], [], 0
-        for m in ESCAPES.finditer(text):
-            plain = _unescape(m[0])
-            if plain is None:
-                continue
-            pieces += [text[at:m.start()], plain]
-            offsets += range(at, m.start())
-            width = len(m[0]) / len(plain)
-            offsets += [m.start() + int(i * width) for i in range(len(plain))]
-            at = m.end()
-        if at:
-            offsets += range(at, len(text) + 1)
-            yield 0, offsets, "".join(pieces) + text[at:]
-    for m in BASE64.finditer(text):
-        for start, end, plain in _base64_texts(m[0]):
-            size = end - start
-            width = size / len(plain)
-            whole = len(plain.encode("utf-8")) > size  # only compression makes it longer
-            yield m.start() + start, ([0] * len(plain) if whole else [int(i * width) for i in range(len(plain))]) + [size], plain
+    inflate = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    for data in stream:
+        while data:
+            try:
+                part = inflate.decompress(data, PART_BYTES)
+            except zlib.error:
+                unread[:] = [len(data)]
+                return
+            if part:
+                yield part
+            if inflate.eof:
+                data, inflate = inflate.unused_data, zlib.decompressobj(zlib.MAX_WBITS | 32)
+            else:
+                data = inflate.unconsumed_tail
+
+
+def decompressed(layer: Layer) -> Iterator[Layer]:
+    """The content of compressed data in a binary layer; its characters all come from the whole of the data."""
+    data = layer.text.encode("latin-1", "replace")
+    done = 0
+    for m in COMPRESSED.finditer(data):
+        if m.start() < done:  # the same data, already read as part of a longer stream
+            continue
+        start, unread = m.start(), [0]
+        parts = inflated(iter([data[start:]]), unread)
+        first, second = next(parts, b""), next(parts, None)
+        while second is not None and COMPRESSED.match(first):  # compressed again, and too large for one layer
+            parts = inflated(chain([first, second], parts), [0])
+            first, second = next(parts, b""), next(parts, None)
+        before = b""
+        for part in chain([first], [second] if second else [], parts):
+            if part:
+                yield Layer((before + part).decode("latin-1"), layer, lambda i, j, start=start: (start, len(data)), binary=True)
+            before = part[-OVERLAP_BYTES:]
+        done = len(data) - unread[0]
+
+
+def layers_below(layer: Layer) -> Iterator[Layer]:
+    """All layers one step below."""
+    if "%" in layer.text or "\\" in layer.text:
+        yield from unescaped(layer)
+    yield from from_base64(layer)
+    if layer.binary:
+        yield from decompressed(layer)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -166,22 +181,18 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         return span[0], KINDS.index(span[2]), span[1]
 
     base = sorted(scan_layer(text), key=order)
-    spans, seen = set(base), {(text, 0, len(text))}
-    worklist = [(text, None)]
+    spans, seen = set(base), {(hash(text), 0, len(text))}
+    worklist = [layers_below(Layer(text))]
     while worklist:
-        layer, origin = worklist.pop()
-        for start, offsets, plain in decoded_parts(layer):
-            # positions of the decoded characters in the original text
-            places = [start + o for o in offsets]
-            if origin is not None:
-                places = [origin[p] for p in places]
-            if (plain, places[0], places[-1]) in seen:
-                continue
-            seen.add((plain, places[0], places[-1]))
-            for begin, end, kind in scan_layer(plain):
-                low, high = places[begin], places[end]
-                spans.add((low, high if high > low else places[-1], kind))
-            worklist.append((plain, places))
+        layer = next(worklist[-1], None)
+        if layer is None:
+            worklist.pop()
+            continue
+        key = (hash(layer.text), *layer.place(0, len(layer.text)))
+        if key not in seen:
+            seen.add(key)
+            spans.update((*layer.place(start, end), kind) for start, end, kind in scan_layer(layer.text))
+            worklist.append(layers_below(layer))
     return base, sorted(spans, key=order)
 
 

@@ -9,8 +9,10 @@ import base64
 import gzip
 import os
 import random
+from collections import Counter
 from urllib.parse import quote
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -199,6 +201,37 @@ def test_language(spark):
     assert {r.doc_id: r.lang_pred for r in language.predict(docs, *model).collect()} == {0: "en", 1: "de", 5: "und", 6: "und"}
 
 
+def plain_language(text: str, samples: dict[str, list[str]]) -> dict[str, float]:
+    """Posterior probability of each language by counting trigrams one by one."""
+    def buckets(sample: str) -> list[int]:
+        return language.trigram_buckets([sample])[0].tolist()
+
+    size, logs = 1 << language.BUCKET_BITS, {}
+    for lang, own in samples.items():
+        counts = Counter(b for sample in own for b in buckets(sample))
+        total = sum(counts.values()) + size
+        logs[lang] = (np.log(len(own) / sum(map(len, samples.values())))
+                      + sum(np.log((counts[b] + 1) / total) for b in buckets(text)))
+    odds = {lang: np.exp(v - max(logs.values())) for lang, v in logs.items()}
+    return {lang: v / sum(odds.values()) for lang, v in odds.items()}
+
+
+def test_a_text_has_the_same_language_beside_any_other(spark):
+    samples = {"en": ["the house", "and the garden", "the"], "de": ["das haus", "und der garten"], "fr": ["été", "être la"]}
+    learned = [(i, text, lang) for i, (lang, text) in enumerate((lang, t) for lang, own in samples.items() for t in own)]
+    docs = spark.createDataFrame(learned, "doc_id long, text string, lang string").coalesce(1)
+    model = language.train(docs, docs["doc_id"] >= 0)
+    texts = ["de", "the", "de", "être", "de", "", "a", "garten " * 9]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for row in language.predict(table, *model).collect():
+        if texts[row.doc_id]:
+            expected = plain_language(texts[row.doc_id], samples)
+            assert row.score == pytest.approx(expected[row.lang_pred]) and row.score >= max(expected.values()) - 1e-9
+    assert len({r.score for r in language.predict(table.filter("text = 'de'"), *model).collect()}) == 1
+    nothing = language.train(docs.limit(0), docs["doc_id"] >= 0)
+    assert {(r.lang_pred, r.score) for r in language.predict(table, *nothing).collect()} == {("und", 0.0)}
+
+
 def test_identity_terms_do_not_make_a_text_toxic(spark):
     texts = [(i, prose(20), 0) for i in range(80)] + [(i, f"{prose(20)} muslim scum", 1) for i in range(80, 120)]
     sample = spark.createDataFrame(texts, "doc_id long, text string, label int")
