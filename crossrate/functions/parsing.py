@@ -82,7 +82,7 @@ def review_date_ms(col: Column) -> Column:
     """'<d> de <month> de <yyyy>' as epoch ms at UTC midnight, else null.
 
     Days 29-31 past the end of the month become its last day; day 0 and
-    days above 31 do not read.  The value does not depend on the session
+    days above 31 do not read, nor does the year 0000.  The value does not depend on the session
     time zone: it is computed from the day number of the date.
     """
     ok = col.rlike(REVIEW_DATE_PATTERN)
@@ -91,7 +91,7 @@ def review_date_ms(col: Column) -> Column:
     year = F.regexp_extract(col, REVIEW_DATE_PATTERN, 3).try_cast("int")
     position = F.array_position(F.array(*[F.lit(m) for m in SPANISH_MONTHS + ENGLISH_MONTHS]), month_name)
     month = ((position - 1) % 12 + 1).cast("int")
-    valid = ok & (position > 0) & (day >= 1) & (day <= 31)
+    valid = ok & (position > 0) & (day >= 1) & (day <= 31) & (year >= 1)
     first = F.make_date(F.when(valid, year), F.when(valid, month), F.lit(1))
     date = F.least(F.date_add(first, day - 1), F.last_day(first))
     return F.when(valid, F.unix_date(date).cast("long") * F.lit(MS_PER_DAY))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from crossrate import schemas
 from crossrate.operators import aggregates as agg
-from crossrate.operators import cleaning, extract, insights, pages, quality, views
+from crossrate.operators import cleaning, extract, insights, name_repair, pages, quality, tastes, timelines, views
 from crossrate.operators import countries as ctry
 from crossrate.plans import crawl as crawl_plan
 from crossrate.plans import profiles as prof
-from crossrate.plans import review_store
+from crossrate.plans import review_search, review_store, score_model, table_store
 from crossrate.session import checkpointed, scratch_dir
 from crossrate.sources import csv_files, profiles_json, tables
 from crossrate.streaming import profiles as stream_profiles
@@ -285,6 +285,48 @@ def refresh_reviews_from_recrawl(spark: SparkSession, data_dir: str, store: str
                                 initial=tables.table_path(data_dir, "film_reviews"))
 
 
+def _recrawled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl_plan.build_reviews(tables.crawl_pages(spark, data_dir), tables.film_catalog(spark, data_dir)).accepted
+
+
+def preview_map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country pairs whose votes or mean score the stored crawl would change; nothing stored is touched."""
+    return review_store.pair_changes(tables.film_reviews(spark, data_dir), _recrawled_reviews(spark, data_dir),
+                                     tables.country_names(spark, data_dir))
+
+
+def refresh_catalog_from_recrawl(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The stored catalogue with the films of a new crawl added or renewed, kept in the folder ``store``."""
+    listed = crawl_plan.build_catalog(tables.crawl_pages(spark, data_dir)).accepted
+    return table_store.refresh(spark, store or scratch_dir(spark, "catalog-store"), schemas.CATALOG, listed,
+                               initial=tables.film_catalog(spark, data_dir))
+
+
+def update_map_from_crawls(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Country profiles after applying the crawl month by month to the stored reviews.
+
+    The review table and the published object (``profiles.json``, replaced by
+    each run) are kept in the folder ``store``, or in a new scratch folder.
+    """
+    root = store or scratch_dir(spark, "map-store")
+    reviews = review_store.apply_crawls(
+        spark, f"{root}/reviews", review_store.crawl_months(tables.crawl_pages(spark, data_dir)),
+        tables.film_catalog(spark, data_dir), initial=tables.table_path(data_dir, "film_reviews"))
+    profiles = checkpointed(prof.build_country_profiles(reviews, tables.country_names(spark, data_dir)))
+    profiles_json.publish_profiles_json(profiles, f"{root}/profiles.json")
+    return profiles
+
+
+def crawl_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next page to fetch for every listing letter and catalogued film that is not complete."""
+    return pages.crawl_worklist(pages.classify_pages(tables.crawl_pages(spark, data_dir)), tables.film_catalog(spark, data_dir))
+
+
+def page_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every crawled url with the time it was valid."""
+    return timelines.page_history(tables.crawl_pages(spark, data_dir))
+
+
 # --- publishing: JSON object and map views --------------------------------------
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,6 +393,12 @@ def publish_map_layers(spark: SparkSession, data_dir: str, store: str | None = N
     return spark.read.parquet(out)
 
 
+def country_map_view(spark: SparkSession, data_dir: str, country: str = "CAS", direction: str = "given",
+                     use_avg: bool = False) -> DataFrame:
+    """One view of the map: colour and label of every region for a country, direction and midpoint."""
+    return views.map_view(_profiles(spark, data_dir), tables.map_regions(spark, data_dir), country, direction, use_avg)
+
+
 # --- round trips of the exchanged files ------------------------------------------
 
 def catalog_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,3 +473,66 @@ def film_country_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film code and release year, the films reviewed and the mean score they received."""
     return insights.film_country_trend(tables.film_reviews(spark, data_dir), tables.film_catalog(spark, data_dir),
                                        tables.country_names(spark, data_dir))
+
+
+def reviewer_country_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer code, the change of its mean score from one review year to the next."""
+    return timelines.reviewer_country_drift(reviews_per_year(spark, data_dir))
+
+
+def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each film's reviews follow each other closely."""
+    return timelines.review_bursts(tables.film_reviews(spark, data_dir))
+
+
+def similar_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the film scores of every two reviewer codes."""
+    return tastes.similar_countries(tables.film_reviews(spark, data_dir), tables.country_names(spark, data_dir))
+
+
+def films_reviewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of films that at least ten people have all reviewed."""
+    return tastes.films_reviewed_together(tables.film_reviews(spark, data_dir))
+
+
+def consensus_scores(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Film scores with unreliable reviewers counting less; their reliability is written to the folder ``store``."""
+    films, reviewers = tastes.consensus_scores(tables.film_reviews(spark, data_dir))
+    reviewers.write.parquet(store or scratch_dir(spark, "reviewer-reliability"))
+    return films
+
+
+def country_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known names spelled like the observed names that the dimension cannot resolve."""
+    return name_repair.country_name_suggestions(unmatched_country_names(spark, data_dir), tables.country_names(spark, data_dir))
+
+
+# --- score predictions and search ------------------------------------------------
+
+def _stored_model(spark: SparkSession, reviews: DataFrame, store: str | None) -> DataFrame:
+    """The score model learned from the older reviews, written to ``store`` and read back."""
+    path = store or scratch_dir(spark, "score-model")
+    score_model.fit(reviews.filter(F.col("timestamp_ms") < score_model.LEARN_UNTIL_MS)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def predict_review_scores(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The newer reviews with the scores that a model of the older ones predicts; the model goes to the folder ``store``."""
+    reviews = tables.film_reviews(spark, data_dir)
+    newer = (reviews.filter(F.col("timestamp_ms") >= score_model.LEARN_UNTIL_MS)
+             .select("movie_id", "movie_country", "user_name", "user_country", "timestamp_ms", "user_rating"))
+    return score_model.predict(_stored_model(spark, reviews, store), newer)
+
+
+def recommend_films(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Ten films for every named reviewer that they have not reviewed, by predicted score."""
+    reviews = tables.film_reviews(spark, data_dir)
+    return score_model.recommend(_stored_model(spark, reviews, store), reviews)
+
+
+def search_reviews(spark: SparkSession, data_dir: str, searches: tuple[str, ...] = ("mar lor", "GUTÚ", "tú ñe bré"),
+                   store: str | None = None) -> DataFrame:
+    """The ten reviews that match each search best, from an index built in the new folder ``store``."""
+    root = store or scratch_dir(spark, "review-index")
+    review_search.build_index(tables.film_reviews(spark, data_dir), root)
+    return review_search.search(spark, root, list(searches))

@@ -142,3 +142,29 @@ def catalog_review_pages(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     reviews = runs.filter(F.col("kind") == "reviews").select("page_id", F.col("page_key").alias("movie_id"), "page_no")
     return reviews.join(catalog.select("movie_id"), "movie_id", "inner").select("page_id", "movie_id", "page_no")
+
+
+# Every listing letter of the site.
+LISTING_LETTERS = (*"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0-9")
+
+
+def crawl_worklist(classified: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The next page to fetch for every listing letter and catalogued film that is not complete.
+
+    A run is complete when the page after its kept ones was answered.  Films
+    and letters without any stored page start at page 1.
+    """
+    spark = classified.sparkSession
+    letters = spark.createDataFrame([("catalog", letter) for letter in LISTING_LETTERS], "kind string, page_key string")
+    needed = letters.union(catalog.select(F.lit("reviews"), "movie_id").distinct())
+    attempts = checkpointed(classified.groupBy("url", *PAGE_KEYS).agg(
+        F.count_if(F.col("status").isNull()).alias("failed"),
+        F.min(F.when(F.col("status").isNotNull(), F.col("page_id"))).alias("page_id"),
+        F.min_by("status", F.when(F.col("status").isNotNull(), F.col("page_id"))).alias("status")), "url-answers")
+    runs = run_lengths(good_pages(attempts.filter(F.col("status").isNotNull())))
+    tried = attempts.groupBy(*KEYS, F.col("page_no").alias("next_page")).agg(
+        F.sum("failed").alias("failed_attempts"), F.count("status").alias("answered"))
+    return (needed.join(runs, list(KEYS), "left")
+            .select(*KEYS, (F.coalesce("kept_pages", F.lit(0)) + 1).cast("int").alias("next_page"))
+            .join(tried, [*KEYS, "next_page"], "left").filter(F.coalesce("answered", F.lit(0)) == 0)
+            .select(*KEYS, "next_page", F.coalesce("failed_attempts", F.lit(0)).cast("long").alias("failed_attempts")))

@@ -77,3 +77,20 @@ SELECT k.page_id, c.movie_id, k.page_no
 FROM kept k JOIN film_catalog c ON k.page_key = c.movie_id
 WHERE k.kind = 'reviews'
 """
+
+CRAWL_WORKLIST_SQL = CLASSIFIED_CTE + """
+, needed AS (
+  SELECT 'catalog' AS kind, chr(65 + i::int) AS page_key FROM range(26) r(i)
+  UNION ALL SELECT 'catalog', '0-9'
+  UNION ALL SELECT DISTINCT 'reviews', movie_id FROM film_catalog
+),
+next_pages AS (
+  SELECT n.kind, n.page_key, (1 + count(k.page_no))::int AS next_page
+  FROM needed n LEFT JOIN kept k ON n.kind = k.kind AND n.page_key = k.page_key
+  GROUP BY ALL
+)
+SELECT n.kind, n.page_key, n.next_page, count(c.page_id) AS failed_attempts
+FROM next_pages n LEFT JOIN classified c ON n.kind = c.kind AND n.page_key = c.page_key AND n.next_page = c.page_no
+GROUP BY ALL
+HAVING count(c.status) = 0
+"""

@@ -105,3 +105,9 @@ SELECT k.code,
        (SELECT count(*) FROM map_regions m WHERE m.geo_id = k.code) AS regions
 FROM (SELECT country AS code FROM codes UNION SELECT geo_id FROM map_regions) k
 """
+
+# One request of the map; the parameters are those of the job's defaults.
+COUNTRY_MAP_VIEW_SQL = f"""
+SELECT geo_id, geo_name, avg_rating, votes, is_selected, has_profile, fill, label FROM ({PUBLISH_MAP_LAYERS_SQL})
+WHERE view_country = 'CAS' AND direction = 'given' AND NOT use_avg
+"""

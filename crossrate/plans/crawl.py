@@ -10,6 +10,7 @@ HTML is never parsed twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from crossrate import schemas
 from crossrate.operators import cleaning, extract, pages
 from crossrate.operators.sizing import fits_broadcast
-from crossrate.session import checkpointed, commit_marker, mark_committed
+from crossrate.session import checkpointed, mark_committed, read_commit_markers
 from crossrate.sources import csv_files
 from crossrate.sources.tables import path_kind
 
@@ -115,9 +116,11 @@ def stored_table(spark: SparkSession, path: str, reader) -> DataFrame | None:
     rows: it has a commit marker or Spark's own ``_SUCCESS`` file, or is a
     single file.  A folder left behind by an interrupted write has neither.
     """
+    marker = read_commit_markers(spark, path)
+    if marker is not None:
+        return reader(spark, marker.first()["data"])
     kind = path_kind(spark, path)
-    complete = kind == "file" or kind == "folder" and (
-        path_kind(spark, f"{path.rstrip('/')}/_SUCCESS") or path_kind(spark, commit_marker(path)))
+    complete = kind == "file" or kind == "folder" and path_kind(spark, f"{path.rstrip('/')}/_SUCCESS")
     return reader(spark, path) if complete else None
 
 
@@ -127,13 +130,16 @@ def load_or_build_catalog(spark: SparkSession, path: str, crawl: DataFrame, read
     There is no freshness check: a stored catalogue is returned unchanged and
     no listing page is read.  By default the catalogue is stored as the
     quoted CSV file; ``reader``/``writer`` select another format.  A built
-    catalogue gets a commit marker once it is completely written.
+    catalogue gets a commit marker once it is completely written, which names
+    the folder of the data: where an interrupted write left one at ``path``,
+    the catalogue is stored beside it.
     """
     reader = reader or csv_files.read_catalog_csv
     writer = writer or csv_files.write_catalog_csv
     stored = stored_table(spark, path, reader)
     if stored is not None:
         return stored
-    writer(build_catalog(crawl).accepted, path)
-    mark_committed(spark, path)
-    return reader(spark, path)
+    target = path if path_kind(spark, path) is None else f"{path.rstrip('/')}.rebuilt-{uuid.uuid4().hex[:12]}"
+    writer(build_catalog(crawl).accepted, target)
+    mark_committed(spark, path, data=target)
+    return reader(spark, target)

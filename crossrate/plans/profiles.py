@@ -100,14 +100,14 @@ def build_country_profiles(reviews: DataFrame, countries: DataFrame, missing: tu
 
 
 def profiles_from_files(spark: SparkSession, reviews_csv: str, countries_csv: str, output: str) -> DataFrame:
-    """Country profiles of a review export and a country file, written as one JSON object to ``output``.
+    """Country profiles of a review export and a country file, written as one JSON object to the file ``output``.
 
-    ``output`` is a new folder holding a single text file.
+    An earlier object there is replaced.  Returns the profiles as read back from the file.
     """
     profiles = checkpointed(build_country_profiles(csv_files.read_reviews_csv(spark, reviews_csv),
                                                    csv_files.read_countries_csv(spark, countries_csv)))
-    profiles_json.write_profiles_json(profiles, output, mode="errorifexists")
-    return profiles
+    profiles_json.publish_profiles_json(profiles, output)
+    return profiles_json.read_profiles_json(spark, output)
 
 
 def approx_films_per_country(reviews: DataFrame, countries: DataFrame, missing: tuple[str, ...] = ()) -> DataFrame:

@@ -107,7 +107,14 @@ def mark_committed(spark: SparkSession, path: str, **fields) -> None:
 
 def read_commit_markers(spark: SparkSession, pattern: str):
     """The commit markers matching a path pattern (``path`` plus recorded fields), or None."""
+    return read_if_there(lambda: spark.read.json(commit_marker(pattern)))
+
+
+def read_if_there(read):
+    """What ``read`` returns, or None when its path does not exist.  Any other error is raised."""
     try:
-        return spark.read.json(commit_marker(pattern))
-    except AnalysisException:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -32,8 +32,8 @@ REVIEW_EXPORT_FIELDS = [("id", "movie_id"), ("movieCountry", "movie_country"), (
 
 ROWS_PER_FILE = 200_000
 _QUOTING = {"quote": '"', "escape": '"'}
-# In the catalogue an empty field is an empty text; a missing value is written as \\N.
-_CATALOG_VALUES = {"nullValue": "\\N", "emptyValue": ""}
+# In the catalogue an empty field is an empty text; a missing title or id is written as one, too.
+_CATALOG_VALUES = {"nullValue": "", "emptyValue": ""}
 
 
 def write_catalog_csv(catalog: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -48,8 +48,8 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored catalogue: skip the header, bind the five fields by position."""
     raw = (spark.read.schema(CATALOG_FILE_SCHEMA).option("header", True).option("enforceSchema", True)
            .options(**_QUOTING, **_CATALOG_VALUES).option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
-    return raw.select(*[F.col(field).alias(col) for field, col in CATALOG_FILE_COLUMNS]).select(
-        *schemas.CATALOG_COLUMNS)
+    named = raw.select(*[F.col(field).alias(col) for field, col in CATALOG_FILE_COLUMNS])
+    return named.fillna("", subset=["movie_id", "name"]).select(*schemas.CATALOG_COLUMNS)
 
 
 def write_reviews_csv(reviews: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE) -> None:

@@ -12,10 +12,14 @@ written as a single file by one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crossrate.sources.tables import replace_file
+
 # Profile columns and their JSON field names.
 JSON_FIELDS = [("rating_given", "ratingGiven"), ("rating_received", "ratingReceived"),
                ("votes_given", "votesGiven"), ("votes_received", "votesReceived"),
@@ -54,6 +58,18 @@ def write_profiles_json(profiles: DataFrame, path: str, mode: str = "overwrite")
     profiles_json(profiles).coalesce(1).write.mode(mode).text(path)
 
 
+def publish_profiles_json(profiles: DataFrame, path: str) -> None:
+    """Write the profiles object as the file ``path``, in place of an earlier one.
+
+    The new file is written beside it and takes its place when it is complete;
+    readers never meet half an object.
+    """
+    spark = profiles.sparkSession
+    beside = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    write_profiles_json(profiles, beside, mode="errorifexists")
+    replace_file(spark, beside, path)
+
+
 def read_profiles_json(spark: SparkSession, path: str) -> DataFrame:
     """Load a profiles object back as one row per country with typed columns."""
     text = spark.read.text(path, wholetext=True)

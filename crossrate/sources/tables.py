@@ -50,6 +50,31 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if storage.getFileStatus(hadoop_path).isDirectory() else "file"
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none when it does not exist."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(hadoop_path):
+        return []
+    return [entry.getPath().getName() for entry in storage.listStatus(hadoop_path) if entry.isDirectory()]
+
+
+def replace_file(spark: SparkSession, source_folder: str, target: str) -> None:
+    """Put the only data file of a folder that this run just wrote in the place of the file ``target``, in one step.
+
+    The emptied folder is removed.
+    """
+    jvm = spark._jvm
+    fs = jvm.org.apache.hadoop.fs
+    context = fs.FileContext.getFileContext(fs.Path(target).toUri(), spark._jsc.hadoopConfiguration())
+    storage = fs.Path(source_folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    written, = [e.getPath() for e in storage.listStatus(fs.Path(source_folder)) if e.getPath().getName().startswith("part-")]
+    options = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
+    options[0] = fs.Options.Rename.OVERWRITE
+    context.rename(context.makeQualified(written), context.makeQualified(fs.Path(target)), options)
+    storage.delete(fs.Path(source_folder), True)
+
+
 def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     """Where a stream finds the files of a stored table: a folder and the pattern of their names.
 

@@ -9,10 +9,11 @@ batches below a given id, or all of them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossrate.session import read_if_there
+
 
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch={batch_id}"
@@ -24,9 +25,8 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, name: str, schema, before: int | None = None) -> DataFrame:
     """Union of the stored batches of ``name`` (those with id < ``before`` when given)."""
-    try:
-        df = spark.read.schema(f"{schema}, batch long").parquet(f"{root.rstrip('/')}/{name}")
-    except AnalysisException:
+    df = read_if_there(lambda: spark.read.schema(f"{schema}, batch long").parquet(f"{root.rstrip('/')}/{name}"))
+    if df is None:
         return spark.createDataFrame([], schema)
     if before is not None:
         df = df.filter(F.col("batch") < before)

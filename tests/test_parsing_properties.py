@@ -38,13 +38,10 @@ def py_date(text):
         return None
     day, year = int(m.group(1)), int(m.group(5))
     month = MONTHS.index(m.group(3).lower()) % 12 + 1
-    if not 1 <= day <= 31:
+    if not 1 <= day <= 31 or year == 0:
         return None
-    # Python dates start at year 1; the calendar repeats every 400 years of 146,097 days.
-    cycles = 1 if year == 0 else 0
-    day = min(day, calendar.monthrange(year + 400 * cycles, month)[1])
-    days = (dt.date(year + 400 * cycles, month, day) - dt.date(1970, 1, 1)).days - 146_097 * cycles
-    return days * 86_400_000
+    day = min(day, calendar.monthrange(year, month)[1])
+    return (dt.date(year, month, day) - dt.date(1970, 1, 1)).days * 86_400_000
 
 
 def py_decimal_comma(text):
