@@ -9,7 +9,7 @@ scores AS (
 )
 SELECT a.country AS country_a, b.country AS country_b, count(*) AS films,
        CASE WHEN max(a.score) - min(a.score) > 1e-9 AND max(b.score) - min(b.score) > 1e-9
-            THEN round(corr(a.score, b.score), 7) END AS correlation
+            THEN corr(a.score, b.score) END AS correlation
 FROM scores a JOIN scores b ON a.movie_id = b.movie_id AND a.country < b.country
 GROUP BY ALL
 """

@@ -6,7 +6,7 @@ import os
 
 from crossrate import jobs
 from crossrate.__main__ import job_names, main
-from crossrate.plans import review_store
+from crossrate.plans import table_store
 from crossrate.sources import csv_files, profiles_json, tables
 
 
@@ -26,7 +26,9 @@ def test_profiles_from_an_export_and_a_country_file(spark, odd, tmp_out):
         out.write("nombre, iso2, iso3\n")
         for row in tables.country_names(spark, odd).orderBy("ord").collect():
             out.write(f"{row.name}, {row.iso2}, {row.iso3}\n")
-    assert main(["profiles_from_files", "--reviews", reviews, "--countries", countries, "--output", target]) == 0
+    for _ in range(2):  # the second run replaces the first one's object
+        assert main(["profiles_from_files", "--reviews", reviews, "--countries", countries, "--output", target]) == 0
+    assert os.path.isfile(target) and not [n for n in os.listdir(tmp_out) if ".new-" in n]
     written = {r.country: r.asDict(True) for r in profiles_json.read_profiles_json(spark, target).collect()}
     expected = {r.country: r.asDict(True) for r in jobs.build_country_profiles(spark, odd).collect()}
     assert written.keys() == expected.keys() and len(written) > 3
@@ -38,7 +40,7 @@ def test_refresh_builds_on_the_named_store(spark, sf0001, tmp_out):
     store = os.path.join(tmp_out, "store")
     first = jobs.refresh_reviews_from_recrawl(spark, sf0001, store)
     second = jobs.refresh_reviews_from_recrawl(spark, sf0001, store)
-    assert review_store.committed_versions(spark, store) == [1, 2]
+    assert table_store.committed_versions(spark, store) == [1, 2]
     assert first.count() == second.count() > 0
     assert first.exceptAll(second).isEmpty()
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from crossrate import jobs
-from crossrate.operators import aggregates_sql, countries_sql, insights_sql, pages_sql, quality_sql, views_sql
+from crossrate.operators import aggregates_sql, countries_sql, insights_sql, pages_sql, quality_sql, timelines_sql, views_sql
 from tests.conftest import data_root
 from tests.helpers import assert_matches_sql
 
@@ -52,6 +52,11 @@ ORACLES = {
     "build_country_profiles": aggregates_sql.BUILD_COUNTRY_PROFILES_SQL,
     "streaming_country_profiles": aggregates_sql.BUILD_COUNTRY_PROFILES_SQL,
     "profiles_json_round_trip": aggregates_sql.BUILD_COUNTRY_PROFILES_SQL,
+    "country_map_view": views_sql.COUNTRY_MAP_VIEW_SQL,
+    "crawl_worklist": pages_sql.CRAWL_WORKLIST_SQL,
+    "page_history": timelines_sql.PAGE_HISTORY_SQL,
+    "reviewer_country_drift": timelines_sql.REVIEWER_COUNTRY_DRIFT_SQL,
+    "review_bursts": timelines_sql.REVIEW_BURSTS_SQL,
 }
 
 

@@ -161,7 +161,7 @@ def test_load_or_build_catalog_builds_once(spark, fixture_crawl, tmp_out):
 
 
 def test_review_store_versions(spark, tmp_out):
-    from crossrate.plans import review_store
+    from crossrate.plans import review_store, table_store
 
     first = spark.createDataFrame([("1", "A", 1.0, 1, "u", "c", "B", 5.0, 0.0, 0, "x", "y"),
                                    ("2", "A", 1.0, 1, "u", "c", "B", 6.0, 0.0, 0, "x", "y")], schemas.REVIEWS)
@@ -172,7 +172,7 @@ def test_review_store_versions(spark, tmp_out):
     review_store.refresh(spark, root, new, initial=initial)
     again = spark.createDataFrame([("1", "A", 1.0, 1, "w", "c", "B", 1.0, 0.0, 0, "x", "y")], schemas.REVIEWS)
     review_store.refresh(spark, root, again)
-    assert review_store.committed_versions(spark, root) == [1, 2]
+    assert table_store.committed_versions(spark, root) == [1, 2]
     current = sorted((r.movie_id, r.user_name) for r in review_store.read_current(spark, root).collect())
     assert current == [("1", "w"), ("2", "v")]
 

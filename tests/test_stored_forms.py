@@ -40,3 +40,17 @@ def test_stored_catalogue_counts_when_complete(spark, tmp_out):
     assert crawl.stored_table(spark, path, csv_files.read_catalog_csv) is None
     csv_files.write_catalog_csv(spark.createDataFrame([], schemas.CATALOG), path)
     assert crawl.stored_table(spark, path, csv_files.read_catalog_csv).count() == 0
+
+
+def test_catalogue_is_rebuilt_after_an_interrupted_write(spark, sf0001, tmp_out):
+    as_folders(spark, sf0001, tmp_out, ["crawl_pages"])
+    os.makedirs(tables.table_path(tmp_out, "film_catalog"))
+    expected = spark_rows(jobs.build_catalog_from_pages(spark, sf0001))
+    for _ in range(2):  # built, then read back
+        assert_same_rows(spark_rows(jobs.load_or_build_catalog(spark, tmp_out)), expected, "catalogue")
+
+
+def test_titles_like_markers_survive(spark, tmp_out):
+    rows = [("1", title, 2000, 5.0, 1) for title in ("\\N", "", "NULL", '"', " a ")]
+    csv_files.write_catalog_csv(spark.createDataFrame(rows, schemas.CATALOG), f"{tmp_out}/catalog")
+    assert sorted(r.name for r in csv_files.read_catalog_csv(spark, f"{tmp_out}/catalog").collect()) == sorted(r[1] for r in rows)
