@@ -72,7 +72,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = S
     """The benchmark items that each document contains.
 
     Returns one row per doc_id and item_id found: ``start`` (the word at
-    which the best window begins, from 0) and its ``similarity``.  Texts and
+    which the best window begins, from 0; the first of equally good ones) and
+    its ``similarity``.  Texts and
     items under five words have no run and never match; null counts as empty.
     Documents with equal ids are reported together.
     """
@@ -113,5 +114,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = S
     return (printed.withColumn("content", F.xxhash64("shingles")).join(close, "content").join(sent(items), "item_id")
             .withColumn("similarity", _weighted_similarity(F.col("shingles"), F.col("item_shingles")))
             .filter(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.max_by("start", "similarity").alias("start"))
+            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"))
             .select("doc_id", "item_id", "start", "similarity"))

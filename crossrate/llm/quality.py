@@ -89,11 +89,10 @@ class QualityModel:
         return np.clip(result, 0, 1)
 
 
-def fit(texts: list[str], labels: list[int]) -> QualityModel | None:
-    """The model of labelled texts; None without any."""
-    if not texts:
+def fit(terms: np.ndarray, labels: list[int]) -> QualityModel | None:
+    """The model of labelled texts, given their terms; None without any."""
+    if not len(terms):
         return None
-    terms = np.stack([describe(t) for t in texts]).astype(np.float32)
     weights = 1 / (terms.std(axis=0) + 0.02)
     weighted = terms * weights
     values, axes = np.linalg.eigh(weighted.T @ weighted)
@@ -103,9 +102,25 @@ def fit(texts: list[str], labels: list[int]) -> QualityModel | None:
 
 
 def train(sample: DataFrame) -> QualityModel | None:
-    """Fit on a bounded sample with the columns ``text`` and ``label``."""
-    rows = sample.select("doc_id", "text", "label").toPandas().sort_values(["doc_id", "text"])
-    return fit(rows["text"].tolist(), rows["label"].tolist())
+    """Fit on a bounded sample with the columns ``doc_id``, ``text`` and ``label``.
+
+    Texts are described inside tasks; the driver gets the terms that each one
+    has, at most some 12 KB however long the text.  Of equally near neighbours
+    any may vote; the order of the sample by id decides.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            terms = [describe(text).astype(np.float32) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
+                                "place": [np.flatnonzero(t).astype(np.int16).tobytes() for t in terms],
+                                "share": [t[t != 0].tobytes() for t in terms]})
+
+    rows = (sample.select("doc_id", "text", "label").mapInPandas(run, "doc_id long, label int, place binary, share binary")
+            .toPandas().sort_values(["doc_id", "place", "share"]))
+    terms = np.zeros((len(rows), SHAPE_BUCKETS + REPEAT_TERMS), np.float32)
+    for own, place, share in zip(terms, rows["place"], rows["share"]):
+        own[np.frombuffer(place, np.int16)] = np.frombuffer(share, np.float32)
+    return fit(terms, rows["label"].tolist())
 
 
 def quality_score(text: Column, model: QualityModel | None, spark) -> Column:
