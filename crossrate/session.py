@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 LOCAL_ROOT_CONF = "crossrate.scratch.root"
+SHIPPED_CONF = "crossrate.package.shipped"
 
 # Runtime settings the jobs rely on.  AQE coalesces small shuffles and
 # splits skewed join partitions; ANSI mode stays on, so every parse of
@@ -46,9 +49,26 @@ def build_session(master: str | None = None, app_name: str = "crossrate",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of all executors, wherever it is installed here.
+
+    ``build_session`` does this; call it once for a session made otherwise
+    when the executors lack the package.
+    """
+    package = Path(__file__).parent
+    if spark.conf.get(SHIPPED_CONF, None) is None:
+        archive = Path(tempfile.mkdtemp(prefix="crossrate-")) / f"{package.name}.zip"
+        with zipfile.ZipFile(archive, "w") as packed:
+            for module in sorted(package.rglob("*.py")):
+                packed.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
+        spark.conf.set(SHIPPED_CONF, "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
