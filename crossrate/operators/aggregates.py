@@ -25,14 +25,6 @@ from pyspark.sql import functions as F
 PAIR_KEYS = ("user_country", "movie_country")
 
 
-def pair_partials(encoded: DataFrame) -> DataFrame:
-    """Per (reviewer code, film code): rows, non-null scores and their sum."""
-    return encoded.groupBy(*PAIR_KEYS).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count("user_rating").alias("votes"),
-        F.sum("user_rating").alias("rating_sum"))
-
-
 def country_pair_stats(partials: DataFrame) -> DataFrame:
     """The country-pair matrix: rows, votes, score sum and mean per pair.
 
@@ -122,21 +114,6 @@ def approx_films_per_country(sketches: DataFrame) -> DataFrame:
             .select("country", F.hll_sketch_estimate("sketch").cast("long").alias("films_approx")))
 
 
-def nest_by_country(df: DataFrame, key: str, counterpart: str, *values: tuple[str, str]) -> DataFrame:
-    """Fold long rows into one map per ``key``: counterpart -> value.
-
-    ``values`` are ``(value column, map column name)`` pairs.  The entries are
-    sorted by counterpart so that the map is the same whatever the order of
-    the input rows.  A map holds at most one entry per country code.
-    """
-    return df.groupBy(F.col(key).alias("country")).agg(*_nested(counterpart, values))
-
-
-def _nested(counterpart: str, values) -> list:
-    return [F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.col(counterpart), F.col(value))))).alias(name)
-            for value, name in values]
-
-
 def directional_profiles(stats: DataFrame) -> DataFrame:
     """Both directions' maps and weighted means per country, in one aggregate.
 
