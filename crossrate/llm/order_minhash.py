@@ -12,7 +12,9 @@ such a text, so this ties most groups together.  A second pass compares all
 members that are not yet connected, so the choice of pivots never changes the
 result.  Small buckets are paired by a join.  A large one may hold a large part
 of the corpus, so it is dealt into blocks; each task compares two of them and
-returns only links that connect something new.  A banded alignment of the
+returns only links that connect something new.  Texts of a bucket's largest
+class are not compared with each other, so a few strangers among very many
+copies cost one copy of each text.  A banded alignment of the
 k-mers decides: the k-mers that two texts share in the same order make up at
 least 0.8 of all k-mers of both.
 """
@@ -204,13 +206,18 @@ def _block_links(members: DataFrame, kmers: DataFrame, similarity: float) -> Dat
         links = new_links(*(table.column(c).to_pylist() for c in ("key", "root", "block")), texts, similarity)
         return pa.table([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], names=["low", "high"])
 
+    classes = members.groupBy("bucket", "root").agg(
+        F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("words") / BLOCK_KMERS).alias("size"))
     blocks = checkpointed(
-        members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.ceil(
-            F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("words") / BLOCK_KMERS)).cast("int").alias("blocks"))
-        .filter("least != most").select("bucket", "blocks"), "blocks")
+        classes.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("largest"), F.sum("size").alias("size"), F.count(F.lit(1)).alias("classes"))
+        .filter("classes > 1").select("bucket", F.col("largest.root").alias("main"), F.ceil("largest.size").cast("int").alias("inner"),
+                                      F.ceil(F.greatest(F.col("size") - F.col("largest.size"), F.lit(1 / BLOCK_TEXTS))).cast("int").alias("outer")),
+        "blocks")
+    # The largest class follows the other texts in the numbering of blocks; its blocks only meet those of the others.
+    is_main, place = F.col("root") == F.col("main"), F.xxhash64("key", "bucket")
     return (members.join(blocks, "bucket")
-            .withColumn("block", F.pmod(F.xxhash64("key", "bucket"), "blocks").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("block", F.when(is_main, F.col("outer") + F.pmod(place, "inner")).otherwise(F.pmod(place, "outer")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(is_main, 0).otherwise(F.col("inner")))))
             .select("bucket", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "key", "root")
             .join(kmers, "key").groupBy("bucket", "left", "right").applyInArrow(run, "low long, high long"))
 
