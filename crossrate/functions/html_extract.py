@@ -61,6 +61,8 @@ END_TAG_WALLS = {
     "p": _P_SCOPES,
     **dict.fromkeys(("table", "thead", "tbody", "tfoot", "tr", "td", "th"), _TABLE),
 }
+# So many nested blocks leave an inline element at its end tag; the standard sets this limit.
+MOST_SPLITS = 8
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 _NO_CLASSES: frozenset = frozenset()
 
@@ -79,6 +81,15 @@ class Element:
         self.pos = 0                      # pre-order position in the document
         self.end = 0                      # position of the last descendant
 
+    def move_to(self, parent: "Element") -> None:
+        """Make this element, the last child of its parent or without one, the last child of another."""
+        if self.parent is not None:
+            self.parent.children.pop()
+            self.parent.kids.pop()
+        self.parent = parent
+        parent.children.append(self)
+        parent.kids.append(self)
+
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
@@ -101,17 +112,44 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def _close_formatting(self, tag) -> None:
-        """Close an inline element; blocks that were opened inside it stay open."""
-        self._close((tag,), _BLOCKS)
-        if not self.open_tags[tag]:
-            return
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i]
-                self.open_tags[tag] -= 1
+        """Close an inline element; what follows in blocks that were opened inside it is no longer part of it."""
+        for _ in range(MOST_SPLITS):
+            if not self.open_tags[tag]:
+                return
+            at = next(i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i].tag == tag or self.stack[i].tag in _SCOPES)
+            if self.stack[at].tag != tag:
                 return
-            if self.stack[i].tag in _SCOPES:
+            block = next((i for i in range(at + 1, len(self.stack)) if self.stack[i].tag in _BLOCKS), None)
+            if block is None:
+                self.open_tags.subtract(node.tag for node in self.stack[at:])
+                del self.stack[at:]
                 return
+            self._split(at, block)
+
+    def _split(self, at: int, block: int) -> None:
+        """Move an open block out of the inline element around it, and put a copy of that around the block's content.
+
+        Inline elements between the two are copied around the block; other
+        elements between them end.  An open element is its parent's last child.
+        """
+        outer, inner = self.stack[at], self.stack[block]
+        between, moved = [], inner
+        for node in reversed(self.stack[at + 1:block]):
+            if node.tag in _FORMATTING:
+                copy = Element(node.tag, node.attrs, None)
+                moved.move_to(copy)
+                moved = copy
+                between.insert(0, copy)
+            else:
+                self.open_tags[node.tag] -= 1
+        moved.move_to(self.stack[at - 1])
+        content = Element(outer.tag, outer.attrs, None)
+        content.children, inner.children = inner.children, []
+        content.kids, inner.kids = inner.kids, []
+        for kid in content.kids:
+            kid.parent = content
+        content.move_to(inner)
+        self.stack[at:block + 1] = [*between, inner, content]
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSED_BY_START:

@@ -440,10 +440,9 @@ def streaming_review_extraction(spark: SparkSession, data_dir: str) -> DataFrame
     """Review facts extracted by a stream over the crawl pages; all emitted rows after the last page."""
     root = scratch_dir(spark, "review-stream")
     query = stream_reviews.start_review_extraction_stream(
-        stream_reviews.page_stream(spark, *tables.stream_source(spark, data_dir, "crawl_pages")),
-        tables.film_catalog(spark, data_dir), root)
+        stream_reviews.page_stream(spark, *tables.stream_source(spark, data_dir, "crawl_pages")), root)
     query.awaitTermination()
-    return stream_reviews.extracted_reviews(spark, root)
+    return stream_reviews.extracted_reviews(spark, root, tables.film_catalog(spark, data_dir))
 
 
 # --- further analyses ------------------------------------------------------------

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from crossrate.session import read_if_there
 
+# Files that a stream takes at once: enough to keep a cluster busy, few enough to repeat after a failure.
+FILES_PER_BATCH = 1000
+
 
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch={batch_id}"

@@ -1,14 +1,14 @@
 """Country profiles kept current while review rows arrive as a stream.
 
-Two streaming queries share the review stream, each with its state in
-Spark's state store:
+Two streaming queries share the review stream:
 
 * **pairs** -- a streaming aggregate of rows, votes and score sums per raw
-  (user_country, movie_country) name pair.  Its complete result is small (a
-  few rows per pair of names) and is stored after every micro-batch as a
-  snapshot with a commit marker.
-* **films** -- ``dropDuplicates`` on (movie_country, movie_id): every film
-  key is stored once, in the batch where it first appears.
+  (user_country, movie_country) name pair, kept in Spark's state store.  Its
+  complete result is small (a few rows per pair of names) and is stored after
+  every micro-batch as a snapshot with a commit marker.
+* **films** -- every film key (movie_country, movie_id) is stored once, in the
+  batch where it first appears.  Tasks reduce their reviews to distinct keys
+  before any shuffle, so a film with very many reviews is nobody's burden.
 
 The profiles over everything seen so far are the batch job's encoding and
 aggregation over the latest committed pair snapshot and all film keys, so
@@ -45,9 +45,12 @@ def start_profile_stream(reviews_stream: DataFrame, root: str, trigger: dict | N
                   F.sum("user_rating").alias("rating_sum")))
     pair_query = (pairs.writeStream.outputMode("complete").foreachBatch(store_pairs)
                   .option("checkpointLocation", f"{root}/checkpoint-pairs").trigger(**trigger).start())
-    films = reviews_stream.select("movie_country", "movie_id").dropDuplicates(["movie_country", "movie_id"])
-    film_query = (films.writeStream.outputMode("append")
-                  .foreachBatch(lambda batch, batch_id: batches.write_batch(batch, root, "films", batch_id))
+
+    def store_films(batch: DataFrame, batch_id: int) -> None:
+        stored = batches.read_batches(batch.sparkSession, root, "films", FILM_SCHEMA, before=batch_id)
+        batches.write_batch(batch.distinct().subtract(stored), root, "films", batch_id)
+
+    film_query = (reviews_stream.select("movie_country", "movie_id").writeStream.foreachBatch(store_films)
                   .option("checkpointLocation", f"{root}/checkpoint-films").trigger(**trigger).start())
     return StreamPair(pair_query, film_query)
 
@@ -87,7 +90,7 @@ def current_profiles(spark: SparkSession, root: str, countries: DataFrame) -> Da
 
 
 def review_stream(spark: SparkSession, folder: str, file_pattern: str = "*",
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int = batches.FILES_PER_BATCH) -> DataFrame:
     """Review rows of the Parquet files arriving in ``folder`` (matching ``file_pattern``) as a stream."""
     return (spark.readStream.schema(schemas.REVIEWS).option("maxFilesPerTrigger", max_files_per_trigger)
             .option("pathGlobFilter", file_pattern).parquet(folder))

@@ -1,99 +1,58 @@
 """Review extraction while the crawl is being stored.
 
-Pages arrive as a stream in page_id order.  One streaming query has two
-branches over the same micro-batch:
-
-* **runs** -- the review attempts' keys (no bodies) grouped by film go
-  through ``applyInPandasWithState``.  Per film the state holds the length k
-  of its usable run, the good pages waiting beyond a gap and the urls already
-  answered beyond k; each batch emits the page ids that became usable (a
-  page counts once every earlier page number of its film was answered 200;
-  a failed fetch yields to a later answered attempt).
-* **parse** -- every 200-answered review page is parsed once, where it is
-  read (``mapInArrow``).
-
-The sink stores the batch's parsed pages (partitioned by page-id bucket),
-looks up the pages that became usable -- only in the buckets they fall in --
-and writes their review facts for catalogued films.  State lives in the
-query's checkpoint and every write goes to the batch's own folder, so a
-restart neither loses nor duplicates reviews; after the last page the facts
-equal the batch job's result.
+Pages arrive as a stream of files, in any order.  Every micro-batch stores
+
+* **parsed** -- its review pages answered 200, each parsed once, and
+* **answers** -- the answer of each of its review urls (keys only, no bodies).
+
+Which pages count depends on pages that may arrive later: a page is usable
+once every earlier page number of its film was answered 200, and a failed
+fetch yields to a later answered attempt.  So the page-run rule is applied when
+the reviews are read, to the answers of all batches so far.  It runs on page
+keys, spread by page number.  Every write goes to the batch's own folder and
+progress lives in the query's checkpoint, so a restart neither loses nor
+duplicates reviews; after the last page the facts equal the batch job's result.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crossrate import schemas
-from crossrate.functions import page_runs
 from crossrate.operators import extract, pages
 from crossrate.plans import crawl as crawl_plan
+from crossrate.session import checkpointed
 from crossrate.streaming import batches
 
-# The run-state function runs inside Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(page_runs)
-
-# Pages of the parsed-page store are grouped by page_id // PAGE_BUCKET, so a
-# lookup of recently usable pages reads only a few folders.
-PAGE_BUCKET = 100_000
-REVIEW_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.REVIEWS.fields)
-
-
-def _usable_pages(stream: DataFrame) -> DataFrame:
-    attempts = (pages.classify_pages(stream).filter(F.col("kind") == "reviews")
-                .select("kind", "page_key", "page_no", "url", "page_id", "status"))
-    return (attempts.groupBy("kind", "page_key")
-            .applyInPandasWithState(page_runs.track_runs, "page_id long", page_runs.RUN_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout)
-            .withColumn("usable", F.lit(True)))
+ANSWER_SCHEMA = "kind string, page_key string, page_no int, url string, page_id long, status int"
 
 
-def _sink(batch: DataFrame, batch_id: int, catalog: DataFrame, root: str) -> None:
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        parsed_now = (batch.filter(~F.col("usable")).drop("usable")
-                      .withColumn("bucket", F.floor(F.col("page_id") / F.lit(PAGE_BUCKET))))
-        parsed_now.write.mode("overwrite").partitionBy("bucket").parquet(
-            batches.batch_path(root, "parsed", batch_id))
-        usable = batch.filter(F.col("usable")).select("page_id")
-        buckets = [r.bucket for r in usable.select(F.floor(F.col("page_id") / F.lit(PAGE_BUCKET)).alias("bucket"))
-                   .distinct().collect()]
-        if buckets:
-            stored = (spark.read.schema(f"{extract.REVIEW_PAGE_SCHEMA}, batch long, bucket long")
-                      .parquet(f"{root.rstrip('/')}/parsed")
-                      .filter(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
-                      .drop("batch", "bucket"))
-            content = stored.join(usable, "page_id", "left_semi")
-        else:
-            content = parsed_now.limit(0).drop("bucket")
-        facts = crawl_plan.accepted_reviews(crawl_plan.typed_catalogued_reviews(content, catalog))
-        batches.write_batch(facts, root, "reviews", batch_id)
-    finally:
-        batch.unpersist()
+def store_pages(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store the parsed pages of a batch, then the answers that make them count."""
+    batches.write_batch(extract.parse_answered_review_pages(batch), root, "parsed", batch_id)
+    reviews = pages.classify_pages(batch).filter(F.col("kind") == "reviews")
+    batches.write_batch(pages.url_answers(reviews), root, "answers", batch_id)
 
 
-def start_review_extraction_stream(pages_stream: DataFrame, catalog: DataFrame, root: str,
-                                   trigger: dict | None = None):
-    """Start the extraction stream; state and output live under ``root``."""
-    parsed = extract.parse_answered_review_pages(pages_stream).withColumn("usable", F.lit(False))
-    both = parsed.unionByName(_usable_pages(pages_stream), allowMissingColumns=True)
-    writer = (both.writeStream
-              .foreachBatch(lambda batch, batch_id: _sink(batch, batch_id, catalog, root))
+def start_review_extraction_stream(pages_stream: DataFrame, root: str, trigger: dict | None = None):
+    """Start the extraction stream; its progress and output live under ``root``."""
+    writer = (pages_stream.writeStream.foreachBatch(lambda batch, batch_id: store_pages(batch, batch_id, root))
               .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def extracted_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Every review fact emitted so far."""
-    return batches.read_batches(spark, root, "reviews", REVIEW_SCHEMA)
+def extracted_reviews(spark: SparkSession, root: str, catalog: DataFrame) -> DataFrame:
+    """The review facts of catalogued films on all pages that are usable so far."""
+    answers = pages.url_answers(batches.read_batches(spark, root, "answers", ANSWER_SCHEMA))
+    runs = pages.runs_from_good(checkpointed(pages.good_pages(answers), "good-pages"))
+    parsed = batches.read_batches(spark, root, "parsed", extract.REVIEW_PAGE_SCHEMA)
+    usable = parsed.join(runs.select("page_id"), "page_id", "left_semi")
+    return crawl_plan.accepted_reviews(crawl_plan.typed_catalogued_reviews(usable, catalog))
 
 
 def page_stream(spark: SparkSession, folder: str, file_pattern: str = "*",
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = batches.FILES_PER_BATCH) -> DataFrame:
     """Stored crawl pages arriving in ``folder`` (files matching ``file_pattern``) as a stream."""
     return (spark.readStream.schema(schemas.PAGES).option("maxFilesPerTrigger", max_files_per_trigger)
             .option("pathGlobFilter", file_pattern).parquet(folder))

@@ -37,6 +37,19 @@ def test_a_link_closes_an_open_link():
     assert h.movie_cards(page)[0][3] == "Uno Dos"
 
 
+def useful_counts(inner: str) -> list[str]:
+    _, (item,) = h.review_page(f'<div class="rw-item"><div class="review-useful">{inner}</div></div>')
+    return item[7]
+
+
+def test_text_after_an_end_tag_is_outside_in_every_block():
+    assert useful_counts("<b>3<p>of</b> 4") == ["3", "of"]
+    assert useful_counts("<b>3<p>of</p> 4</b> 5") == ["3of 4"]
+    assert useful_counts("<b>1<div>2<p>3</b>4</p>5</div>6") == ["1", "2", "3"]
+    assert useful_counts("<b>1<i>2<p>3</b>4</i>5</p><b>6</b>") == ["12", "3", "6"]
+    assert useful_counts("<b>1<span>2<p>3</b>4</p>5<b>6</b>") == ["12", "3", "6"]
+
+
 def test_cost_grows_with_the_page():
     def seconds(items):
         page = '<div class="rw-item"><div class="mr-user-nick">a</div><div class="review-date">b</div></div>' * items

@@ -8,8 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crossrate.operators import extract
-from crossrate.operators import pages as page_ops
 from crossrate.plans import crawl as crawl_plan
 from crossrate.plans import profiles as prof
 from crossrate.sources import tables
@@ -51,7 +49,7 @@ def test_profiles_stream_with_restart(spark, odd_dir, tmp_out):
     for stage in (files[:2], files[2:]):
         for path in stage:
             os.link(path, os.path.join(incoming, os.path.basename(os.path.dirname(path)) + ".parquet"))
-        stream = stream_profiles.review_stream(spark, incoming)
+        stream = stream_profiles.review_stream(spark, incoming, max_files_per_trigger=1)
         query = stream_profiles.start_profile_stream(stream, root)
         query.awaitTermination()
     dim = tables.country_names(spark, odd_dir)
@@ -61,31 +59,28 @@ def test_profiles_stream_with_restart(spark, odd_dir, tmp_out):
     assert len([d for d in os.listdir(os.path.join(root, "pairs")) if not d.endswith(".committed")]) == 4
 
 
-def test_review_extraction_stream_matches_batch(spark, odd_dir, tmp_out):
-    pages = tables.crawl_pages(spark, odd_dir)
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4), (3, 1, 4, 2, 0)])
+def test_review_extraction_stream_matches_batch(spark, odd_dir, tmp_out, order):
+    """Whatever the order in which the files of a crawl arrive."""
     staged = os.path.join(tmp_out, "staged")
-    split_into_files(pages, staged, "page_id", 5)
+    split_into_files(tables.crawl_pages(spark, odd_dir), staged, "page_id", 5)
     incoming = os.path.join(tmp_out, "incoming")
     os.makedirs(incoming)
     root = os.path.join(tmp_out, "state")
     catalog = tables.film_catalog(spark, odd_dir)
     files = chunk_files(staged)
-    for stage in (files[:3], files[3:]):
-        for path in stage:
+    files = [files[place] for place in order]
+    for start, end in ((0, 3), (3, 5)):
+        for path in files[start:end]:
             os.link(path, os.path.join(incoming, os.path.basename(os.path.dirname(path)) + ".parquet"))
-        query = stream_reviews.start_review_extraction_stream(stream_reviews.page_stream(spark, incoming),
-                                                              catalog, root)
-        query.awaitTermination()
-    got = stream_reviews.extracted_reviews(spark, root)
-    want = crawl_plan.build_reviews(pages, catalog).accepted
-    assert_same_rows(spark_rows(got), spark_rows(want), "stream reviews")
-    assert len(os.listdir(os.path.join(root, "reviews"))) == 5
+        stream = stream_reviews.page_stream(spark, incoming, max_files_per_trigger=1)
+        stream_reviews.start_review_extraction_stream(stream, root).awaitTermination()
+        got = spark_rows(stream_reviews.extracted_reviews(spark, root, catalog))
+        want = spark_rows(crawl_plan.build_reviews(spark.read.parquet(*files[:end]), catalog).accepted)
+        assert_same_rows(got, want, "stream reviews")
+    assert len(os.listdir(os.path.join(root, "answers"))) == 5
 
-    # Replaying the first batch's sink (as after a failure) rewrites its own output only.
-    first = spark.read.parquet(files[0])
-    parsed = extract.parse_answered_review_pages(first).withColumn("usable", F.lit(False))
-    usable = (page_ops.successful_page_runs(page_ops.classify_pages(first)).filter(F.col("kind") == "reviews")
-              .select("page_id", F.lit(True).alias("usable")))
-    stream_reviews._sink(parsed.unionByName(usable, allowMissingColumns=True), 0, catalog, root)
-    again = stream_reviews.extracted_reviews(spark, root)
-    assert_same_rows(spark_rows(again), spark_rows(want), "after replay")
+    # Storing a batch again, as after a failure, replaces its own output only.
+    first = min(files[:3], key=os.path.getmtime)
+    stream_reviews.store_pages(spark.read.parquet(first), 0, root)
+    assert_same_rows(spark_rows(stream_reviews.extracted_reviews(spark, root, catalog)), want, "after replay")
