@@ -61,19 +61,20 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from crossrate.session import build_session
+    from crossrate.session import build_session, intermediate_tables_removed
 
     extra = dict(item.split("=", 1) for item in args.conf)
     owned = SparkSession.getActiveSession() is None
     spark = build_session(master=args.master, app_name=f"crossrate-{args.job}", extra_conf=extra)
-    if from_files:
-        profiles_from_files(spark, args.reviews, args.countries, args.output)
-    else:
-        result = getattr(jobs, args.job)(spark, args.data_dir, **({"store": args.store} if args.store else {}))
-        if args.output:
-            result.write.format(args.format).option("header", True).save(args.output)
+    with intermediate_tables_removed(spark):
+        if from_files:
+            profiles_from_files(spark, args.reviews, args.countries, args.output)
         else:
-            result.show(20, truncate=False)
+            result = getattr(jobs, args.job)(spark, args.data_dir, **({"store": args.store} if args.store else {}))
+            if args.output:
+                result.write.format(args.format).option("header", True).save(args.output)
+            else:
+                result.show(20, truncate=False)
     if owned:
         spark.stop()
     return 0

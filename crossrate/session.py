@@ -11,6 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -106,10 +109,35 @@ def checkpointed(df, purpose: str = "stage"):
     """
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
+    made = _INTERMEDIATE.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+# The intermediate tables written so far, while someone waits to remove them.
+_INTERMEDIATE: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
+
+@contextmanager
+def intermediate_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``checkpointed`` writes in this block when the block ends.
+
+    DataFrames made in the block may read them, so write or collect results
+    before it ends.
+    """
+    made: list[str] = []
+    token = _INTERMEDIATE.set(made)
+    try:
+        yield
+    finally:
+        _INTERMEDIATE.reset(token)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def commit_marker(path: str) -> str:
     """Where the commit marker of the dataset at ``path`` lives (a sibling folder)."""
     return path.rstrip("/") + ".committed"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from crossrate import jobs
+from crossrate import jobs, session
 from crossrate.__main__ import job_names, main
 from crossrate.plans import table_store
 from crossrate.sources import csv_files, profiles_json, tables
@@ -46,6 +46,11 @@ def test_refresh_builds_on_the_named_store(spark, sf0001, tmp_out):
 
 
 def test_runs_a_job_to_parquet(spark, sf0001, tmp_out):
+    """The result stays, and no intermediate table does."""
     target = os.path.join(tmp_out, "summary")
+    earlier = session.checkpointed(spark.range(3))
+    stored = sorted(os.listdir(session.checkpoint_root(spark).removeprefix("file:")))
     assert main(["country_summary", sf0001, "--output", target]) == 0
     assert spark.read.parquet(target).count() > 0
+    assert sorted(os.listdir(session.checkpoint_root(spark).removeprefix("file:"))) == stored
+    assert earlier.count() == 3
