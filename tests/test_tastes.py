@@ -44,6 +44,14 @@ def test_films_reviewed_together(spark):
     assert tastes.films_reviewed_together(reviews(spark, rows[:3]), 12).collect() == []
 
 
+def test_films_of_a_reviewer_with_a_very_long_list(spark):
+    half = 600
+    rows = [(f"f{i}", "busy", "X", None) for i in range(2 * half)]
+    rows += [(f"f{film}", f"u{i}", "X", None) for i in range(half) for film in (i, i + half)]
+    found = tastes.films_reviewed_together(reviews(spark, rows), 2).collect()
+    assert sorted((*r.movie_ids, r.reviewers) for r in found) == sorted((*sorted((f"f{i}", f"f{i + half}")), 2) for i in range(half))
+
+
 def test_consensus_obeys_both_rules(spark):
     rows = [(f"m{m}", f"u{u}", None, float((m * 3 + u * (u % 3)) % 10 + 1)) for m in range(5) for u in range(9) if (m + u) % 4]
     rows += [("m1", None, "X", 9.0), ("m1", None, "X", 2.0), ("m2", "u1", None, None)]
