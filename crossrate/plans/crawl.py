@@ -21,7 +21,7 @@ from crossrate.operators import cleaning, extract, pages
 from crossrate.operators.sizing import fits_broadcast
 from crossrate.session import checkpointed, mark_committed, read_commit_markers
 from crossrate.sources import csv_files
-from crossrate.sources.tables import path_kind
+from crossrate.sources.tables import has_data_files, path_kind
 
 
 @dataclass
@@ -114,13 +114,16 @@ def stored_table(spark: SparkSession, path: str, reader) -> DataFrame | None:
 
     A table counts as stored when it was written completely, with or without
     rows: it has a commit marker or Spark's own ``_SUCCESS`` file, or is a
-    single file.  A folder left behind by an interrupted write has neither.
+    single file.  Other programs, and copies, leave out ``_SUCCESS``, so a
+    folder with data files also counts, unless it still has the
+    ``_temporary`` folder of an interrupted write.
     """
     marker = read_commit_markers(spark, path)
     if marker is not None:
         return reader(spark, marker.first()["data"])
-    kind = path_kind(spark, path)
-    complete = kind == "file" or kind == "folder" and path_kind(spark, f"{path.rstrip('/')}/_SUCCESS")
+    kind, folder = path_kind(spark, path), path.rstrip("/")
+    complete = kind == "file" or kind == "folder" and (
+        path_kind(spark, f"{folder}/_SUCCESS") or has_data_files(spark, folder) and not path_kind(spark, f"{folder}/_temporary"))
     return reader(spark, path) if complete else None
 
 

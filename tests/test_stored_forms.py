@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from crossrate import jobs, schemas
 from crossrate.operators import views
@@ -50,6 +51,18 @@ def test_catalogue_is_rebuilt_after_an_interrupted_write(spark, sf0001, tmp_out)
         assert_same_rows(spark_rows(jobs.load_or_build_catalog(spark, tmp_out)), expected, "catalogue")
 
 
+def test_catalogue_folder_without_success_file_is_reused(spark, sf0001, tmp_out):
+    path = tables.table_path(tmp_out, "film_catalog")
+    os.makedirs(path)
+    shutil.copy(tables.table_path(sf0001, "film_catalog"), f"{path}/part-0.parquet")
+    as_folders(spark, sf0001, tmp_out, ["crawl_pages"])
+    expected = spark_rows(tables.film_catalog(spark, sf0001))
+    assert_same_rows(spark_rows(jobs.load_or_build_catalog(spark, tmp_out)), expected, "catalogue")
+    assert os.listdir(path) == ["part-0.parquet"] and len(os.listdir(tmp_out)) == 2  # nothing was built
+    os.makedirs(f"{path}/_temporary")  # as an interrupted write leaves it
+    assert crawl.stored_table(spark, path, csv_files.read_catalog_csv) is None
+
+
 def test_titles_like_markers_survive(spark, tmp_out):
     rows = [("1", title, 2000, 5.0, 1) for title in ("\\N", "", "NULL", '"', " a ")]
     csv_files.write_catalog_csv(spark.createDataFrame(rows, schemas.CATALOG), f"{tmp_out}/catalog")
