@@ -8,6 +8,7 @@ the sorting lets Parquet skip the rest.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -18,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-WORD = r"[\p{L}\p{Nd}\p{M}]+"
+WORD = regex.compile(r"[\p{L}\p{Nd}\p{M}]+")
+# The same for texts in Latin letters and common punctuation, which are read faster this way.
+LATIN_WORD = re.compile("[0-9A-Za-zªµºÀ-ÖØ-öø-\u017f]+")
+NOT_LATIN = re.compile("[^\0-\u017f\u2010-\u2027]")
 RESULTS = 10
 # How soon further occurrences of a word stop to count, and how much long reviews are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -28,19 +32,21 @@ SHOWN = ("movie_id", "user_name", "timestamp_ms", "review1", "review2")
 def words_of(text: str | None) -> list[str]:
     """The words of a text; case and the way accents are composed make no difference."""
     plain = unicodedata.normalize("NFC", unicodedata.normalize("NFC", text or "").lower())
-    return regex.findall(WORD, plain)
+    return (WORD if NOT_LATIN.search(plain) else LATIN_WORD).findall(plain)
 
 
 def _word_counts(numbered: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            words, reviews, times, lengths = [], [], [], []
             for number, first, second in zip(*(batch.column(c).to_pylist() for c in ("review", "review1", "review2"))):
-                words = words_of(first) + words_of(second)
-                found += [(word, number, times, len(words)) for word, times in Counter(words).items()]
-            columns = list(zip(*found)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int32(), pa.int32()))],
-                                             names=["word", "review", "times", "length"])
+                counts = Counter(words_of(first) + words_of(second))
+                words += counts.keys()
+                times += counts.values()
+                reviews += [number] * len(counts)
+                lengths += [counts.total()] * len(counts)
+            columns = zip((words, reviews, times, lengths), (pa.string(), pa.int64(), pa.int32(), pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["word", "review", "times", "length"])
 
     return numbered.select("review", "review1", "review2").mapInArrow(run, "word string, review long, times int, length int")
 
@@ -51,7 +57,8 @@ def build_index(reviews: DataFrame, root: str) -> None:
     (reviews.distinct().withColumn("review", F.monotonically_increasing_id())
      .sortWithinPartitions("review").write.parquet(f"{root}/reviews"))
     numbered = spark.read.parquet(f"{root}/reviews")
-    (_word_counts(numbered).repartitionByRange("word", "review").sortWithinPartitions("word", "review")
+    # Range partitioning would count all words twice, once to find the borders.  Spark splits the parts of very common words.
+    (_word_counts(numbered).hint("rebalance", F.col("word")).sortWithinPartitions("word", "review")
      .write.parquet(f"{root}/words"))
     entries = spark.read.parquet(f"{root}/words")
     totals = (numbered.count(), entries.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -124,6 +125,34 @@ def test_search_equals_scoring_every_review(spark, sf0001, tmp_out):
         assert found[search] == pytest.approx(sorted(scores, reverse=True)[:10])
 
 
+def test_words_are_letters_digits_and_marks_in_any_script():
+    for code in (*range(0x3000), 0x1F600):
+        assigned = unicodedata.category(chr(code)) != "Cn"  # later versions of Unicode may make others letters
+        if assigned and unicodedata.normalize("NFC", chr(code).lower()) == chr(code):
+            inside = unicodedata.category(chr(code))[0] in "LM" or unicodedata.category(chr(code)) == "Nd"
+            text = unicodedata.normalize("NFC", f"x{chr(code)}y")
+            assert review_search.words_of(text) == ([text] if inside else ["x", "y"]), hex(code)
+
+
+def test_index_counts_the_words_of_each_review_once(spark, tmp_out, monkeypatch):
+    counted = spark.sparkContext.accumulator(0)
+    count_words = review_search._word_counts
+
+    def watched(numbered):
+        def run(batches):
+            for batch in batches:
+                counted.add(batch.num_rows)
+                yield batch
+
+        return count_words(numbered.mapInArrow(run, numbered.schema))
+
+    monkeypatch.setattr(review_search, "_word_counts", watched)
+    rows = spark.range(50).selectExpr("string(id) movie_id", "'ana' user_name", "id timestamp_ms", "concat('mar ', id) review1", "'' review2")
+    review_search.build_index(rows, tmp_out)
+    assert counted.value == 50
+    assert review_search.search(spark, tmp_out, ["mar 7"]).filter("rank = 1").first().movie_id == "7"
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
