@@ -24,13 +24,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossrate.llm.texts import CACHE_ENTRIES, chunks
+from crossrate.llm.texts import chunks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NONE = np.int64(2**62)
 # Longer pieces are merged one by one: stepping a few huge rows together gains nothing.
 LONG_PIECE = 128
+# Characters encoded together, and pieces kept for later texts: both bound a worker's memory.
+ENCODED_CHARS, CACHED_PIECES = 500_000, 200_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -70,11 +72,10 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode the pieces not met before.  A full cache is emptied, then holds the pieces at hand."""
+        """Encode the pieces not met before.  A full cache keeps only the pieces at hand, common ones among them."""
         new = pieces.difference(self.cache)
-        if len(self.cache) + len(new) > CACHE_ENTRIES:
-            self.cache.clear()
-            new = pieces
+        if len(self.cache) + len(new) > CACHED_PIECES:
+            self.cache = {piece: self.cache[piece] for piece in pieces.difference(new)}
         by_width: dict[int, list[tuple[str, bytes]]] = {}
         for piece in new:
             data = piece.encode("utf-8")
@@ -207,7 +208,7 @@ def tokenize(documents: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PAT
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(*shared.value)
         for batch in batches:
-            for part, texts in chunks(batch):
+            for part, texts in chunks(batch, chars=ENCODED_CHARS):
                 encoded = codec.encode(texts)
                 offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -36,7 +36,7 @@ def held_out(doc_id: Column, modulus: int, remainder: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % modulus == remainder
 
 
-def chunks(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def chunks(batch: pa.RecordBatch, text: str = "text", chars: int = CHUNK_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of a batch with their texts (null as empty), each of a bounded number of characters."""
     column = batch.column(text)
     start = size = 0
@@ -45,7 +45,7 @@ def chunks(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.Recor
         value = column[row].as_py() or ""
         texts.append(value)
         size += len(value)
-        if size >= CHUNK_CHARS:
+        if size >= chars:
             yield batch.slice(start, len(texts)), texts
             start, size, texts = row + 1, 0, []
     if texts:

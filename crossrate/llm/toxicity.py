@@ -20,7 +20,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossrate.llm.texts import CACHE_ENTRIES
 from crossrate.session import checkpointed
 
 # Words that name groups of people; a term is swapped for the next one of its row.
@@ -43,9 +42,11 @@ MIN_CHI_SQUARE = 30.0
 MAX_FEATURES = 800
 COUNTERFACTUAL_PENALTY = 10.0
 RIDGE = 5e-5
+# Most words of a corpus are rare: features are kept for few words, and for more words only which features the model knows.
+COMMON_WORDS, KNOWN_WORDS = 20_000, 300_000
 
 
-@lru_cache(maxsize=CACHE_ENTRIES)
+@lru_cache(maxsize=COMMON_WORDS)
 def word_features(word: str) -> tuple[int, ...]:
     """Hashed features of one lower-case word: itself and its beginnings."""
     parts = [word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word))]
@@ -73,7 +74,7 @@ class ToxicityModel:
 
     def score(self, text: str) -> float:
         """The probability that a text is toxic."""
-        if len(self.known) > CACHE_ENTRIES:
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         found: set[int] = set()
         for word in words(text):

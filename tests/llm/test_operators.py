@@ -241,3 +241,14 @@ def test_identity_terms_do_not_make_a_text_toxic(spark):
     assert scores[0] > 0.7 > 0.3 > scores[1] and scores[2] == scores[3] < 0.7
     one_label = toxicity.train(sample.filter("label = 1"))
     assert one_label.score("anything") > 0.99 and toxicity.train(sample.limit(0)).score("anything") < 0.01
+
+
+def test_caches_stay_small_on_ever_new_words(tokens):
+    """Python workers live on after a task, so what they keep takes memory from all later work."""
+    codec = byte_bpe.BytePairCodec(tokens)
+    for start in range(0, 260_000, 20_000):
+        texts = [f" common q{chr(97 + i % 26)}{np.base_repr(i, 26)}" for i in range(start, start + 20_000)]
+        last = codec.encode(texts)[-1]
+        assert codec.decode(last) == texts[-1].encode()
+    assert len(codec.cache) <= 250_000 and " common" in codec.cache
+    assert toxicity.word_features.cache_info().maxsize <= 50_000
