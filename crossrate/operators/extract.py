@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crossrate.functions import html_extract
 from crossrate.operators.pages import classify_pages
+from crossrate.session import keep_arrow_batches_small
 
 # The parser module runs inside Python workers; shipping it by value lets
 # the workers run it without the package being installed on every node.
@@ -37,6 +38,7 @@ def _answered_bodies(pages: DataFrame, kind: str) -> DataFrame:
     files) is spread round-robin first, so that parsing is not confined to a
     handful of tasks; large scans already have enough partitions.
     """
+    keep_arrow_batches_small(pages.sparkSession)
     bodies = (classify_pages(pages, extra_columns=("html",))
               .filter((F.col("kind") == kind) & (F.col("status") == 200))
               .select("page_id", F.col("page_key").alias("movie_id"), "html"))
