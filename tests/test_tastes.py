@@ -191,3 +191,16 @@ def test_one_map_view_equals_its_part_of_all(spark, sf0001, direction, use_avg):
     part = layers.filter((F.col("view_country") == country) & (F.col("direction") == direction) & (F.col("use_avg") == use_avg))
     assert found.exceptAll(part.select(*found.columns)).isEmpty() and found.count() == part.count() > 0
     assert jobs.country_map_view(spark, sf0001, "no such", direction, use_avg).count() == 0
+
+
+def test_a_turn_gives_the_same_in_place_and_by_joins(spark):
+    people = spark.createDataFrame(
+        [(1, [(0, 1, 5.0, 25.0), (1, 2, 9.0, 41.0)]), (2, [(0, 1, 9.0, 81.0)]), (7, [(2, 1, 3.0, 9.0), (1, 1, 8.0, 64.0)])],
+        "number long, votes array<struct<film long, n long, total double, squares double>>")
+    consensus = spark.createDataFrame([(0, 7.0), (1, 17 / 3), (2, 3.0)], "film long, consensus_rating double")
+    in_place, by_joins = tastes._turn_in_place(people, consensus), tastes._turn_by_joins(people, consensus)
+    for a, b in zip(in_place, by_joins):
+        assert dict(map(tuple, a.collect())) == pytest.approx(dict(map(tuple, b.collect())))
+    # Only sums per film are shuffled, not the single scores.
+    plan = in_place[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Window" not in plan
