@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from crossrate.operators import extract
-from crossrate.session import ARROW_BATCH_CONF
+from crossrate.session import ARROW_BATCH_CONF, ARROW_BYTES_CONF, keep_arrow_batches_small
 
 
 def test_pages_are_parsed_in_small_batches(spark):
@@ -18,3 +20,20 @@ def test_pages_are_parsed_in_small_batches(spark):
         assert spark.conf.get(ARROW_BATCH_CONF) == "77"
     finally:
         spark.conf.set(ARROW_BATCH_CONF, before)
+
+
+def test_long_pages_come_a_few_at_a_time(spark):
+    def sizes(batches):
+        import pyarrow as pa
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    pages = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("html"))
+    before = spark.conf.get(ARROW_BYTES_CONF)
+    try:
+        spark.conf.unset(ARROW_BYTES_CONF)
+        keep_arrow_batches_small(spark)
+        read = [row["size"] for row in pages.mapInArrow(sizes, "size long").collect()]
+        assert sum(read) >= 40_000_000 and max(read) < 12_000_000
+    finally:
+        spark.conf.set(ARROW_BYTES_CONF, before)
