@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crossrate.operators.sizing import fits_broadcast
+from crossrate.session import checkpointed
 from crossrate.sources.tables import path_kind, subfolders
 
 BUCKETS = 64
@@ -66,7 +67,8 @@ def refresh(spark: SparkSession, root: str, schema: StructType, new_rows: DataFr
     """
     root = root.rstrip("/")
     bucket = F.pmod(F.xxhash64("movie_id"), F.lit(BUCKETS)).cast("int")
-    films = new_rows.select("movie_id").distinct()
+    # Stored, since the buckets, the size check and the join each need the list.
+    films = checkpointed(new_rows.select("movie_id").distinct(), "films")
     if committed_versions(spark, root):
         stored = _bucket_versions(spark, root)
         changed = {row[0] for row in films.select(bucket).distinct().collect()}

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from crossrate import schemas
 from crossrate.operators import insights, pages
 from crossrate.plans import crawl as crawl_plan
 from crossrate.plans import profiles as prof
+from crossrate.plans import table_store
 from crossrate.sources import tables
 
 
@@ -45,6 +47,14 @@ def test_pages_are_read_once(spark, odd, report):
     assert rows.value == tables.crawl_pages(spark, odd).count()
 
 
+def test_a_refresh_reads_the_new_rows_once_for_their_films_and_once_to_store_them(spark, tmp_out):
+    films = spark.createDataFrame([("1", "a", 2000, 5.0, 1), ("1", "a", 2000, 5.0, 1), (None, "b", 2001, 6.0, 2)], schemas.CATALOG)
+    for expected in (3, 4):  # a row without a film replaces nothing, so it is added again
+        new, rows = counted(films)
+        assert table_store.refresh(spark, tmp_out, schemas.CATALOG, new, initial=films.limit(0)).count() == expected
+        assert rows.value == 2 * films.count()
+
+
 def test_equal_scores_do_not_deviate(spark):
     reviews = spark.range(30_000).selectExpr(
         "IF(id % 3 = 0, 'Aldoria', 'Aldoria (norte)') AS user_country", "'Castelia' AS movie_country", "7.3D AS user_rating")
