update_map_from_crawls: write only the new reviews of each crawl

Symptom: each monthly crawl read, shuffled and rewrote the whole stored review table, so the cost grew with months times table size.
Evidence: at 0.15 GB of input the three refreshes read 1.87 million stored rows and shuffled 580 of the job's 588 MB, for about 90,000 new reviews each.
Fix: later refreshes write only the new rows and a list of their films; readers take each film from its latest version, and a bucket held in four versions is merged by the next refresh that changes it. Tables stored before stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2728 -> 2357 s, shuffle 5.95 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.41 GB, longest task 101 -> 95 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 12534 -> 11190 s, shuffle 35.69 -> 14.12 GB, spill 0.00 -> 0.00 GB, read 31.24 -> 13.99 GB, longest task 182 -> 178 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 2718 -> 2410 s, shuffle 6.15 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.42 GB, longest task 98 -> 94 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -1,26 +1,31 @@
 """Tables kept up to date film by film, in hash buckets.
 
 A table lives in a folder of its own.  Its rows are dealt into buckets by
-``movie_id``; a refresh writes new files only for the buckets whose films
-change, below ``data/version=<n>``.  Then it writes one small list,
-``commits/version=<n>``, that says in which version each bucket was written
-last.  Readers follow the latest complete list, so a refresh becomes visible in
-one step, and one that fails changes nothing.  Its number is not used again.
+``movie_id``.  A refresh lists the films it replaces in ``films/version=<n>``
+and writes only their new rows, below ``data/version=<n>``; readers take each
+film from the latest version that has it.  A bucket spread over several
+versions is written whole again by the next refresh that changes it.  At last
+one small list, ``commits/version=<n>``, says which versions hold each bucket.
+Readers follow the latest complete list, so a refresh becomes visible in one
+step, and one that fails changes nothing.  Its number is not used again.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from crossrate.operators.sizing import fits_broadcast
-from crossrate.session import checkpointed
 from crossrate.sources.tables import path_kind, subfolders
 
 BUCKETS = 64
 # Rows of one bucket are written by up to this many tasks, so a film with very many rows is no single task's work.
 WRITERS_PER_BUCKET = 8
+# Over how many versions a bucket may be spread: more save writing, fewer save readers from rows that were replaced since.
+VERSIONS_PER_BUCKET = 4
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
@@ -33,16 +38,36 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return [n for n in _versions(spark, folder) if path_kind(spark, f"{folder}/version={n}/_SUCCESS")]
 
 
-def _bucket_versions(spark: SparkSession, root: str) -> dict[int, int]:
-    """For each bucket that has rows, the version that wrote it last."""
+def _bucket_versions(spark: SparkSession, root: str) -> dict[int, list[int]]:
+    """For each bucket that has rows, the versions that hold them, oldest first."""
     latest = committed_versions(spark, root)[-1]
     rows = spark.read.schema("bucket int, written int").json(f"{root.rstrip('/')}/commits/version={latest}").collect()
-    return {row["bucket"]: row["written"] for row in rows}
+    buckets = defaultdict(list)
+    for row in sorted(rows):
+        buckets[row["bucket"]].append(row["written"])
+    return dict(buckets)
+
 
+def _read_versions(spark: SparkSession, folder: str, schema: StructType, parts: list[str]) -> DataFrame:
+    """Some parts of a folder of versions, with the number of each row's ``version``."""
+    return (spark.read.schema(StructType([*schema, StructField("version", IntegerType())])).option("basePath", folder)
+            .parquet(*[f"{folder}/{part}" for part in parts]).select(*schema.names, "version"))
 
-def _read_buckets(spark: SparkSession, root: str, schema: StructType, buckets: dict[int, int]) -> DataFrame:
-    paths = [f"{root.rstrip('/')}/data/version={written}/bucket={bucket}" for bucket, written in sorted(buckets.items())]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+def _read_buckets(spark: SparkSession, root: str, schema: StructType, buckets: dict[int, list[int]]) -> DataFrame:
+    """The rows of some buckets, each film's from the latest version that has it."""
+    root = root.rstrip("/")
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    rows = _read_versions(spark, f"{root}/data", schema, [
+        f"version={version}/bucket={bucket}" for bucket, versions in sorted(buckets.items()) for version in versions])
+    later = sorted({version for versions in buckets.values() for version in versions[1:]})
+    if later:
+        replaced = (_read_versions(spark, f"{root}/films", StructType([schema["movie_id"]]), [f"version={n}" for n in later])
+                    .groupBy("movie_id").agg(F.max("version").alias("latest")))
+        rows = (rows.join(F.broadcast(replaced) if fits_broadcast(replaced) else replaced, "movie_id", "left")
+                .filter(F.col("latest").isNull() | (F.col("version") >= F.col("latest"))))
+    return rows.select(*schema.names)
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType, initial: DataFrame | None = None) -> DataFrame:
@@ -67,24 +92,26 @@ def refresh(spark: SparkSession, root: str, schema: StructType, new_rows: DataFr
     """
     root = root.rstrip("/")
     bucket = F.pmod(F.xxhash64("movie_id"), F.lit(BUCKETS)).cast("int")
-    # Stored, since the buckets, the size check and the join each need the list.
-    films = checkpointed(new_rows.select("movie_id").distinct(), "films")
+    number = 1 + max([0, *(n for part in ("films", "data", "commits") for n in _versions(spark, f"{root}/{part}"))])
+    new_rows.select("movie_id").distinct().write.parquet(f"{root}/films/version={number}")
+    films = spark.read.parquet(f"{root}/films/version={number}")
     if committed_versions(spark, root):
-        stored = _bucket_versions(spark, root)
+        held = _bucket_versions(spark, root)
         changed = {row[0] for row in films.select(bucket).distinct().collect()}
         if not changed:
             return read_current(spark, root, schema)
-        current = _read_buckets(spark, root, schema, {b: v for b, v in stored.items() if b in changed})
+        spread = {b: held.pop(b) for b in changed & held.keys() if len(held[b]) >= VERSIONS_PER_BUCKET}
+        current = _read_buckets(spark, root, schema, spread)
     else:
-        current, stored, changed = read_current(spark, root, schema, initial), {}, set(range(BUCKETS))
+        held, current = {}, read_current(spark, root, schema, initial)
     merged = without_films(current, films).unionByName(new_rows.select(*schema.names)).withColumn("bucket", bucket)
 
-    number = 1 + max([0, *_versions(spark, f"{root}/data"), *_versions(spark, f"{root}/commits")])
     target = f"{root}/data/version={number}"
     writer = F.pmod(F.xxhash64(*schema.names), F.lit(WRITERS_PER_BUCKET))
     merged.repartition("bucket", writer).write.partitionBy("bucket").parquet(target)
-    written = {int(name.split("=")[1]) for name in subfolders(spark, target) if name.startswith("bucket=")}
-    held = {b: v for b, v in stored.items() if b not in changed} | dict.fromkeys(written, number)
-    (spark.createDataFrame(sorted(held.items()), "bucket int, written int").coalesce(1)
-     .write.json(f"{root}/commits/version={number}"))
+    for name in subfolders(spark, target):
+        if name.startswith("bucket="):
+            held.setdefault(int(name.split("=")[1]), []).append(number)
+    (spark.createDataFrame([(b, n) for b, versions in sorted(held.items()) for n in versions], "bucket int, written int")
+     .coalesce(1).write.json(f"{root}/commits/version={number}"))
     return read_current(spark, root, schema)

@@ -29,6 +29,22 @@ def test_only_changed_buckets_are_written(spark, tmp_out):
     assert len([n for n in os.listdir(f"{tmp_out}/data/version=2") if n.startswith("bucket=")]) <= 2
 
 
+def test_a_refresh_writes_only_new_rows_until_a_bucket_is_spread_widely(spark, tmp_out):
+    first = [(str(i), "old", 2000, 5.0, 1) for i in range(300)] + [("7", "old", 2000, 5.0, 1), (None, "no film", 2000, 5.0, 1)]
+    table_store.refresh(spark, tmp_out, schemas.CATALOG, films(spark, [], ""), initial=spark.createDataFrame(first, schemas.CATALOG))
+    expected = first
+    for version in range(2, 2 * table_store.VERSIONS_PER_BUCKET + 2):
+        # A film that always changes, with a repeated row; one that changes once; a row without a film, which replaces nothing.
+        new = [(i, f"new {version}", 2001, 6.0, 2) for i in ("7", "7", str(version + 100), None)]
+        found = table_store.refresh(spark, tmp_out, schemas.CATALOG, spark.createDataFrame(new, schemas.CATALOG))
+        expected = [row for row in expected if row[0] is None or row[0] not in {n[0] for n in new}] + new
+        assert_same_rows(spark_rows(found), expected, f"version {version}")
+        if version <= table_store.VERSIONS_PER_BUCKET:
+            assert spark.read.parquet(f"{tmp_out}/data/version={version}").count() == len(new)
+    buckets = spark.read.json(f"{tmp_out}/commits/version={version}").groupBy("bucket").count()
+    assert buckets.agg(F.max("count")).first()[0] <= table_store.VERSIONS_PER_BUCKET
+
+
 def test_a_failed_refresh_changes_and_blocks_nothing(spark, tmp_out):
     table_store.refresh(spark, tmp_out, schemas.CATALOG, films(spark, [1], "a"), initial=films(spark, [2], "b"))
     failing = films(spark, [1, 2], "c").withColumn("name", F.when(F.col("movie_id") == "2", F.raise_error(F.lit("stop"))).otherwise("c"))
